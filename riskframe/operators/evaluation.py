@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import bin_by_edges, safe_div
 from riskframe.functions.ranking import positions, running_totals
+from riskframe.session import materialize
 
 
 def evaluation_rows(score_log: DataFrame) -> DataFrame:
@@ -205,50 +206,54 @@ def roc_curve(df: DataFrame, group_cols: Sequence[str] = ("model_version",)) ->
 
     A point strictly between its neighbours is dropped when its false- and
     true-positive counts both lie on the line through the neighbours' counts
-    (zero second difference).  Neighbours are found by equi-joins on the
-    candidate index, so no window spans a whole group.
+    (zero second difference).  With counts per distinct score, the previous
+    point is ``(tp - pos, fp - neg)`` and the next one adds the next score's
+    counts, so the test is "the next score has the same (pos, neg)", found
+    with one equi-join on the candidate index.  Running sums come from
+    :func:`running_totals`, so no window spans a whole model.
     """
     group_cols = list(group_cols)
-    cum = _descending_counts(df, group_cols).where((F.col("P") > 0) & (F.col("N") > 0))
-    cand = cum.select(
+    counts = score_counts(df, group_cols).withColumn("_one", F.lit(1))
+    totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    counts = counts.join(totals.where((F.col("P") > 0) & (F.col("N") > 0)), group_cols)
+    cum = running_totals(counts, group_cols, ["score"], ["pos", "neg", "_one"], descending=True)
+    cum = materialize(
+        cum.select(
+            *group_cols,
+            F.col("score").alias("threshold"),
+            "pos",
+            "neg",
+            F.col("cum_pos").alias("tp"),
+            F.col("cum_neg").alias("fp"),
+            F.col("cum__one").cast("long").alias("idx"),
+            "P",
+            "N",
+        )
+    )
+    last = cum.groupBy(*group_cols).agg(F.max("idx").alias("_last"))
+    nxt = cum.select(
         *group_cols,
-        F.col("score").alias("threshold"),
-        F.col("cum_pos").alias("tp"),
-        F.col("cum_neg").alias("fp"),
-        "P",
-        "N",
+        (F.col("idx") - 1).alias("idx"),
+        F.col("pos").alias("_pos_n"),
+        F.col("neg").alias("_neg_n"),
     )
-    starts = cand.select(*group_cols, "P", "N").distinct().select(
+    j = cum.join(last, group_cols).join(nxt, [*group_cols, "idx"], "left")
+    interior = F.col("idx") < F.col("_last")
+    collinear = (F.col("_pos_n") == F.col("pos")) & (F.col("_neg_n") == F.col("neg"))
+    kept = j.where(~(interior & collinear)).select(*group_cols, "threshold", "tp", "fp", "idx", "P", "N")
+    starts = totals.where((F.col("P") > 0) & (F.col("N") > 0)).select(
         *group_cols,
         F.lit(None).cast("double").alias("threshold"),
         F.lit(0).cast("long").alias("tp"),
         F.lit(0).cast("long").alias("fp"),
+        F.lit(0).cast("long").alias("idx"),
         "P",
         "N",
     )
-    # Candidate index: the start point is 0, scores follow in descending order.
-    cand = positions(cand, group_cols, ["threshold"], descending=True, name="idx").withColumn(
-        "idx", F.col("idx") + 1
-    )
-    allc = cand.unionByName(starts.withColumn("idx", F.lit(0).cast("long")))
-    last = allc.groupBy(*group_cols).agg(F.max("idx").alias("_last"))
-    prev = allc.select(
-        *group_cols, (F.col("idx") + 1).alias("idx"), F.col("tp").alias("tp_p"), F.col("fp").alias("fp_p")
-    )
-    nxt = allc.select(
-        *group_cols, (F.col("idx") - 1).alias("idx"), F.col("tp").alias("tp_n"), F.col("fp").alias("fp_n")
-    )
-    j = (
-        allc.join(last, group_cols)
-        .join(prev, [*group_cols, "idx"], "left")
-        .join(nxt, [*group_cols, "idx"], "left")
-    )
-    interior = (F.col("idx") > 0) & (F.col("idx") < F.col("_last"))
-    collinear = (F.col("tp_p") - 2 * F.col("tp") + F.col("tp_n") == 0) & (
-        F.col("fp_p") - 2 * F.col("fp") + F.col("fp_n") == 0
-    )
-    kept = j.where(~(interior & collinear))
-    numbered = positions(kept, group_cols, ["idx"], name="point")
+    pts = kept.unionByName(starts)
+    # Kept indices are increasing, so fixed-width index ranges are ordered buckets.
+    bucket = F.floor(F.col("idx") / F.lit(4096))
+    numbered = positions(pts, group_cols, ["idx"], bucket=bucket, name="point")
     return numbered.select(
         *group_cols,
         F.col("point").cast("int").alias("point"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "12g")
         .getOrCreate()
     )
@@ -38,6 +40,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if path:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir() or path
+    if not path and sc.master.startswith("local"):
+        # A single-machine session (tests, notebooks) gets a fresh private folder;
+        # a cluster must name a shared one.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-ckpt-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
@@ -54,3 +61,10 @@ def dataset_tag(root: str) -> str:
     """A short stable tag for a data folder, used to keep artefacts apart."""
     norm = os.path.abspath(root) if "://" not in root else root
     return hashlib.sha1(norm.encode()).hexdigest()[:12]
+
+
+def materialize(df):
+    """Cut the lineage of an intermediate result that later steps read more
+    than once, with a reliable checkpoint in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
