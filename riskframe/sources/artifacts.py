@@ -133,14 +133,31 @@ def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-__all__ = [
-    "path_exists",
-    "require_path",
-    "list_dir",
-    "write_text",
-    "read_text",
-    "append_run_record",
-    "read_run_log",
-    "RUN_LOG_SCHEMA",
-    "F",
-]
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the sizes and modification times of ``paths``
+    (files or folders, one level deep), used to tell whether a derived
+    artefact is still current for its inputs."""
+    import hashlib
+
+    parts = []
+    for p in paths:
+        fs, hpath = _fs_path(spark, p)
+        if not fs.exists(hpath):
+            parts.append(f"{p}:missing")
+            continue
+        for s in fs.listStatus(hpath):
+            parts.append(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def current(spark: SparkSession, folder: str, stamp: str) -> bool:
+    """True when ``folder`` holds a finished artefact made from inputs with
+    fingerprint ``stamp``."""
+    marker = f"{folder}/_STAMP_{stamp}"
+    return path_exists(spark, marker)
+
+
+def stamp(spark: SparkSession, folder: str, stamp_value: str) -> None:
+    write_text(spark, f"{folder}/_STAMP_{stamp_value}", stamp_value)
