@@ -41,9 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(path)
             path = sc.getCheckpointDir() or path
     if not path and sc.master.startswith("local"):
-        # A single-machine session (tests, notebooks) gets a fresh private folder;
-        # a cluster must name a shared one.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="riskframe-ckpt-"))
+        # A single-machine session (tests, notebooks) gets a folder of its user
+        # in the temp directory, shared by later local sessions so that saved
+        # models are reused; a cluster must name a shared folder.
+        local = os.path.join(tempfile.gettempdir(), f"riskframe-{os.getuid()}")
+        os.makedirs(local, exist_ok=True)
+        sc.setCheckpointDir(local)
         path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
@@ -53,8 +56,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the checkpoint root for artefacts of one job family."""
-    return "/".join([checkpoint_root(spark), "riskframe", *parts])
+    """A folder for artefacts of one job family, beside the checkpoint root.
+
+    ``setCheckpointDir`` adds a per-application subfolder; artefacts go next
+    to it so that later applications find saved models and tables.
+    """
+    root = checkpoint_root(spark)
+    base = root.rsplit("/", 1)[0] if _is_app_subfolder(root) else root
+    return "/".join([base, "riskframe", *parts])
+
+
+def _is_app_subfolder(path: str) -> bool:
+    import re
+
+    return bool(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", path.rsplit("/", 1)[-1]))
 
 
 def dataset_tag(root: str) -> str:
