@@ -239,29 +239,46 @@ def _feature_matrix(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
     return X
 
 
-def shap_values(spark: SparkSession, model: SavedModel, df: DataFrame, key: str) -> DataFrame:
-    """(key, contributions array<double> in feature order, base_value) per row."""
+def explain_rows(spark: SparkSession, model: SavedModel, df: DataFrame, passthrough: list[str]) -> DataFrame:
+    """Passthrough columns plus ``contributions`` (array<double> in feature
+    order) and ``base_value`` for every row, computed per Arrow batch.
+
+    The compiled trees are broadcast once; rows never leave their partition,
+    so explaining adds no shuffle to a scoring plan.
+    """
     ct = compile_trees(spark, model)
     bc = spark.sparkContext.broadcast(ct)
     features = list(model.features)
+    pass_fields = [df.schema[c] for c in passthrough]
     schema = T.StructType(
         [
-            df.schema[key],
+            *pass_fields,
             T.StructField("contributions", T.ArrayType(T.DoubleType())),
             T.StructField("base_value", T.DoubleType()),
         ]
     )
+    feat_cols = [f"__e{i}" for i in range(len(features))]
 
     def run(batches):
         tables = bc.value
         for pdf in batches:
-            phi = shap_matrix(tables, _feature_matrix(pdf, features))
-            yield pd.DataFrame(
-                {key: pdf[key], "contributions": list(phi), "base_value": tables.base_value}
-            )
+            X = pdf[feat_cols].astype("float64").to_numpy(copy=True)
+            X[np.isnan(X)] = MISSING_VALUE
+            phi = shap_matrix(tables, X)
+            out = pdf[passthrough].copy()
+            out["contributions"] = list(phi)
+            out["base_value"] = tables.base_value
+            yield out
+
+    sel = [F.col(f"`{c}`") for c in passthrough] + [
+        F.col(f"`{c}`").cast("double").alias(feat_cols[i]) for i, c in enumerate(features)
+    ]
+    return df.select(*sel).mapInPandas(run, schema)
+
 
-    cols = [key, *[f"`{c}`" for c in features]]
-    return df.select(*cols).mapInPandas(run, schema)
+def shap_values(spark: SparkSession, model: SavedModel, df: DataFrame, key: str) -> DataFrame:
+    """(key, contributions array<double> in feature order, base_value) per row."""
+    return explain_rows(spark, model, df, [key])
 
 
 def shap_long(spark: SparkSession, model: SavedModel, df: DataFrame, key: str) -> DataFrame:

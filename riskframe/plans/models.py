@@ -79,16 +79,20 @@ def _scored(model, df: DataFrame, name: str, split: str) -> DataFrame:
 def train_primary_model(
     spark: SparkSession,
     root: str,
-    n_trees: int = 500,
-    max_depth: int = 5,
-    learning_rate: float = 0.05,
-    subsample: float = 0.8,
-    colsample_bytree: float = 0.8,
-    min_child_weight: int = 5,
+    n_trees: int | None = None,
+    max_depth: int | None = None,
+    learning_rate: float | None = None,
+    subsample: float | None = None,
+    colsample_bytree: float | None = None,
+    min_child_weight: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Train, evaluate and save the applicant default model.
 
+    Unset parameters take the defaults of ``DEFAULT_BOOST`` (500 trees,
+    depth 5, rate 0.05, row and column sample 0.8, min child weight 5); the
+    positive-class weight is 1 because the train split is oversampled.
+
     Returns one row per model (logistic, boosted_trees) and split
     (validation, test) with exact AUC, precision, recall, F1, accuracy and
     Brier score; the boosted validation row also carries the F1-optimal
@@ -202,15 +206,19 @@ def fit_boosted_trees(spark: SparkSession, root: str, params: md.BoostParams, ov
     return saved
 
 
+# Defaults of a stand-alone boosted fit on the (not oversampled) train split.
+BOOSTED_DEFAULT = md.BoostParams(scale_pos_weight=14.0)
+
+
 def train_boosted_trees(
     spark: SparkSession,
     root: str,
-    n_trees: int = 500,
-    max_depth: int = 5,
-    learning_rate: float = 0.05,
-    subsample: float = 0.8,
-    colsample_bytree: float = 0.8,
-    min_child_weight: int = 5,
+    n_trees: int | None = None,
+    max_depth: int | None = None,
+    learning_rate: float | None = None,
+    subsample: float | None = None,
+    colsample_bytree: float | None = None,
+    min_child_weight: int | None = None,
     scale_pos_weight: float | None = None,
     seed: int = SEED,
     oversampled: bool = False,
@@ -218,12 +226,16 @@ def train_boosted_trees(
 ) -> DataFrame:
     """Fit boosted trees on the train split and report validation quality.
 
-    The positive-class weight defaults to 14, or 1 when the train split is
-    oversampled.  Quality is measured on the validation split, or on the
-    train split when ``use_validation`` is off.
+    Unset parameters take ``BOOSTED_DEFAULT`` (500 trees, depth 5, rate
+    0.05, samples 0.8, min child weight 5, positive weight 14); the positive
+    weight is 1 when the train split is oversampled.  Quality is measured on
+    the validation split, or on the train split when ``use_validation`` is off.
     """
-    spw = scale_pos_weight if scale_pos_weight is not None else (1.0 if oversampled else 14.0)
-    params = md.BoostParams(n_trees, max_depth, learning_rate, subsample, colsample_bytree, min_child_weight, spw, seed)
+    spw = scale_pos_weight if scale_pos_weight is not None else (1.0 if oversampled else BOOSTED_DEFAULT.scale_pos_weight)
+    params = BOOSTED_DEFAULT.with_(
+        n_trees=n_trees, max_depth=max_depth, learning_rate=learning_rate, subsample=subsample,
+        colsample_bytree=colsample_bytree, min_child_weight=min_child_weight, scale_pos_weight=spw, seed=seed,
+    )
     saved = fit_boosted_trees(spark, root, params, oversampled)
     train = pm.read_split(spark, root, "train")
     val = pm.read_split(spark, root, "validation")
@@ -235,9 +247,9 @@ def train_boosted_trees(
     k = F.lit(0)
     out = auc.withColumn("_k", k).join(ll.withColumn("_k", k), "_k")
     return out.select(
-        F.lit(n_trees).cast("int").alias("n_trees"),
-        F.lit(max_depth).cast("int").alias("max_depth"),
-        F.lit(float(learning_rate)).alias("learning_rate"),
+        F.lit(params.n_trees).cast("int").alias("n_trees"),
+        F.lit(params.max_depth).cast("int").alias("max_depth"),
+        F.lit(float(params.learning_rate)).alias("learning_rate"),
         F.lit(train.count()).cast("bigint").alias("train_rows"),
         F.lit(val.count() if use_validation else 0).cast("bigint").alias("val_rows"),
         F.lit(eval_split).alias("eval_split"),
@@ -258,8 +270,7 @@ def predict_default_probability(spark: SparkSession, root: str) -> DataFrame:
 
 def validation_auc_curve(spark: SparkSession, root: str, report_every: int = 50) -> DataFrame:
     """Validation AUC after each boosting round of the boosted model."""
-    params = md.BoostParams(scale_pos_weight=14.0)
-    saved = fit_boosted_trees(spark, root, params)
+    saved = fit_boosted_trees(spark, root, BOOSTED_DEFAULT)
     val = pm.read_split(spark, root, "validation")
     staged = ex.staged_scores(spark, saved, val, "applicant_id", "label")
     n_trees = len(md.boosted_stage(saved.pipeline).trees)
