@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.operators.modeling import MISSING_VALUE, SavedModel, boosted_stage
+from riskframe.session import ship_package
 
 
 def _stage_path(model: SavedModel) -> str:
@@ -246,6 +247,7 @@ def explain_rows(spark: SparkSession, model: SavedModel, df: DataFrame, passthro
     The compiled trees are broadcast once; rows never leave their partition,
     so explaining adds no shuffle to a scoring plan.
     """
+    ship_package(spark)
     ct = compile_trees(spark, model)
     bc = spark.sparkContext.broadcast(ct)
     features = list(model.features)
@@ -302,6 +304,7 @@ def shap_long(spark: SparkSession, model: SavedModel, df: DataFrame, key: str) -
 def staged_scores(spark: SparkSession, model: SavedModel, df: DataFrame, key: str, label: str) -> DataFrame:
     """(key, label, margins array) where margins[r-1] is the margin of the
     first r trees."""
+    ship_package(spark)
     ct = compile_trees(spark, model)
     bc = spark.sparkContext.broadcast(ct)
     features = list(model.features)

@@ -80,8 +80,6 @@ def fit_boosted(train: DataFrame, features: list[str], params: BoostParams, labe
         minInstancesPerNode=int(params.min_child_weight),
         maxBins=int(params.max_bins),
         seed=int(params.seed),
-        cacheNodeIds=True,
-        checkpointInterval=10,
     )
     pipe = Pipeline(stages=[_fill_stage(features), _assembler(features), gbt])
     return pipe.fit(data)
