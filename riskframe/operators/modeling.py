@@ -57,6 +57,28 @@ def with_positive_weight(df: DataFrame, label: str, weight: float, out: str = "_
     return df.withColumn(out, F.when(F.col(label) == 1, F.lit(float(weight))).otherwise(F.lit(1.0)))
 
 
+# Rows per partition of a training set: tree and L-BFGS iterations run one
+# Spark job per level or step, so small inputs are packed into few tasks.
+ROWS_PER_PARTITION = 50_000
+
+
+def _training_frame(data: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Assemble, size and cache the training vectors once for all iterations."""
+    vec = _assembler(features).transform(_fill_stage(features).transform(data)).select(
+        "__features", "__label", "__w"
+    )
+    n = vec.count()
+    sc = data.sparkSession.sparkContext
+    parts = max(1, min(sc.defaultParallelism, -(-n // ROWS_PER_PARTITION)))
+    vec = vec.repartition(parts).cache()
+    vec.count()
+    return vec, vec
+
+
+def _as_pipeline(features: list[str], fitted) -> PipelineModel:
+    return PipelineModel(stages=[_fill_stage(features), _assembler(features), fitted])
+
+
 def fit_boosted(train: DataFrame, features: list[str], params: BoostParams, label: str = "label") -> PipelineModel:
     """Logistic-loss gradient-boosted trees on ``features``.
 
@@ -81,8 +103,11 @@ def fit_boosted(train: DataFrame, features: list[str], params: BoostParams, labe
         maxBins=int(params.max_bins),
         seed=int(params.seed),
     )
-    pipe = Pipeline(stages=[_fill_stage(features), _assembler(features), gbt])
-    return pipe.fit(data)
+    vec, cached = _training_frame(data, features)
+    try:
+        return _as_pipeline(features, gbt.fit(vec))
+    finally:
+        cached.unpersist()
 
 
 def fit_logistic(
@@ -112,7 +137,11 @@ def fit_logistic(
         tol=tol,
         fitIntercept=True,
     )
-    return Pipeline(stages=[_fill_stage(features), _assembler(features), lr]).fit(data)
+    vec, cached = _training_frame(data, features)
+    try:
+        return _as_pipeline(features, lr.fit(vec))
+    finally:
+        cached.unpersist()
 
 
 def logistic_coefficients(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:
