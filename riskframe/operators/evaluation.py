@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.functions.expressions import bin_by_edges, safe_div
 from riskframe.functions.ranking import positions, running_totals
@@ -60,18 +61,27 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str] = ("model_version",)) -> Da
 def approx_roc_auc(
     df: DataFrame,
     group_cols: Sequence[str] = ("model_version",),
-    n_buckets: int = 4000,
+    n_buckets: int = 2000,
     accuracy: int = 100000,
+    max_edges: int = 5_000_000,
 ) -> DataFrame:
     """AUC from one aggregation into score buckets, for logs too large to rank.
 
-    Bucket edges are approximate quantiles of the group's negative scores.  A
-    score equal to an edge gets its own bucket, so pairs that tie exactly are
-    still counted one half; the only error is from pairs that fall strictly
-    inside the same open interval, which holds about ``1 / n_buckets`` of the
-    negatives, so the AUC is off by at most about ``1 / (2 n_buckets)``.
-    Counts are exact.
+    Bucket edges are approximate quantiles of each group's negative scores.
+    A score equal to an edge gets its own bucket, so exact ties still count
+    one half; the only error comes from pairs strictly inside one open
+    interval, which holds about ``1 / n_buckets`` of the negatives, so the
+    AUC is off by at most about ``1 / (2 n_buckets)`` plus the sketch's rank
+    error ``1 / accuracy``.  Counts are exact.
+
+    The edge table (groups x n_buckets values) is broadcast after a size
+    check, and each Arrow batch finds buckets by binary search.
     """
+    import numpy as np
+    import pandas as pd
+
+    from riskframe.session import ship_package
+
     group_cols = list(group_cols)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = (
@@ -79,16 +89,35 @@ def approx_roc_auc(
         .groupBy(*group_cols)
         .agg(F.array_distinct(F.percentile_approx("score", probs, accuracy)).alias("_edges"))
     )
-    s = F.col("score")
-    edges_col = F.coalesce(F.col("_edges"), F.array().cast("array<double>"))
-    below = F.size(F.filter(edges_col, lambda e: e < s))
-    on_edge = F.exists(edges_col, lambda e: e == s)
-    bucket = below * 2 + F.when(on_edge, 1).otherwise(0)
-    buckets = (
-        df.join(edges, group_cols, "left")
-        .withColumn("score", bucket.cast("double"))
-        .drop("_edges")
-    )
+    n_groups = edges.count()
+    if n_groups * n_buckets > max_edges:
+        raise ValueError(f"{n_groups} groups x {n_buckets} buckets exceed the broadcast limit {max_edges}")
+    table = {tuple(r[c] for c in group_cols): np.array(sorted(r["_edges"]), dtype=float) for r in edges.collect()}
+    spark = df.sparkSession
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(table)
+    schema = T.StructType([*[df.schema[c] for c in group_cols], T.StructField("score", T.DoubleType()), df.schema["label"]])
+
+    def to_bucket(batches):
+        tab = bc.value
+        for pdf in batches:
+            out = np.zeros(len(pdf), dtype=float)
+            scores = pdf["score"].to_numpy(dtype=float)
+            for key, idx in pdf.groupby(group_cols, dropna=False).indices.items():
+                key = key if isinstance(key, tuple) else (key,)
+                e = tab.get(key, np.zeros(0))
+                s = scores[idx]
+                below = np.searchsorted(e, s, side="left")
+                if len(e):
+                    on_edge = (below < len(e)) & (e[np.minimum(below, len(e) - 1)] == s)
+                else:
+                    on_edge = np.zeros(len(s), dtype=bool)
+                out[idx] = below * 2 + on_edge
+            res = pdf[group_cols + ["label"]].copy()
+            res["score"] = out
+            yield res[group_cols + ["score", "label"]]
+
+    buckets = df.select(*group_cols, "score", "label").mapInPandas(to_bucket, schema)
     return roc_auc(buckets, group_cols)
 
 

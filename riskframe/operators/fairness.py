@@ -23,7 +23,7 @@ from riskframe.functions.expressions import (
     share,
 )
 from riskframe.functions.ranking import running_totals
-from riskframe.operators.evaluation import roc_auc
+from riskframe.session import materialize
 
 # Published per-group approval cut-offs of the deployed model.
 PUBLISHED_GROUP_CUTOFFS = {"18-30": 0.456124, "31-45": 0.379617, "46-60": 0.3, "61+": 0.3}
@@ -78,22 +78,51 @@ def decide_by_group(
     return out.withColumn("decision", decision(F.col("score"), F.col("cut_off"), review_cut))
 
 
-def subgroup_metrics(
-    df: DataFrame, model_cols: Sequence[str] = ("model_version",), cut: float = APPROVE_CUTOFF
-) -> DataFrame:
-    """Per model and age group: count, base rate, AUC (NULL under 10 rows or
-    one class), approval rate at ``cut`` and mean score (last three at 4 dp)."""
-    keys = [*model_cols, "age_group"]
-    base = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg(F.col("label").cast("double")).alias("base_rate"),
-        share(F.col("score") <= F.lit(cut)).alias("_rate"),
-        F.avg("score").alias("_avg"),
+def group_score_table(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and distinct score: positives, negatives, rows, and inclusive
+    running sums of negatives and rows in ascending score order.
+
+    Every fairness figure (size, base rate, approval rates at any cut-off,
+    AUC, calibrated cut-offs) is read off this one table, which is
+    checkpointed so the steps that share it do not recompute it.
+    """
+    keys = list(keys)
+    counts = df.groupBy(*keys, "score").agg(
+        F.sum(F.col("label")).cast("long").alias("pos"), F.count(F.lit(1)).alias("n")
+    ).withColumn("neg", F.col("n") - F.col("pos"))
+    return materialize(running_totals(counts, keys, ["score"], ["neg", "n"]))
+
+
+def _subgroups(table: DataFrame, keys: list[str], cut: float) -> DataFrame:
+    """Unrounded per-group figures from a score table."""
+    pairs = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.col("neg") / 2.0)
+    g = table.groupBy(*keys).agg(
+        F.sum("n").alias("count"),
+        F.sum("pos").alias("_pos"),
+        F.sum("neg").alias("_neg"),
+        F.sum(F.when(F.col("score") <= F.lit(cut), F.col("n")).otherwise(F.lit(0))).alias("_appr"),
+        F.sum(F.col("score") * F.col("n")).alias("_ssum"),
+        F.sum(pairs.cast("double")).alias("_pairs"),
     )
-    auc = roc_auc(df, keys).select(*keys, F.col("auc").alias("_auc"))
-    out = base.join(auc, keys, "left")
+    auc = F.when(
+        (F.col("_pos") > 0) & (F.col("_neg") > 0),
+        F.col("_pairs") / (F.col("_pos").cast("double") * F.col("_neg").cast("double")),
+    )
+    return g.select(
+        *keys,
+        F.col("count").cast("long").alias("count"),
+        (F.col("_pos") / F.col("count")).alias("base_rate"),
+        auc.alias("_auc"),
+        (F.col("_appr") / F.col("count")).alias("_rate"),
+        (F.col("_ssum") / F.col("count")).alias("_avg"),
+    )
+
+
+def subgroup_metrics_from(table: DataFrame, model_cols: Sequence[str], cut: float = APPROVE_CUTOFF) -> DataFrame:
+    keys = [*model_cols, "age_group"]
+    g = _subgroups(table, keys, cut)
     auc_col = F.when(F.col("count") >= MIN_GROUP_ROWS_FOR_AUC, round_to(F.col("_auc"), 4))
-    return out.select(
+    return g.select(
         *keys,
         "count",
         "base_rate",
@@ -103,6 +132,14 @@ def subgroup_metrics(
     )
 
 
+def subgroup_metrics(
+    df: DataFrame, model_cols: Sequence[str] = ("model_version",), cut: float = APPROVE_CUTOFF
+) -> DataFrame:
+    """Per model and age group: count, base rate, AUC (NULL under 10 rows or
+    one class), approval rate at ``cut`` and mean score (last three at 4 dp)."""
+    return subgroup_metrics_from(group_score_table(df, [*model_cols, "age_group"]), model_cols, cut)
+
+
 def disparate_impact(
     rates: DataFrame, model_cols: Sequence[str] = ("model_version",), rate_col: str = "approval_rate"
 ) -> DataFrame:
@@ -158,39 +195,24 @@ def adverse_impact_flags(subgroups: DataFrame, model_cols: Sequence[str] = ("mod
     )
 
 
-def fair_thresholds(
-    df: DataFrame,
-    model_cols: Sequence[str] = ("model_version",),
+def fair_thresholds_from(
+    table: DataFrame,
+    model_cols: Sequence[str],
     *,
     base_cut: float = APPROVE_CUTOFF,
     target_di: float = TARGET_DI,
     max_parity_gap: float = MAX_PARITY_GAP,
     digits: int = 6,
 ) -> DataFrame:
-    """Per model and group, the least approval cut-off that lifts the group's
-    approval rate to the fairness target.
-
-    target = max(target_di x best, best - max_parity_gap) over the unrounded
-    group rates at ``base_cut``.  A group at or above target keeps
-    ``base_cut``; any other gets the smallest of its scores s with
-    (count of scores <= s) / count >= target, rounded to ``digits``.  That
-    order statistic is read off exact running counts per distinct score.
-    """
     model_cols = list(model_cols)
     keys = [*model_cols, "age_group"]
-    rates = df.groupBy(*keys).agg(
-        share(F.col("score") <= F.lit(base_cut)).alias("rate_before"),
-        F.count(F.lit(1)).alias("_n"),
-    )
+    rates = _subgroups(table, keys, base_cut).select(*keys, F.col("_rate").alias("rate_before"), F.col("count").alias("_n"))
     best = rates.groupBy(*model_cols).agg(F.max("rate_before").alias("_best"))
     target = F.greatest(F.lit(target_di) * F.col("_best"), F.col("_best") - F.lit(max_parity_gap))
     rates = rates.join(best, model_cols).withColumn("target", target)
-
-    counts = df.groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_totals(counts, keys, ["score"], ["_c"])
     reach = (
-        cum.join(rates.select(*keys, "_n", "target"), keys)
-        .where(F.col("cum__c").cast("double") / F.col("_n").cast("double") >= F.col("target"))
+        table.join(rates.select(*keys, "_n", "target"), keys)
+        .where(F.col("cum_n").cast("double") / F.col("_n").cast("double") >= F.col("target"))
         .groupBy(*keys)
         .agg(F.min("score").alias("_least"))
     )
@@ -201,24 +223,55 @@ def fair_thresholds(
     return out.select(*keys, "rate_before", "target", cut.alias("cut_off"))
 
 
-def approval_after(df: DataFrame, cutoffs: DataFrame, model_cols: Sequence[str] = ("model_version",)) -> DataFrame:
-    """Approval rate per model and group at each group's own cut-off (4 dp).
+def fair_thresholds(
+    df: DataFrame,
+    model_cols: Sequence[str] = ("model_version",),
+    *,
+    base_cut: float = APPROVE_CUTOFF,
+    target_di: float = TARGET_DI,
+    max_parity_gap: float = MAX_PARITY_GAP,
+    digits: int = 6,
+) -> DataFrame:
+    """Per model and group, the least approval cut-off that lifts the group's
+    approval rate to the fairness target.
 
-    ``cutoffs`` has one row per model and group, so it is joined on those keys.
+    target = max(target_di x best, best - max_parity_gap) over the unrounded
+    group rates at ``base_cut``.  A group at or above target keeps
+    ``base_cut``; any other gets the smallest of its scores s with
+    (count of scores <= s) / count >= target, rounded to ``digits``.  That
+    order statistic is read off exact running counts per distinct score.
     """
+    table = group_score_table(df, [*model_cols, "age_group"])
+    return fair_thresholds_from(
+        table, model_cols, base_cut=base_cut, target_di=target_di, max_parity_gap=max_parity_gap, digits=digits
+    )
+
+
+def approval_after_from(table: DataFrame, cutoffs: DataFrame, model_cols: Sequence[str]) -> DataFrame:
+    """Approval rate (4 dp) per model and group at each group's own cut-off,
+    read from the running row counts of the score table."""
     keys = [*model_cols, "age_group"]
-    j = df.join(cutoffs.select(*keys, "cut_off"), keys)
-    return j.groupBy(*keys).agg(
+    j = table.join(cutoffs.select(*keys, "cut_off"), keys)
+    g = j.groupBy(*keys).agg(
         F.first("cut_off").alias("cut_off"),
-        round_to(share(F.col("score") <= F.col("cut_off")), 4).alias("approval_rate_after"),
+        F.max(F.when(F.col("score") <= F.col("cut_off"), F.col("cum_n"))).alias("_at"),
+        F.sum("n").alias("_n"),
     )
+    rate = F.coalesce(F.col("_at"), F.lit(0)) / F.col("_n")
+    return g.select(*keys, "cut_off", round_to(rate, 4).alias("approval_rate_after"))
+
+
+def approval_after(df: DataFrame, cutoffs: DataFrame, model_cols: Sequence[str] = ("model_version",)) -> DataFrame:
+    """Approval rate per model and group at each group's own cut-off (4 dp)."""
+    return approval_after_from(group_score_table(df, [*model_cols, "age_group"]), cutoffs, model_cols)
 
 
 def post_calibration_audit(df: DataFrame, model_cols: Sequence[str] = ("model_version",)) -> DataFrame:
     """Re-test disparate impact and parity with the calibrated cut-offs."""
     model_cols = list(model_cols)
-    cuts = fair_thresholds(df, model_cols)
-    after = approval_after(df, cuts, model_cols)
+    table = group_score_table(df, [*model_cols, "age_group"])
+    cuts = fair_thresholds_from(table, model_cols)
+    after = approval_after_from(table, cuts, model_cols)
     di = disparate_impact(after, model_cols, "approval_rate_after").select(
         *model_cols, F.col("di_ratio").alias("di_after"), F.col("passes").alias("di_pass")
     )
@@ -241,9 +294,10 @@ def fairness_audit(df: DataFrame, model_cols: Sequence[str] = ("model_version",)
     """
     model_cols = list(model_cols)
     keys = [*model_cols, "age_group"]
-    sub = subgroup_metrics(df, model_cols)
-    cuts = fair_thresholds(df, model_cols)
-    after = approval_after(df, cuts, model_cols)
+    table = group_score_table(df, keys)
+    sub = subgroup_metrics_from(table, model_cols)
+    cuts = fair_thresholds_from(table, model_cols)
+    after = approval_after_from(table, cuts, model_cols)
     di_b = disparate_impact(sub, model_cols).select(*model_cols, F.col("di_ratio").alias("di_before"))
     dp_b = demographic_parity(sub, model_cols).select(*model_cols, F.col("parity_gap").alias("gap_before"))
     di_a = disparate_impact(after, model_cols, "approval_rate_after").select(*model_cols, F.col("di_ratio").alias("di_after"))
