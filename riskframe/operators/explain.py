@@ -178,6 +178,19 @@ def compile_trees(spark: SparkSession, model: SavedModel) -> CompiledTrees:
     )
 
 
+def compiled(spark: SparkSession, model: SavedModel):
+    """Compiled trees of ``model`` and their broadcast, made once per model
+    object and session (a stream reuses them in every micro-batch)."""
+    ship_package(spark)
+    key = spark.sparkContext.applicationId
+    cache = getattr(model, "_compiled", None)
+    if cache is None or cache[0] != key:
+        ct = compile_trees(spark, model)
+        cache = (key, ct, spark.sparkContext.broadcast(ct))
+        model._compiled = cache
+    return cache[1], cache[2]
+
+
 def shap_matrix(ct: CompiledTrees, X: np.ndarray, budget: int = 4_000_000) -> np.ndarray:
     """Shapley contributions (rows x features) for a batch of feature rows.
 
@@ -247,9 +260,7 @@ def explain_rows(spark: SparkSession, model: SavedModel, df: DataFrame, passthro
     The compiled trees are broadcast once; rows never leave their partition,
     so explaining adds no shuffle to a scoring plan.
     """
-    ship_package(spark)
-    ct = compile_trees(spark, model)
-    bc = spark.sparkContext.broadcast(ct)
+    ct, bc = compiled(spark, model)
     features = list(model.features)
     pass_fields = [df.schema[c] for c in passthrough]
     schema = T.StructType(
@@ -304,9 +315,7 @@ def shap_long(spark: SparkSession, model: SavedModel, df: DataFrame, key: str) -
 def staged_scores(spark: SparkSession, model: SavedModel, df: DataFrame, key: str, label: str) -> DataFrame:
     """(key, label, margins array) where margins[r-1] is the margin of the
     first r trees."""
-    ship_package(spark)
-    ct = compile_trees(spark, model)
-    bc = spark.sparkContext.broadcast(ct)
+    ct, bc = compiled(spark, model)
     features = list(model.features)
     schema = T.StructType(
         [df.schema[key], df.schema[label], T.StructField("margins", T.ArrayType(T.DoubleType()))]
