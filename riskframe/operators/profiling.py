@@ -140,44 +140,55 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
-def _corr(a: str, b: str):
-    y, x = F.col(_q(a)).cast("double"), F.col(_q(b)).cast("double")
-    sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-    n = F.regr_count(y, x)
-    corr = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    return n, corr
+def pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Co-moments of column pairs on pairwise-complete rows.
+
+    Each row is expanded into one (a, b, x, y) entry per pair inside the map
+    stage and aggregated by pair with map-side partial aggregation, so the
+    shuffle carries one partial row per pair and task.  Output: a, b, n,
+    corr (NULL when n < 2 or either column is constant on those rows).
+    """
+    arr = F.array(
+        *[
+            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(_q(a)).cast("double").alias("x"), F.col(_q(b)).cast("double").alias("y"))
+            for a, b in pairs
+        ]
+    )
+    long = df.select(F.inline(arr)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    g = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    corr = F.when(
+        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    )
+    grid = df.sparkSession.createDataFrame(list(pairs), "a string, b string")
+    out = grid.join(g, ["a", "b"], "left")
+    return out.select("a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), corr.alias("corr"))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair on pairwise-complete
-    rows, from one aggregation of co-moments (each unordered pair once)."""
-    aggs = []
-    idx = {}
-    k = 0
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            n, c = _corr(a, b)
-            aggs += [n.alias(f"_n{k}"), c.alias(f"_c{k}")]
-            idx[(a, b)] = idx[(b, a)] = k
-            k += 1
-    wide = df.agg(*aggs)
-    pairs = ", ".join(f"'{a}', '{b}', _n{idx[(a, b)]}, _c{idx[(a, b)]}" for a in columns for b in columns)
-    long = wide.selectExpr(f"stack({len(columns) ** 2}, {pairs}) AS (col_a, col_b, n, corr)")
-    return long.select("col_a", "col_b", F.col("n").cast("bigint").alias("n"), F.col("corr").cast("double").alias("corr"))
+    rows; each unordered pair is aggregated once and mirrored."""
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    m = pair_moments(df, pairs)
+    mirrored = m.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr")
+    both = m.unionByName(mirrored)
+    return both.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "n", "corr")
 
 
 def target_correlation(df: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
     """Each feature's correlation with the label, most positive first, NULL last."""
-    aggs = []
-    for i, f in enumerate(features):
-        _, c = _corr(f, label)
-        aggs.append(c.alias(f"_c{i}"))
-    wide = df.agg(*aggs)
-    pairs = ", ".join(f"{i}, '{f}', _c{i}" for i, f in enumerate(features))
-    long = wide.selectExpr(f"stack({len(features)}, {pairs}) AS (_pos, feature, corr)")
+    m = pair_moments(df, [(f, label) for f in features])
+    order = df.sparkSession.createDataFrame(list(enumerate(features)), "_pos int, a string")
+    long = m.join(order, "a")
     w = Window.orderBy(F.col("corr").desc_nulls_last(), F.col("_pos").asc())
     # One row per feature: the window covers a handful of rows.
-    return long.select("feature", F.col("corr").cast("double").alias("corr"), F.row_number().over(w).cast("int").alias("rank"))
+    return long.select(
+        F.col("a").alias("feature"), F.col("corr").cast("double").alias("corr"), F.row_number().over(w).cast("int").alias("rank")
+    )
 
 
 def histogram_by_class(df: DataFrame, value: str = "age", label: str = LABEL, bins: int = 50) -> DataFrame:
