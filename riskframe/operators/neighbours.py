@@ -51,12 +51,46 @@ def exact_knn(
     k: int = 5,
     key: str = "applicant_id",
     block: int = 16,
+    salt: int = 64,
 ) -> DataFrame:
     """Each point's k nearest other points: (key, rank, neighbour_id, distance).
 
     ``points`` holds ``key`` and ``features`` (array<double>, no NULLs).  A
     point gets min(k, points - 1) rows.
+
+    Exact copies of one feature vector are handled without pairing them: only
+    the k + 1 smallest ids of each vector take part in the search (found with
+    a salted two-step top-k, so a vector shared by a third of all points never
+    lands on one task), and every other copy's neighbours are the k smallest
+    ids of its vector at distance 0, attached with a salted join.
     """
+    h = F.pmod(F.xxhash64(F.col(key)), F.lit(salt))
+    by_vec_salt = Window.partitionBy("features", "_salt").orderBy(key)
+    cand = (
+        points.withColumn("_salt", h)
+        .withColumn("_r", F.row_number().over(by_vec_salt))
+        .where(F.col("_r") <= k + 1)
+        .drop("_r")
+    )
+    by_vec = Window.partitionBy("features").orderBy(key)
+    firsts = cand.withColumn("_dup", F.row_number().over(by_vec)).where(F.col("_dup") <= k + 1)
+    reps = firsts.select(key, "features")
+    rest = points.join(reps.select(key), key, "left_anti")
+    # Copies beyond the first k + 1: neighbours are the vector's k smallest ids.
+    near = firsts.where(F.col("_dup") <= k).select(
+        "features",
+        F.col(key).alias("neighbour_id"),
+        F.col("_dup").cast("int").alias("rank"),
+        F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias("_salt"),
+    )
+    copies = rest.withColumn("_salt", h).join(near, ["features", "_salt"]).select(
+        key, "rank", "neighbour_id", F.lit(0.0).alias("distance")
+    )
+    return _knn_search(reps, k, key, block).unionByName(copies)
+
+
+def _knn_search(points: DataFrame, k: int, key: str, block: int) -> DataFrame:
+    """Exact k nearest neighbours by projection radius and band join."""
     sample = points.select(F.size("features").alias("d")).first()
     if sample is None:
         return points.sparkSession.createDataFrame(

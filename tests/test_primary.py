@@ -135,3 +135,16 @@ def test_class_weights_sum(spark, sf001):
     w = pm.class_weights(spark, sf001).toPandas()
     n = w["count"].sum()
     assert abs((w["count"] * w["weight"]).sum() - n) < 1e-9
+
+
+def test_knn_hot_duplicate_vector(spark):
+    # Made-up points: a third of them share one feature vector.
+    rng = np.random.default_rng(1)
+    pts = [(i, [float(x) for x in rng.normal(size=3)]) for i in range(80)]
+    pts += [(1000 + i, [0.5, 0.5, 0.5]) for i in range(40)]
+    df = spark.createDataFrame(pts, "applicant_id bigint, features array<double>")
+    got = nb.exact_knn(df, 5).toPandas()
+    want = _brute_knn(pts)
+    assert len(got) == 5 * len(pts)
+    for a, ns in want.items():
+        assert list(got[got.applicant_id == a].sort_values("rank").neighbour_id) == ns, a
