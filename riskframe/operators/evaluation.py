@@ -62,7 +62,7 @@ def approx_roc_auc(
     df: DataFrame,
     group_cols: Sequence[str] = ("model_version",),
     n_buckets: int = 2000,
-    accuracy: int = 100000,
+    accuracy: int = 20000,
     max_edges: int = 5_000_000,
 ) -> DataFrame:
     """AUC from one aggregation into score buckets, for logs too large to rank.
