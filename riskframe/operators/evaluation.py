@@ -318,3 +318,32 @@ def model_comparison(df: DataFrame, threshold: float = 0.5) -> DataFrame:
     w = Window.orderBy(F.col("auc_roc").desc_nulls_last(), F.col("model_version").asc())
     # One row per model: the window runs over a handful of rows.
     return m.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+# Floor for empty-bin shares in the population stability index.
+PSI_FLOOR = 1e-4
+
+
+def population_stability(df: DataFrame, group_cols: Sequence[str], period_col: str, bins: list[float] = CALIBRATION_EDGES) -> DataFrame:
+    """Population stability index of the score distribution of each period
+    against the group's first period, over right-closed score bins.
+
+    PSI = sum over bins of (a - e) ln(a / e), where e and a are the bin
+    shares in the first and the current period, floored at ``PSI_FLOOR``.
+    One row per group and period; the first period has PSI 0.
+    """
+    group_cols = list(group_cols)
+    b = bin_by_edges(F.col("score"), bins).cast("int")
+    counts = df.withColumn("bin", b).groupBy(*group_cols, period_col, "bin").agg(F.count(F.lit(1)).alias("c"))
+    totals = counts.groupBy(*group_cols, period_col).agg(F.sum("c").alias("n"))
+    first = totals.groupBy(*group_cols).agg(F.min(period_col).alias("_first"))
+    shares = counts.join(totals, [*group_cols, period_col]).withColumn("share", F.col("c") / F.col("n"))
+    grid = totals.select(*group_cols, period_col, "n").withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(len(bins)))))
+    full = grid.join(shares.select(*group_cols, period_col, "bin", "share"), [*group_cols, period_col, "bin"], "left")
+    full = full.withColumn("share", F.greatest(F.coalesce(F.col("share"), F.lit(0.0)), F.lit(PSI_FLOOR)))
+    base = full.join(first, group_cols).where(F.col(period_col) == F.col("_first")).select(
+        *group_cols, "bin", F.col("share").alias("_e")
+    )
+    j = full.join(base, [*group_cols, "bin"])
+    term = (F.col("share") - F.col("_e")) * F.log(F.col("share") / F.col("_e"))
+    return j.groupBy(*group_cols, period_col).agg(F.first("n").alias("rows"), F.sum(term).alias("psi"))

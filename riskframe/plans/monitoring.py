@@ -178,3 +178,23 @@ def fairness_audit(spark: SparkSession, root: str, write: bool = True) -> DataFr
             "model_version"
         ).parquet(f"{base}/cutoffs")
     return report
+
+
+def score_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Population stability of each model version's logged scores per UTC
+    calendar month against its first month, over ten score bins.
+
+    Drift shows before outcomes arrive, so every logged score counts (each
+    log_id once, NULL scores left out).  A PSI above about 0.25 is usually
+    read as a material shift.
+    """
+    rows = _log_once(spark, root).where(F.col("score").isNotNull())
+    rows = rows.withColumn("month", _utc_month(F.col("scored_at")))
+    out = ev.population_stability(rows, ["model_version"], "month")
+    return out.select("model_version", "month", F.col("rows").cast("bigint").alias("rows"), "psi")
+
+
+def _utc_month(ts):
+    """yyyy-MM of a timestamp in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(ts) / 86400).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyy-MM")

@@ -23,6 +23,7 @@ CASES = [
     ("fair_thresholds", mon.fair_thresholds, ["model_version", "age_group"]),
     ("post_calibration_audit", mon.post_calibration_audit, ["model_version", "age_group"]),
     ("fairness_audit", mon.fairness_audit, ["model_version", "age_group"]),
+    ("score_drift_by_month", mon.score_drift_by_month, ["model_version", "month"]),
 ]
 
 
