@@ -32,6 +32,14 @@ def _path(spark: SparkSession, root: str, name: str) -> str:
     return work_dir(spark, "models", dataset_tag(root), name)
 
 
+def enriched_model_path(spark: SparkSession, root: str, params: md.BoostParams) -> str:
+    import hashlib
+    import json
+
+    tag = hashlib.sha1(json.dumps(md.boost_params_dict(params), sort_keys=True).encode()).hexdigest()[:10]
+    return _path(spark, root, f"enriched_boosted_{tag}")
+
+
 def enriched_splits(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """The enriched table with a stratified 70/15/15 split on TARGET."""
     data = hp.build_enriched_dataset(spark, root).withColumnRenamed("TARGET", "label")
@@ -68,7 +76,7 @@ def train_enriched_model(
         best = ev.best_f1_threshold(sc_val, ["arm"]).first()
         top = []
         if arm == "enriched":
-            path = _path(spark, root, "enriched_boosted")
+            path = enriched_model_path(spark, root, params)
             saved = md.save_model(
                 spark,
                 md.SavedModel(
@@ -113,8 +121,9 @@ def train_enriched_model(
 
 def enriched_model(spark: SparkSession, root: str) -> md.SavedModel:
     """The saved enriched model, trained first when missing or stale."""
-    path = _path(spark, root, "enriched_boosted")
-    want = mm._inputs_stamp(spark, root, INPUT_TABLES, md.boost_params_dict(ENRICHED_PARAMS.with_(seed=42)))
+    params = ENRICHED_PARAMS.with_(seed=42)
+    path = enriched_model_path(spark, root, params)
+    want = mm._inputs_stamp(spark, root, INPUT_TABLES, md.boost_params_dict(params))
     if not (md.model_exists(spark, path) and current(spark, path, want)):
         train_enriched_model(spark, root)
     return md.load_model(spark, path)

@@ -120,10 +120,12 @@ def train_primary_model(
     saved = md.SavedModel(
         boosted, list(FEATURES), PRIMARY_VERSION, "boosted_trees", stats.as_dict(), md.boost_params_dict(params)
     )
-    path = _models(spark, root, "primary_boosted")
+    path = primary_model_path(spark, root, params)
     md.save_model(spark, saved, path)
     md.save_model(
-        spark, md.SavedModel(logistic, list(FEATURES), "primary-logistic-1", "logistic", stats.as_dict()), _models(spark, root, "primary_logistic")
+        spark,
+        md.SavedModel(logistic, list(FEATURES), "primary-logistic-1", "logistic", stats.as_dict()),
+        path + "_logistic",
     )
 
     scored = None
@@ -164,10 +166,19 @@ def train_primary_model(
     return spark.createDataFrame(rows, out.schema)
 
 
+def primary_model_path(spark: SparkSession, root: str, params: md.BoostParams) -> str:
+    """Models trained with different parameters live side by side."""
+    import hashlib
+
+    tag = hashlib.sha1(json.dumps(md.boost_params_dict(params), sort_keys=True).encode()).hexdigest()[:10]
+    return _models(spark, root, f"primary_boosted_{tag}")
+
+
 def primary_model(spark: SparkSession, root: str) -> md.SavedModel:
     """The saved primary boosted model, trained first when missing or stale."""
-    path = _models(spark, root, "primary_boosted")
-    want = _inputs_stamp(spark, root, ["borrowers"], md.boost_params_dict(DEFAULT_BOOST.with_(scale_pos_weight=1.0)))
+    params = DEFAULT_BOOST.with_(scale_pos_weight=1.0)
+    path = primary_model_path(spark, root, params)
+    want = _inputs_stamp(spark, root, ["borrowers"], md.boost_params_dict(params))
     if not (md.model_exists(spark, path) and current(spark, path, want)):
         train_primary_model(spark, root)
     return md.load_model(spark, path)
