@@ -78,6 +78,7 @@ def test_additivity_and_equal_rows(spark, small_model):
 
 
 def test_top_reasons_expr_order(spark):
+    # Made-up contributions with a tie in absolute value and a NULL.
     rows = [(1, [1.0, 2.0, 3.0], [0.1, -0.5, 0.5]), (2, [1.0, 2.0, 3.0], [None, 0.2, -0.2])]
     df = spark.createDataFrame(rows, "id int, v array<double>, c array<double>")
     out = df.select("id", ex.top_reasons_expr(["x", "y", "z"], F.col("v"), F.col("c"), 2).alias("t")).collect()

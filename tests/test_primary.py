@@ -116,6 +116,7 @@ def test_oversample_balanced_and_between_parents(spark, sf001):
 
 
 def test_oversample_needs_six_minority_rows(spark):
+    # Made-up rows with only five minority rows.
     rows = [(i, float(i), 0) for i in range(20)] + [(100 + i, float(i), 1) for i in range(5)]
     df = spark.createDataFrame(rows, "applicant_id bigint, x double, label bigint")
     with pytest.raises(ValueError):
