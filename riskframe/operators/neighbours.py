@@ -23,11 +23,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.ranking import positions
+from riskframe.session import materialize
 
 
 def sq_distance(a: Column, b: Column) -> Column:
@@ -38,7 +38,6 @@ def sq_distance(a: Column, b: Column) -> Column:
 def _principal_axis(points: DataFrame, dims: int) -> list[float]:
     """First principal component of the points (a dims x dims covariance
     matrix is the only thing that reaches the Spark driver)."""
-    vec = VectorAssembler(inputCols=["_f"], outputCol="_v")
     as_vec = points.select(F.col("features").alias("_f"))
     as_vec = as_vec.select(*[F.col("_f")[i].alias(f"_d{i}") for i in range(dims)])
     vec = VectorAssembler(inputCols=[f"_d{i}" for i in range(dims)], outputCol="_v")
@@ -102,6 +101,9 @@ def _knn_search(points: DataFrame, k: int, key: str, block: int) -> DataFrame:
     proj = F.aggregate(F.zip_with(F.col("features"), w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     pts = points.select(F.col(key).alias("id"), "features", proj.alias("t"))
     pts = positions(pts, [], ["t", "id"], name="pos").withColumn("blk", F.floor(F.col("pos") / block))
+    # Read by several steps below: checkpoint once.
+    pts = materialize(pts)
+    stats0 = pts.agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).first()
 
     # 1. Upper bound on the k-th neighbour distance from nearby projections.
     near = pts.select(
@@ -118,7 +120,7 @@ def _knn_search(points: DataFrame, k: int, key: str, block: int) -> DataFrame:
         .groupBy("id")
         .agg(F.max("d").alias("r"), F.count(F.lit(1)).alias("_m"))
     )
-    n_points = pts.count()
+    n_points = stats0.n
     # A point with fewer than k candidates must see every point.
     radius = radius.withColumn(
         "r", F.when(F.col("_m") >= F.least(F.lit(k), F.lit(n_points - 1)), F.col("r")).otherwise(F.lit(float("inf")))
@@ -130,9 +132,8 @@ def _knn_search(points: DataFrame, k: int, key: str, block: int) -> DataFrame:
     slack = 1e-9
     probe = pts.join(radius.select("id", "r"), "id")
     t_lo, t_hi = F.col("t") - F.col("r") * (1 + slack) - slack, F.col("t") + F.col("r") * (1 + slack) + slack
-    t_min_max = pts.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-    lo_band = F.floor(F.greatest(t_lo, F.lit(t_min_max.lo)) / band)
-    hi_band = F.floor(F.least(t_hi, F.lit(t_min_max.hi)) / band)
+    lo_band = F.floor(F.greatest(t_lo, F.lit(stats0.lo)) / band)
+    hi_band = F.floor(F.least(t_hi, F.lit(stats0.hi)) / band)
     probe = probe.select(
         "id", "features", "t", "r", F.explode(F.sequence(lo_band.cast("long"), hi_band.cast("long"))).alias("band")
     )
@@ -191,9 +192,9 @@ def smote(
         feature_array(df, features).alias("features"),
         F.col(label).cast("bigint").alias(label),
     )
-    minority_pts = base.where(
-        (F.col(label) == minority) & F.forall("features", lambda x: x.isNotNull())
-    ).select(key, "features")
+    minority_pts = materialize(
+        base.where((F.col(label) == minority) & F.forall("features", lambda x: x.isNotNull())).select(key, "features")
+    )
     m = minority_pts.count()
     if m < k + 1:
         raise ValueError(f"oversampling needs at least {k + 1} minority rows with complete features, got {m}")
