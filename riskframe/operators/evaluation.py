@@ -78,7 +78,6 @@ def approx_roc_auc(
     check, and each Arrow batch finds buckets by binary search.
     """
     import numpy as np
-    import pandas as pd
 
     from riskframe.session import ship_package
 

@@ -20,7 +20,6 @@ from riskframe.functions.expressions import (
     age_group,
     decision,
     round_to,
-    share,
 )
 from riskframe.functions.ranking import running_totals
 from riskframe.session import materialize

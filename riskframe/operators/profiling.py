@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import round_to
 from riskframe.functions.ranking import exact_quantiles
-from riskframe.sources.tables import APPLICANT_FIELDS, PAST_DUE_COLUMNS
+from riskframe.sources.tables import PAST_DUE_COLUMNS
 
 LABEL = "serious_dlq_2yrs"
 BOX_FEATURES = ["revolving_utilization", "debt_ratio", "monthly_income", *PAST_DUE_COLUMNS]
@@ -288,7 +288,6 @@ def table_preview(df: DataFrame, n: int = 2, key: str = "applicant_id") -> DataF
 
 
 __all__ = [
-    "APPLICANT_FIELDS",
     "table_profile",
     "missing_ranking",
     "describe_numeric",

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.operators import history as hi
 from riskframe.sources.artifacts import path_exists

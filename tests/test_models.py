@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe.operators import modeling as md
 from riskframe.plans import enriched as en
