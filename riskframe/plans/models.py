@@ -490,8 +490,9 @@ def local_explanations(spark: SparkSession, root: str, ids: list[int] | None = N
     )
 
 
-def shap_global_summary(spark: SparkSession, root: str, max_samples: int = 2000) -> DataFrame:
-    """Features ranked by mean |Shapley contribution| over (a sample of) the test split."""
+def shap_global_summary(spark: SparkSession, root: str, max_samples: int = 2000, write: bool = True) -> DataFrame:
+    """Features ranked by mean |Shapley contribution| over (a sample of) the
+    test split; the summary table is written below the checkpoint folder."""
     model = primary_model(spark, root)
     test = _test_features(spark, root)
     rows = sm.bounded_sample(test, max_samples) if max_samples and max_samples > 0 else test
@@ -502,7 +503,12 @@ def shap_global_summary(spark: SparkSession, root: str, max_samples: int = 2000)
     w = Window.orderBy(F.col("mean_abs_contribution").desc(), F.col("position").asc())
     # One row per model feature: the window covers a handful of rows.
     out = agg.withColumn("rank", F.row_number().over(w).cast("int"))
-    return out.select("feature", "mean_abs_contribution", "rank", F.col("rows_used").cast("bigint"))
+    out = out.select("feature", "mean_abs_contribution", "rank", F.col("rows_used").cast("bigint"))
+    if write:
+        path = work_dir(spark, "explain", dataset_tag(root), "shap_global_summary")
+        out.write.mode("overwrite").parquet(path)
+        out = spark.read.parquet(path)
+    return out
 
 
 def shap_effect_profile(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
