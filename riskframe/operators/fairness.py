@@ -324,3 +324,35 @@ def fairness_audit(df: DataFrame, model_cols: Sequence[str] = ("model_version",)
         ((F.col("di_before") < DI_PASS) | (F.col("gap_before") > PARITY_PASS)).alias("bias_detected"),
         ((F.col("di_after") >= DI_PASS) & (F.col("gap_after") <= PARITY_PASS)).alias("passes_after"),
     )
+
+
+# Approval cut-offs of the sweep: 0.05 to 0.95 in steps of 0.05.
+SWEEP_CUTOFFS = [round(0.05 * i, 2) for i in range(1, 20)]
+
+
+def threshold_sweep(df: DataFrame, model_cols: Sequence[str] = ("model_version",), cutoffs: list[float] = SWEEP_CUTOFFS) -> DataFrame:
+    """Approval rate and default rate among approved rows per model, age band
+    and approval cut-off, read from the running counts of the score table.
+
+    Each distinct score is paired with the cut-offs at or above it (an
+    explode of a fixed list), and the largest such score per cut-off carries
+    the running counts, so no rows are re-scanned per cut-off.
+    """
+    keys = [*model_cols, "age_group"]
+    table = group_score_table(df, keys)
+    totals = table.groupBy(*keys).agg(F.sum("n").alias("rows"))
+    cuts = F.array(*[F.lit(float(c)) for c in cutoffs])
+    j = table.select(*keys, "score", "cum_n", "cum_neg", F.explode(F.filter(cuts, lambda c: c >= F.col("score"))).alias("cut_off"))
+    at = j.groupBy(*keys, "cut_off").agg(F.max(F.struct("score", "cum_n", "cum_neg")).alias("_m"))
+    grid = totals.select(*keys, "rows", F.explode(cuts).alias("cut_off"))
+    out = grid.join(at, [*keys, "cut_off"], "left")
+    approved = F.coalesce(F.col("_m.cum_n"), F.lit(0))
+    defaults = approved - F.coalesce(F.col("_m.cum_neg"), F.lit(0))
+    return out.select(
+        *keys,
+        "cut_off",
+        F.col("rows").cast("bigint").alias("rows"),
+        approved.cast("bigint").alias("approved"),
+        (approved / F.col("rows")).alias("approval_rate"),
+        F.when(approved > 0, defaults / approved).alias("default_rate_approved"),
+    )

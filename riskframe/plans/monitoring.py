@@ -198,3 +198,10 @@ def _utc_month(ts):
     """yyyy-MM of a timestamp in UTC, whatever the session time zone."""
     days = F.floor(F.unix_seconds(ts) / 86400).cast("int")
     return F.date_format(F.date_from_unix_date(days), "yyyy-MM")
+
+
+def threshold_sweep_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Approval rate and observed default rate among approved applicants per
+    model version and age band, over approval cut-offs 0.05 to 0.95: the table
+    behind choosing per-band cut-offs by hand."""
+    return fa.threshold_sweep(_grouped_eval_rows(spark, root))

@@ -24,6 +24,7 @@ CASES = [
     ("post_calibration_audit", mon.post_calibration_audit, ["model_version", "age_group"]),
     ("fairness_audit", mon.fairness_audit, ["model_version", "age_group"]),
     ("score_drift_by_month", mon.score_drift_by_month, ["model_version", "month"]),
+    ("threshold_sweep_by_group", mon.threshold_sweep_by_group, ["model_version", "age_group", "cut_off"]),
 ]
 
 
