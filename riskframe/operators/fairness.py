@@ -22,7 +22,7 @@ from riskframe.functions.expressions import (
     round_to,
 )
 from riskframe.functions.ranking import running_totals
-from riskframe.session import materialize
+from riskframe.session import bounded_broadcast, materialize
 
 # Published per-group approval cut-offs of the deployed model.
 PUBLISHED_GROUP_CUTOFFS = {"18-30": 0.456124, "31-45": 0.379617, "46-60": 0.3, "61+": 0.3}
@@ -70,7 +70,7 @@ def decide_by_group(
     """
     if use_groups:
         cut = cutoffs.select("age_group", F.col("cut_off").alias("_cut"))
-        out = df.join(F.broadcast(cut), "age_group", "left")
+        out = df.join(bounded_broadcast(cut), "age_group", "left")
         out = out.withColumn("cut_off", F.coalesce(F.col("_cut"), F.lit(default_cut))).drop("_cut")
     else:
         out = df.withColumn("cut_off", F.lit(default_cut))

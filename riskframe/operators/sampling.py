@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.ranking import positions
+from riskframe.session import bounded_broadcast
 
 TEST_SHARE = 0.15
 VALIDATION_SHARE = 0.15
@@ -114,4 +115,4 @@ def with_balanced_weight(df: DataFrame, label: str = "label", out: str = "weight
     """Attach the balanced class weight of each row's label (a broadcast of a
     table with one row per label value)."""
     w = class_weights(df, label).select(F.col("label").alias(label), F.col("weight").alias(out))
-    return df.join(F.broadcast(w), label)
+    return df.join(bounded_broadcast(w), label)

@@ -111,3 +111,36 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(out)
     _SHIPPED.add(app)
+
+
+# Largest table joined with an explicit broadcast hint; bigger ones are left to
+# the optimizer (AQE broadcasts at run time only under its own size limit).
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df, max_rows: int = BROADCAST_ROW_LIMIT):
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    Used for lookup tables whose size is bounded by construction (one row per
+    age band or label); the count makes the bound a checked fact rather than
+    an assumption when a caller passes its own table.
+    """
+    from pyspark.sql import functions as F
+
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+# Settings for large clusters (the data sizes the jobs are designed for).
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "20000",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
