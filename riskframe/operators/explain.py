@@ -99,8 +99,17 @@ def _leaf_table(v: float, z: np.ndarray) -> np.ndarray:
     return out
 
 
-def compile_trees(spark: SparkSession, model: SavedModel) -> CompiledTrees:
-    """Compile the saved model's trees into arrays for batch evaluation."""
+# Largest number of table entries (8 bytes each) a compiled model may hold.
+MAX_TABLE_ENTRIES = 64_000_000
+
+
+def compile_trees(spark: SparkSession, model: SavedModel, max_entries: int = MAX_TABLE_ENTRIES) -> CompiledTrees:
+    """Compile the saved model's trees into arrays for batch evaluation.
+
+    Each leaf stores 2^m x m contributions for its m distinct path features,
+    so the total is bounded by trees x leaves x 2^depth x depth; a model past
+    ``max_entries`` is refused rather than broadcast.
+    """
     gbt = boosted_stage(model.pipeline)
     weights = np.array(gbt.treeWeights, dtype=float)
     rows = node_table(spark, model).collect()
@@ -140,6 +149,11 @@ def compile_trees(spark: SparkSession, model: SavedModel) -> CompiledTrees:
                 leaf_start.append(len(cf))
                 leaf_m.append(len(feats))
                 leaf_offset.append(offset)
+                if offset + (2 ** len(feats)) * len(feats) > max_entries:
+                    raise ValueError(
+                        f"compiled Shapley tables exceed {max_entries} entries; "
+                        "explain a shallower or smaller model"
+                    )
                 tab = _leaf_table(v, z) if feats else np.zeros((1, 0))
                 tables.append(tab.ravel())
                 offset += tab.size
