@@ -149,14 +149,25 @@ def exact_quantiles(
     aggregation), so repeated values cost nothing; ranks then come from
     :func:`running_totals`.  Groups without values are absent.
     """
-    work, groups = _with_group(df, group_cols)
     counts = (
-        work.where(F.col(value_col).isNotNull())
-        .groupBy(*groups, value_col)
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(*group_cols, value_col)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    cum = running_totals(counts, groups, [value_col], ["_c"])
-    n = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    return quantiles_from_counts(counts, group_cols, value_col, "_c", probs)
+
+
+def quantiles_from_counts(
+    counts: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    count_col: str,
+    probs: dict[str, float],
+) -> DataFrame:
+    """:func:`exact_quantiles` over a table of (group, distinct value, count)."""
+    work, groups = _with_group(counts.withColumnRenamed(count_col, "_c"), group_cols)
+    cum = running_totals(work, groups, [value_col], ["_c"])
+    n = work.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     cum = cum.join(n, groups).withColumn("_start", F.col("cum__c") - F.col("_c")).withColumn(
         "_end", F.col("cum__c") - 1
     )

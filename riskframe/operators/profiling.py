@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import round_to
-from riskframe.functions.ranking import exact_quantiles
+from riskframe.functions.ranking import exact_quantiles, quantiles_from_counts
+from riskframe.session import materialize
 from riskframe.sources.tables import PAST_DUE_COLUMNS
 
 LABEL = "serious_dlq_2yrs"
@@ -223,28 +224,48 @@ def histogram_by_class(df: DataFrame, value: str = "age", label: str = LABEL, bi
 
 def box_stats_by_class(df: DataFrame, features: Sequence[str] = BOX_FEATURES, label: str = LABEL) -> DataFrame:
     """Quartiles, whiskers (last value within 1.5 IQR) and outlier counts per
-    feature and class, after clipping each feature at its overall p99."""
+    feature and class, after clipping each feature at its overall p99.
+
+    The table is scanned once into counts per (feature, class, distinct
+    value); the p99, the clipping, the quartiles and the whiskers all work on
+    that much smaller table, which is checkpointed for the four steps.
+    """
     long = long_values(df, features, keep=[label]).where(F.col("value").isNotNull())
-    long = long.withColumnRenamed(label, "label")
-    p99 = exact_quantiles(long, ["column"], "value", {"_p99": 0.99})
-    clipped = long.join(p99, "column").withColumn(
-        "value", F.when(F.col("value") > F.col("_p99"), F.col("_p99")).otherwise(F.col("value"))
-    ).drop("_p99")
-    qs = exact_quantiles(clipped, ["column", "label"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    counts = materialize(
+        long.groupBy("column", F.col(label).alias("label"), "value").agg(F.count(F.lit(1)).alias("c"))
+    )
+    overall = counts.groupBy("column", "value").agg(F.sum("c").alias("c"))
+    p99 = quantiles_from_counts(overall, ["column"], "value", "c", {"_p99": 0.99})
+    clipped = (
+        counts.join(p99, "column")
+        .withColumn("value", F.when(F.col("value") > F.col("_p99"), F.col("_p99")).otherwise(F.col("value")))
+        .groupBy("column", "label", "value")
+        .agg(F.sum("c").alias("c"))
+    )
+    qs = quantiles_from_counts(clipped, ["column", "label"], "value", "c", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     lo, hi = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    j = clipped.join(qs, ["column", "label"])
     v = F.col("value")
-    out = j.groupBy("column", "label").agg(
-        F.count(F.lit(1)).alias("n"),
+    out = clipped.join(qs, ["column", "label"]).groupBy("column", "label").agg(
+        F.sum("c").alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
-        F.count_if((v < lo) | (v > hi)).alias("outliers"),
+        F.sum(F.when((v < lo) | (v > hi), F.col("c")).otherwise(F.lit(0))).alias("outliers"),
+    )
+    return out.select(
+        F.col("column").alias("feature"),
+        "label",
+        F.col("n").cast("bigint").alias("n"),
+        "q1",
+        "median",
+        "q3",
+        "whisker_low",
+        "whisker_high",
+        F.col("outliers").cast("bigint").alias("outliers"),
     )
-    return out.select(F.col("column").alias("feature"), "label", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
 def sentinel_counts(df: DataFrame, columns: Sequence[str] = PAST_DUE_COLUMNS) -> DataFrame:
