@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import clip_upper, safe_div
-from riskframe.functions.ranking import exact_quantiles, value_mode
+from riskframe.functions.ranking import quantiles_from_counts, value_mode
+from riskframe.session import materialize
 from riskframe.sources.tables import APPLICANT_FIELDS, PAST_DUE_COLUMNS
 
 UTILIZATION_CAP = 1.0
@@ -79,22 +80,39 @@ def keep_valid_age(df: DataFrame) -> DataFrame:
 def statistics_table(df: DataFrame) -> DataFrame:
     """One row: rows_in, rows_kept, income_missing and the three statistics,
     learned from the rows with a positive age (exact median, smallest mode,
-    interpolated 99th percentile)."""
+    interpolated 99th percentile).
+
+    The kept rows are scanned once into counts per (column, distinct value);
+    the median, the mode and the percentile are read off that table, which is
+    checkpointed because three steps share it.
+    """
     kept = keep_valid_age(df)
     counts = df.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(F.col("age") > 0).alias("rows_kept"),
         F.count_if((F.col("age") > 0) & F.col("monthly_income").isNull()).alias("income_missing"),
     )
-    income = exact_quantiles(kept, [], "monthly_income", {"income_fill": 0.5})
-    debt = exact_quantiles(kept, [], "debt_ratio", {"debt_cap": DEBT_RATIO_QUANTILE})
-    deps = value_mode(kept, [], "dependents").withColumnRenamed("dependents", "dependents_fill")
+    cols = ["monthly_income", "debt_ratio", "dependents"]
+    long = kept.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column", "value")
+    values = materialize(
+        long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
+    )
+    qs = quantiles_from_counts(
+        values.where(F.col("column") != "dependents"), ["column"], "value", "c",
+        {"p50": 0.5, "p99": DEBT_RATIO_QUANTILE},
+    )
+    stats = qs.agg(
+        F.max(F.when(F.col("column") == "monthly_income", F.col("p50"))).alias("income_fill"),
+        F.max(F.when(F.col("column") == "debt_ratio", F.col("p99"))).alias("debt_cap"),
+    )
+    mode = values.where(F.col("column") == "dependents").agg(
+        F.min(F.struct((-F.col("c")).alias("k"), F.col("value").alias("v"))).alias("_m")
+    ).select(F.col("_m.v").alias("dependents_fill"))
     k = F.lit(0)
     out = (
         counts.withColumn("_k", k)
-        .join(income.withColumn("_k", k), "_k", "left")
-        .join(deps.withColumn("_k", k), "_k", "left")
-        .join(debt.withColumn("_k", k), "_k", "left")
+        .join(stats.withColumn("_k", k), "_k", "left")
+        .join(mode.withColumn("_k", k), "_k", "left")
     )
     return out.select(
         "rows_in",
