@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import round_to
-from riskframe.functions.ranking import exact_quantiles, quantiles_from_counts
+from riskframe.functions.ranking import quantiles_from_counts
 from riskframe.session import materialize
 from riskframe.sources.tables import PAST_DUE_COLUMNS
 
@@ -73,16 +73,27 @@ def missing_ranking(df: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max per column."""
+    """count, mean, sample std, min, exact quartiles and max per column.
+
+    The table is scanned once into counts per (column, distinct value),
+    checkpointed; moments (two-pass: mean, then squared deviations),
+    extremes and quartiles are all read from that table.
+    """
     long = long_values(df, columns).where(F.col("value").isNotNull())
-    moments = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+    counts = materialize(long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c")))
+    first = counts.groupBy("column").agg(
+        F.sum("c").alias("count"),
+        (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    qs = exact_quantiles(long, ["column"], "value", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    dev = counts.join(first.select("column", F.col("mean").alias("_m")), "column").groupBy("column").agg(
+        F.sum(F.col("c") * F.pow(F.col("value") - F.col("_m"), 2)).alias("_ss")
+    )
+    moments = first.join(dev, "column").withColumn(
+        "std", F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
+    ).drop("_ss")
+    qs = quantiles_from_counts(counts, ["column"], "value", "c", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     return _describe_out(df, columns, moments, qs)
 
 
