@@ -122,8 +122,8 @@ def context_weight(text: str, start: int, end: int) -> float:
     return weight
 
 
-def learn_terms(labelled: DataFrame, text_col: str, label_col: str) -> tuple[list[str], list[str]]:
-    """The lexicon, and known harmless words that are one error away from it.
+def learn_terms(labelled: DataFrame, text_col: str, label_col: str) -> list[str]:
+    """The lexicon: word beginnings that are typical of toxic documents.
 
     A term is the longest beginning that as many toxic documents share as a shorter one.
     """
@@ -150,20 +150,23 @@ def learn_terms(labelled: DataFrame, text_col: str, label_col: str) -> tuple[lis
         while longer := [s for s in found if len(s) == len(stem) + 1 and s.startswith(stem) and found[s] >= 0.95 * found[stem]]:
             stem = longer[0]
         terms.append(stem)
-    terms = sorted(terms, key=lambda s: -found[s])[:TERMS]
+    return sorted(terms, key=lambda s: -found[s])[:TERMS]
+
+
+def harmless_words(clean: DataFrame, terms: list[str], text_col: str) -> set[str]:
+    """Words of harmless documents that are one error away from a term."""
 
     def near(texts: list) -> dict[str, list]:
         lexicon = FuzzyLexicon(terms)
         words = set().union(*(WORD.findall((t or "").lower()) for t in texts))
         return {"word": [w for w in words if lexicon.match(w) == 1]}
 
-    harmless = map_columns(labelled.where(F.col(label_col) == 0).select(text_col), near, "word string")
-    return terms, [r.word for r in harmless.distinct().collect()]
+    return {r.word for r in map_columns(clean.select(text_col), near, "word string").distinct().collect()}
 
 
-def matches(documents: DataFrame, terms: list[str], harmless: list[str], id_col: str, text_col: str, *others: str) -> DataFrame:
+def matches(documents: DataFrame, terms: list[str], harmless: set[str], id_col: str, text_col: str, *others: str) -> DataFrame:
     """Id, ``others`` and ``features``: exact and misspelt matches, as they are meant and by length."""
-    source = documents.sparkSession.sparkContext.broadcast((terms, frozenset(harmless)))
+    source = documents.sparkSession.sparkContext.broadcast((terms, harmless))
     lexicons: list[FuzzyLexicon] = []
 
     def run(ids: list, texts: list, *more: list) -> dict[str, list]:
@@ -213,11 +216,16 @@ def toxicity_scores(
     classes = [r[0] for r in train.select(label_col).distinct().collect()]
     if len(classes) < 2:
         return documents.select(id_col, F.lit(float(classes[0]) if classes else 0.0).alias("score"))
-    terms, harmless = learn_terms(train, text_col, label_col)
-    rows = matches(train, terms, harmless, id_col, text_col, label_col)
+    terms = learn_terms(train, text_col, label_col)
+    # Harmless words come from one half of the texts and weights from the other, so that
+    # misspelt matches count for what they are worth in new texts.
+    half, clean = F.pmod(F.xxhash64(id_col), F.lit(2)), train.where(F.col(label_col) == 0)
+    harmless = harmless_words(clean.where(half == 0), terms, text_col)
+    rows = matches(train.where(half == 1), terms, harmless, id_col, text_col, label_col)
     rows = rows.select(array_to_vector("features").alias("features"), F.col(label_col).cast("double").alias("label"))
     model = LogisticRegression(regParam=1e-3, maxIter=50).fit(stored(rows, "features"))
     weights, base = [float(w) for w in model.coefficients], float(model.intercept)
+    harmless |= harmless_words(clean.where(half == 1), terms, text_col)
     scored = matches(documents, terms, harmless, id_col, text_col)
     total = sum((F.lit(w) * F.col("features")[i] for i, w in enumerate(weights)), F.lit(base))
     return scored.select(id_col, (1 / (1 + F.exp(-total))).alias("score"))
