@@ -20,7 +20,7 @@ from riskframe.llm.common import map_columns
 from riskframe.llm.words import Words, anchors, mixed, sequences
 from riskframe.session import ship_package
 
-ANCHOR = 5
+ANCHOR = 4
 # Bytes kept of a run's hash beside the 64 bits of its anchor.
 CONTEXT = 5
 # Anchors that this share of a sample of SAMPLE documents holds are dealt out by
@@ -56,7 +56,12 @@ def frequent_anchors(documents: DataFrame, id_col: str, text_col: str, length: i
 
 
 def anchor_rows(documents: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    """(meet, doc, first, runs): the runs around an anchor of a document, keyed by where equal ones meet."""
+    """(meet, doc, first, runs): the runs around an anchor of a document, keyed by where equal ones meet.
+
+    Runs of frequent anchors are compared before the shuffle too.  Where a smaller
+    document of the same slice has one, ``first`` is stored as ``-1 - first`` and the
+    row goes to a place of its own.
+    """
     frequent = frequent_anchors(documents, id_col, text_col, length)
 
     def rows(ids: list, texts: list) -> dict[str, list]:
@@ -64,6 +69,14 @@ def anchor_rows(documents: DataFrame, id_col: str, text_col: str, length: int) -
         doc = np.array(ids, np.int64)[text] if len(text) else np.zeros(0, np.int64)
         common = np.isin(anchor, frequent)
         meet = np.where(common, mixed(anchor ^ run), anchor)
+        many = np.flatnonzero(common)
+        if len(many):
+            many = many[np.lexsort((doc[many], meet[many]))]
+            begins = np.flatnonzero(np.concatenate(([True], np.diff(meet[many].view(np.int64)) != 0)))
+            least = np.repeat(doc[many[begins]], np.diff(np.append(begins, len(many))))
+            many = many[doc[many] > least]
+            meet[many] = mixed(mixed(doc[many].view(np.uint64)) + first[many].view(np.uint64))
+            first[many] = -1 - first[many]
         new = np.ones(len(text), bool)
         new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1]) | common[1:] | common[:-1]
         begins = np.flatnonzero(new)
@@ -82,7 +95,7 @@ def anchor_rows(documents: DataFrame, id_col: str, text_col: str, length: int) -
 
 
 def repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by ``meet``: the runs that a smaller document also has, packed per document.
+    """Of rows sorted by ``meet`` and ``doc``: the runs that a smaller document also has, packed per document.
 
     The last key of a batch may go on in the next one, so the first holder of each
     of its runs is carried over.
@@ -94,6 +107,8 @@ def repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             continue
         meet = batch.column(0).to_numpy().view(np.uint64)
         doc, first = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+        known = first < 0
+        first = np.where(known, -1 - first, first)
         packed = batch.column(3)
         offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
         counts = np.diff(offsets) // CONTEXT
@@ -112,7 +127,7 @@ def repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         least = np.minimum.reduceat(holders[order], begins)
         earliest = np.empty(len(keys), np.int64)
         earliest[order] = np.repeat(least, np.diff(np.append(begins, len(keys))))
-        hit = np.flatnonzero(earliest[len(held[0]) :] < doc[row])
+        hit = np.flatnonzero((earliest[len(held[0]) :] < doc[row]) | known[row])
 
         last = meet[-1]
         tail = np.unique(key[meet[row] == last])
@@ -148,7 +163,7 @@ def drop_repeated_passages(
     if length <= ANCHOR:
         raise ValueError(f"length must be more than {ANCHOR}")
     ship_package(documents.sparkSession)
-    met = anchor_rows(documents, id_col, text_col, length).repartition("meet").sortWithinPartitions("meet")
+    met = anchor_rows(documents, id_col, text_col, length).repartition("meet").sortWithinPartitions("meet", "doc")
     found = (
         met.mapInArrow(repeated_runs, "_doc long, places binary")
         .groupBy("_doc")
