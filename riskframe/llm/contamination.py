@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.common import map_columns
 
 # ASCII letters and digits, and everything beyond ASCII, make up words.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # Bytes of UTF-8 to their normal form: capitals lowered, what parts words to a space.
 NORMAL = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in bytes(range(256)).lower())
 # Characters of test items for one automaton; longer lists of items are scanned in turns.

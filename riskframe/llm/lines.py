@@ -96,15 +96,20 @@ def drop_repeated_lines(
     with the largest id.  Batches run from the largest ids down, so most keys are
     settled early.  A null text counts as one empty line and stays null.  Rows
     with a null id are neither counted nor changed; rows that share an id are one
-    document.  ``id_col`` must be an integer.
+    document.  ``id_col`` must be an integer.  Columns that already have the name of a
+    count are replaced.
     """
     spark = documents.sparkSession
+    documents = documents.drop("n_lines", "n_dropped")
     low, high = documents.agg(F.min(id_col), F.max(id_col)).first()
     runs = LineRuns(spark, min_docs)
     step = 1 if low is None else (high - low) // batches + 1
     for b in reversed(range(batches if low is not None else 0)):
         part = documents.where(F.col(id_col).between(low + b * step, low + (b + 1) * step - 1))
         runs.add(line_keys(part, id_col, text_col, min_chars).distinct())
+    names = documents.columns
+    at = names.index(text_col)
+    numbered = documents.toDF(*[f"c{i}" for i in range(len(names))])  # no name can clash with the join's
     if runs.written:
         repeated = runs.merged().where(F.col("holders") >= min_docs).select("key", "keeper")
         drops = (
@@ -114,12 +119,9 @@ def drop_repeated_lines(
             .groupBy(F.col("doc").alias("_doc"))
             .agg(F.collect_set("key").alias("_drop"))
         )
-        rows = documents.join(drops, F.col(id_col) == F.col("_doc"), "left").drop("_doc")
+        rows = numbered.join(drops, F.col(f"c{names.index(id_col)}") == F.col("_doc"), "left").drop("_doc")
     else:
-        rows = documents.withColumn("_drop", F.lit(None).cast("array<binary>"))
-
-    names = documents.columns
-    at = names.index(text_col)
+        rows = numbered.withColumn("_drop", F.lit(None).cast("array<binary>"))
 
     def rebuild(*columns: list) -> dict[str, list]:
         *kept, drop = columns

@@ -59,9 +59,11 @@ def trie_join(values: np.ndarray, widths: list[int]) -> np.ndarray:
     ``widths`` are the block widths from the top bit down; pairs that differ in the
     first n blocks by n bits or more are left to another leading block.
     """
+    if not len(values):
+        return np.zeros((2, 0), int)
     allowed = np.repeat(np.arange(len(widths)), widths)
     top = values >> np.uint64(64 - widths[0])
-    first = np.flatnonzero(np.concatenate(([True], top[1:] != top[:-1]))) if len(values) else np.zeros(0, int)
+    first = np.flatnonzero(np.concatenate(([True], top[1:] != top[:-1])))
     last = np.append(first[1:], len(values))
     # A node is a range of values; a pair holds two of them and the differing bits so far.
     root = np.stack([first, last, first, last, np.zeros_like(first)])
