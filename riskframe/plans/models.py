@@ -412,12 +412,6 @@ def _cv_fixed_weight(spark, data, params, k, parallelism):
     return res
 
 
-def quick_tune_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    """A two-trial, two-fold search over the full parameter ranges, for smoke
-    runs where the full 50 x 5 search would take hours."""
-    return tune_boosted_trees(spark, root, n_trials=2, n_folds=2)
-
-
 BEST_SCHEMA = (
     "trial int, n_estimators int, max_depth int, learning_rate double, subsample double, colsample_bytree double, "
     "min_child_weight int, scale_pos_weight double, cv_auc double, n_trials int, n_folds int"

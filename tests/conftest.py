@@ -1,15 +1,11 @@
-import os
 import tempfile
 
 import pytest
 
+from compare import data_root
 from riskframe.session import local_session
 
 
-def data_root(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=8, shuffle_partitions=8)

@@ -1,7 +1,6 @@
 import pytest
 
-from compare import duck, same_rows
-from conftest import data_root
+from compare import data_root, duck, same_rows
 from riskframe.plans import applicants as ap
 from riskframe.plans.sql import statement
 

@@ -1,6 +1,6 @@
 import pytest
 
-from compare import duck, same_rows
+from compare import data_root, duck, same_rows
 from riskframe.plans import monitoring as mon
 from riskframe.plans.sql import statement
 
@@ -31,8 +31,6 @@ CASES = [
 @pytest.mark.parametrize("name,fn,keys", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_sql(spark, name, fn, keys, sf):
-    from conftest import data_root
-
     root = data_root(sf)
     same_rows(fn(spark, root), duck(root, statement(name)), keys, rel=1e-9, abs_tol=1e-9)
 
