@@ -5,14 +5,14 @@ task.  The helpers here split every group into range buckets first:
 
 1. bucket boundaries come from an approximate quantile sketch per group (or
    from a caller-supplied bucket column, e.g. high bits of a uniform hash);
+   a group gets one bucket per ``ROWS_PER_BUCKET`` of its rows;
 2. per-bucket totals are aggregated into a small table whose exclusive running
    sum gives each bucket's offset;
 3. the running sum inside each (group, bucket) is a window over one bucket
    only, plus the offset.
 
-Every step is a hash-partitioned aggregation, a join with a table of
-``groups x buckets`` rows, or a window over one bucket, so the work spreads
-over as many tasks as there are buckets and the result is exact.
+Rows never meet by their group alone: boundaries reach them through
+:func:`join_group_facts`, offsets and group totals by (group, bucket).
 """
 
 from __future__ import annotations
@@ -22,7 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+ROWS_PER_BUCKET = 200_000
+# Finest split of one group, a power of two (the bucket search halves it).
+MAX_BUCKETS = 4096
+# Tasks that one group's rows are spread over when facts about it are joined.
+SPREAD = 256
 
 _ALL = "_rf_all"
 
@@ -33,30 +37,58 @@ def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, li
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
+def join_group_facts(
+    rows: DataFrame, facts: DataFrame, group_cols: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``facts`` (one row per group) to many rows per group.
+
+    Each facts row is copied ``SPREAD`` times and the rows pick a copy by the
+    hash of ``spread_by``, so even a group that holds most rows is joined by
+    many tasks, whether or not the facts are small enough to broadcast.
+    """
+    copies = facts.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    spread = rows.withColumn("_copy", F.pmod(F.xxhash64(F.col(spread_by)), F.lit(SPREAD).cast("long")))
+    return spread.join(copies, [*group_cols, "_copy"], how).drop("_copy")
+
+
+def count_below(edges: Column, value: Column, max_edges: int = MAX_BUCKETS) -> Column:
+    """How many of the ascending ``edges`` (fewer than ``max_edges``, a power
+    of two) are below ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(max_edges.bit_length() - 1))])
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(edges, n + step - 1) < value, n + step).otherwise(n)
+    )
+
+
 def sketch_bucket(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
-    n_buckets: int = DEFAULT_BUCKETS,
-    accuracy: int = 10000,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    accuracy: int = 20000,
 ) -> DataFrame:
     """Add ``_bucket``: the index of ``value_col``'s range bucket within its group.
 
     Boundaries are approximate quantiles of the group's values, so buckets
-    hold similar row counts; equal values always share a bucket.
+    hold similar row counts; equal values always share a bucket.  NULL values
+    have bucket -1.
     """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(F.col(value_col), probs, accuracy).alias("_bounds")
-    )
+    probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
     v = F.col(value_col)
+    sketch = df.groupBy(*group_cols).agg(
+        F.percentile_approx(v, probs, accuracy).alias("_fine"), F.count(v).alias("_rows")
+    )
+    n = F.least(F.ceil(F.col("_rows") / rows_per_bucket), F.lit(MAX_BUCKETS)).cast("int")
+    edge = F.transform(
+        F.sequence(F.lit(1), F.col("_n") - 1),
+        lambda i: F.get(F.col("_fine"), F.floor(i * MAX_BUCKETS / F.col("_n")).cast("int") - 1),
+    )
+    bounds = sketch.withColumn("_n", n).select(*group_cols, F.when(F.col("_n") > 1, edge).alias("_bounds"))
     return (
-        df.join(bounds, list(group_cols), "left")
+        join_group_facts(df, bounds, group_cols, value_col, "left")
         .withColumn(
             "_bucket",
-            F.when(v.isNull(), F.lit(-1)).otherwise(
-                F.size(F.filter(F.coalesce(F.col("_bounds"), F.array()), lambda b: b < v))
-            ),
+            F.when(v.isNull(), F.lit(-1)).when(F.col("_bounds").isNull(), F.lit(0)).otherwise(count_below(F.col("_bounds"), v)),
         )
         .drop("_bounds")
     )
@@ -70,8 +102,9 @@ def running_totals(
     *,
     descending: bool = False,
     bucket: Column | None = None,
-    n_buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
     prefix: str = "cum_",
+    total_prefix: str | None = None,
 ) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` within each group.
 
@@ -79,11 +112,13 @@ def running_totals(
     the caller makes that order total, e.g. by aggregating to distinct values
     first or adding a key.  ``bucket`` may supply a range bucket that is
     monotone in the order; otherwise one is sketched from the first order
-    column.
+    column.  ``total_prefix`` also adds each group's totals.
+
+    ``df`` is read three times; pass a stored table when it is costly.
     """
     work, groups = _with_group(df, group_cols)
     if bucket is None:
-        work = sketch_bucket(work, groups, order_cols[0], n_buckets)
+        work = sketch_bucket(work, groups, order_cols[0], rows_per_bucket)
     else:
         work = work.withColumn("_bucket", bucket)
 
@@ -91,13 +126,14 @@ def running_totals(
         *[F.sum(c).alias(f"_t_{c}") for c in sum_cols]
     )
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    before = Window.partitionBy(*groups).orderBy(bucket_order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    # These two windows run over one row per bucket.
+    whole = Window.partitionBy(*groups)
+    before = whole.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *groups,
         "_bucket",
         *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols],
+        *[F.sum(f"_t_{c}").over(whole).alias(f"{total_prefix}{c}") for c in sum_cols if total_prefix],
     )
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
     inside = (
@@ -109,6 +145,7 @@ def running_totals(
     out = out.select(
         *[F.col(c) for c in work.columns],
         *[(F.sum(c).over(inside) + F.col(f"_o_{c}")).alias(f"{prefix}{c}") for c in sum_cols],
+        *[F.col(f"{total_prefix}{c}") for c in sum_cols if total_prefix],
     ).drop("_bucket")
     if not group_cols:
         out = out.drop(_ALL)
@@ -166,9 +203,8 @@ def quantiles_from_counts(
 ) -> DataFrame:
     """:func:`exact_quantiles` over a table of (group, distinct value, count)."""
     work, groups = _with_group(counts.withColumnRenamed(count_col, "_c"), group_cols)
-    cum = running_totals(work, groups, [value_col], ["_c"])
-    n = work.groupBy(*groups).agg(F.sum("_c").alias("_n"))
-    cum = cum.join(n, groups).withColumn("_start", F.col("cum__c") - F.col("_c")).withColumn(
+    cum = running_totals(work, groups, [value_col], ["_c"], total_prefix="_n")
+    cum = cum.withColumnRenamed("_n_c", "_n").withColumn("_start", F.col("cum__c") - F.col("_c")).withColumn(
         "_end", F.col("cum__c") - 1
     )
     aggs = []

@@ -13,10 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskframe.functions.expressions import bin_by_edges, safe_div
-from riskframe.functions.ranking import positions, running_totals
+from riskframe.functions.ranking import count_below, join_group_facts, positions, running_totals
 from riskframe.session import materialize
 
 
@@ -30,6 +29,11 @@ def evaluation_rows(score_log: DataFrame) -> DataFrame:
     )
 
 
+def _stored_counts(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """:func:`score_counts`, checkpointed because ranking reads them several times."""
+    return materialize(score_counts(df, group_cols))
+
+
 def score_counts(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Positives and negatives per group and distinct score."""
     return df.groupBy(*group_cols, "score").agg(
@@ -42,7 +46,11 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str] = ("model_version",)) -> Da
     """Exact AUC per group: the share of (positive, negative) pairs ranked
     correctly, ties counting one half.  NULL when a class is absent."""
     group_cols = list(group_cols)
-    counts = score_counts(df, group_cols)
+    return auc_from_counts(_stored_counts(df, group_cols), group_cols)
+
+
+def auc_from_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """:func:`roc_auc` from a table of (group, score, pos, neg)."""
     cum = running_totals(counts, group_cols, ["score"], ["neg"])
     pairs = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.col("neg") / 2.0)
     agg = cum.groupBy(*group_cols).agg(
@@ -59,64 +67,28 @@ def roc_auc(df: DataFrame, group_cols: Sequence[str] = ("model_version",)) -> Da
 
 
 def approx_roc_auc(
-    df: DataFrame,
-    group_cols: Sequence[str] = ("model_version",),
-    n_buckets: int = 2000,
-    accuracy: int = 20000,
-    max_edges: int = 5_000_000,
+    df: DataFrame, group_cols: Sequence[str] = ("model_version",), n_buckets: int = 4096, accuracy: int = 40000
 ) -> DataFrame:
     """AUC from one aggregation into score buckets, for logs too large to rank.
 
-    Bucket edges are approximate quantiles of each group's negative scores.
-    A score equal to an edge gets its own bucket, so exact ties still count
-    one half; the only error comes from pairs strictly inside one open
-    interval, which holds about ``1 / n_buckets`` of the negatives, so the
-    AUC is off by at most about ``1 / (2 n_buckets)`` plus the sketch's rank
-    error ``1 / accuracy``.  Counts are exact.
-
-    The edge table (groups x n_buckets values) is broadcast after a size
-    check, and each Arrow batch finds buckets by binary search.
+    Bucket edges are approximate quantiles of each group's negative scores
+    (``n_buckets``, a power of two).  A score equal to an edge gets its own
+    bucket, so exact ties still count one half; the only error comes from
+    pairs strictly inside one open interval, which holds about
+    ``1 / n_buckets`` of the negatives, so the AUC is off by at most about
+    ``1 / (2 n_buckets)`` plus the sketch's rank error ``1 / accuracy``.
+    Counts are exact.
     """
-    import numpy as np
-
-    from riskframe.session import ship_package
-
     group_cols = list(group_cols)
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = (
-        df.where(F.col("label") == 0)
-        .groupBy(*group_cols)
-        .agg(F.array_distinct(F.percentile_approx("score", probs, accuracy)).alias("_edges"))
+    edges = df.where(F.col("label") == 0).groupBy(*group_cols).agg(
+        F.percentile_approx("score", probs, accuracy).alias("_edges")
     )
-    n_groups = edges.count()
-    if n_groups * n_buckets > max_edges:
-        raise ValueError(f"{n_groups} groups x {n_buckets} buckets exceed the broadcast limit {max_edges}")
-    table = {tuple(r[c] for c in group_cols): np.array(sorted(r["_edges"]), dtype=float) for r in edges.collect()}
-    spark = df.sparkSession
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(table)
-    schema = T.StructType([*[df.schema[c] for c in group_cols], T.StructField("score", T.DoubleType()), df.schema["label"]])
-
-    def to_bucket(batches):
-        tab = bc.value
-        for pdf in batches:
-            out = np.zeros(len(pdf), dtype=float)
-            scores = pdf["score"].to_numpy(dtype=float)
-            for key, idx in pdf.groupby(group_cols, dropna=False).indices.items():
-                key = key if isinstance(key, tuple) else (key,)
-                e = tab.get(key, np.zeros(0))
-                s = scores[idx]
-                below = np.searchsorted(e, s, side="left")
-                if len(e):
-                    on_edge = (below < len(e)) & (e[np.minimum(below, len(e) - 1)] == s)
-                else:
-                    on_edge = np.zeros(len(s), dtype=bool)
-                out[idx] = below * 2 + on_edge
-            res = pdf[group_cols + ["label"]].copy()
-            res["score"] = out
-            yield res[group_cols + ["score", "label"]]
-
-    buckets = df.select(*group_cols, "score", "label").mapInPandas(to_bucket, schema)
+    rows = join_group_facts(df.select(*group_cols, "score", "label"), edges, group_cols, "score", "left")
+    below = count_below(F.col("_edges"), F.col("score"), n_buckets)
+    on_edge = F.coalesce(F.get(F.col("_edges"), F.col("_below")) == F.col("score"), F.lit(False))
+    bucket = 2 * F.col("_below") + on_edge.cast("int")
+    buckets = rows.withColumn("_below", below).select(*group_cols, bucket.cast("double").alias("score"), "label")
     return roc_auc(buckets, group_cols)
 
 
@@ -172,12 +144,9 @@ def classification_metrics(
 
 
 def _descending_counts(df: DataFrame, group_cols: list[str]) -> DataFrame:
-    counts = score_counts(df, group_cols)
-    cum = running_totals(counts, group_cols, ["score"], ["pos", "neg"], descending=True)
-    totals = counts.groupBy(*group_cols).agg(
-        F.sum("pos").alias("P"), F.sum("neg").alias("N")
-    )
-    return cum.join(totals, group_cols)
+    counts = _stored_counts(df, group_cols)
+    cum = running_totals(counts, group_cols, ["score"], ["pos", "neg"], descending=True, total_prefix="_all_")
+    return cum.withColumnsRenamed({"_all_pos": "P", "_all_neg": "N"})
 
 
 def precision_recall_curve(
@@ -241,10 +210,10 @@ def roc_curve(df: DataFrame, group_cols: Sequence[str] = ("model_version",)) ->
     :func:`running_totals`, so no window spans a whole model.
     """
     group_cols = list(group_cols)
-    counts = score_counts(df, group_cols).withColumn("_one", F.lit(1))
-    totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    counts = counts.join(totals.where((F.col("P") > 0) & (F.col("N") > 0)), group_cols)
-    cum = running_totals(counts, group_cols, ["score"], ["pos", "neg", "_one"], descending=True)
+    counts = _stored_counts(df, group_cols).withColumn("_one", F.lit(1))
+    cum = running_totals(
+        counts, group_cols, ["score"], ["pos", "neg", "_one"], descending=True, total_prefix="_all_"
+    ).where((F.col("_all_pos") > 0) & (F.col("_all_neg") > 0))
     cum = materialize(
         cum.select(
             *group_cols,
@@ -254,22 +223,22 @@ def roc_curve(df: DataFrame, group_cols: Sequence[str] = ("model_version",)) ->
             F.col("cum_pos").alias("tp"),
             F.col("cum_neg").alias("fp"),
             F.col("cum__one").cast("long").alias("idx"),
-            "P",
-            "N",
+            F.col("_all_pos").alias("P"),
+            F.col("_all_neg").alias("N"),
+            F.col("_all__one").alias("_last"),
         )
     )
-    last = cum.groupBy(*group_cols).agg(F.max("idx").alias("_last"))
     nxt = cum.select(
         *group_cols,
         (F.col("idx") - 1).alias("idx"),
         F.col("pos").alias("_pos_n"),
         F.col("neg").alias("_neg_n"),
     )
-    j = cum.join(last, group_cols).join(nxt, [*group_cols, "idx"], "left")
+    j = cum.join(nxt, [*group_cols, "idx"], "left")
     interior = F.col("idx") < F.col("_last")
     collinear = (F.col("_pos_n") == F.col("pos")) & (F.col("_neg_n") == F.col("neg"))
     kept = j.where(~(interior & collinear)).select(*group_cols, "threshold", "tp", "fp", "idx", "P", "N")
-    starts = totals.where((F.col("P") > 0) & (F.col("N") > 0)).select(
+    starts = cum.where(F.col("idx") == 1).select(
         *group_cols,
         F.lit(None).cast("double").alias("threshold"),
         F.lit(0).cast("long").alias("tp"),

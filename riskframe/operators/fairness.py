@@ -21,7 +21,7 @@ from riskframe.functions.expressions import (
     decision,
     round_to,
 )
-from riskframe.functions.ranking import running_totals
+from riskframe.functions.ranking import join_group_facts, running_totals
 from riskframe.session import bounded_broadcast, materialize
 
 # Published per-group approval cut-offs of the deployed model.
@@ -89,7 +89,7 @@ def group_score_table(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = df.groupBy(*keys, "score").agg(
         F.sum(F.col("label")).cast("long").alias("pos"), F.count(F.lit(1)).alias("n")
     ).withColumn("neg", F.col("n") - F.col("pos"))
-    return materialize(running_totals(counts, keys, ["score"], ["neg", "n"]))
+    return materialize(running_totals(materialize(counts), keys, ["score"], ["neg", "n"]))
 
 
 def _subgroups(table: DataFrame, keys: list[str], cut: float) -> DataFrame:
@@ -210,7 +210,7 @@ def fair_thresholds_from(
     target = F.greatest(F.lit(target_di) * F.col("_best"), F.col("_best") - F.lit(max_parity_gap))
     rates = rates.join(best, model_cols).withColumn("target", target)
     reach = (
-        table.join(rates.select(*keys, "_n", "target"), keys)
+        join_group_facts(table, rates.select(*keys, "_n", "target"), keys, "score")
         .where(F.col("cum_n").cast("double") / F.col("_n").cast("double") >= F.col("target"))
         .groupBy(*keys)
         .agg(F.min("score").alias("_least"))
@@ -250,7 +250,7 @@ def approval_after_from(table: DataFrame, cutoffs: DataFrame, model_cols: Sequen
     """Approval rate (4 dp) per model and group at each group's own cut-off,
     read from the running row counts of the score table."""
     keys = [*model_cols, "age_group"]
-    j = table.join(cutoffs.select(*keys, "cut_off"), keys)
+    j = join_group_facts(table, cutoffs.select(*keys, "cut_off"), keys, "score")
     g = j.groupBy(*keys).agg(
         F.first("cut_off").alias("cut_off"),
         F.max(F.when(F.col("score") <= F.col("cut_off"), F.col("cum_n"))).alias("_at"),
@@ -260,11 +260,6 @@ def approval_after_from(table: DataFrame, cutoffs: DataFrame, model_cols: Sequen
     return g.select(*keys, "cut_off", round_to(rate, 4).alias("approval_rate_after"))
 
 
-def approval_after(df: DataFrame, cutoffs: DataFrame, model_cols: Sequence[str] = ("model_version",)) -> DataFrame:
-    """Approval rate per model and group at each group's own cut-off (4 dp)."""
-    return approval_after_from(group_score_table(df, [*model_cols, "age_group"]), cutoffs, model_cols)
-
-
 def post_calibration_audit(df: DataFrame, model_cols: Sequence[str] = ("model_version",)) -> DataFrame:
     """Re-test disparate impact and parity with the calibrated cut-offs."""
     model_cols = list(model_cols)

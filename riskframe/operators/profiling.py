@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import round_to
-from riskframe.functions.ranking import quantiles_from_counts
+from riskframe.functions.ranking import join_group_facts, quantiles_from_counts
 from riskframe.session import materialize
 from riskframe.sources.tables import PAST_DUE_COLUMNS
 
@@ -87,7 +87,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    dev = counts.join(first.select("column", F.col("mean").alias("_m")), "column").groupBy("column").agg(
+    dev = join_group_facts(counts, first.select("column", F.col("mean").alias("_m")), ["column"], "value").groupBy("column").agg(
         F.sum(F.col("c") * F.pow(F.col("value") - F.col("_m"), 2)).alias("_ss")
     )
     moments = first.join(dev, "column").withColumn(
@@ -248,7 +248,7 @@ def box_stats_by_class(df: DataFrame, features: Sequence[str] = BOX_FEATURES, la
     overall = counts.groupBy("column", "value").agg(F.sum("c").alias("c"))
     p99 = quantiles_from_counts(overall, ["column"], "value", "c", {"_p99": 0.99})
     clipped = (
-        counts.join(p99, "column")
+        join_group_facts(counts, p99, ["column"], "value")
         .withColumn("value", F.when(F.col("value") > F.col("_p99"), F.col("_p99")).otherwise(F.col("value")))
         .groupBy("column", "label", "value")
         .agg(F.sum("c").alias("c"))
@@ -257,7 +257,7 @@ def box_stats_by_class(df: DataFrame, features: Sequence[str] = BOX_FEATURES, la
     iqr = F.col("q3") - F.col("q1")
     lo, hi = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     v = F.col("value")
-    out = clipped.join(qs, ["column", "label"]).groupBy("column", "label").agg(
+    out = join_group_facts(clipped, qs, ["column", "label"], "value").groupBy("column", "label").agg(
         F.sum("c").alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),

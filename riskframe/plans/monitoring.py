@@ -35,7 +35,7 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return ev.roc_auc(_eval_rows(spark, root))
 
 
-def approx_roc_auc(spark: SparkSession, root: str, n_buckets: int = 4000) -> DataFrame:
+def approx_roc_auc(spark: SparkSession, root: str, n_buckets: int = 4096) -> DataFrame:
     """ROC AUC within about 1/(2 n_buckets) of exact, from one bucketed aggregation."""
     return ev.approx_roc_auc(_eval_rows(spark, root), n_buckets=n_buckets)
 

@@ -1,736 +1,31 @@
 -- Pairwise-complete Pearson correlation of every ordered column pair.
 WITH b AS (
-  SELECT applicant_id, serious_dlq_2yrs,
-    CASE WHEN isnan(revolving_utilization) THEN NULL ELSE revolving_utilization END AS revolving_utilization,
-    age, late_30_59_days,
-    CASE WHEN isnan(debt_ratio) THEN NULL ELSE debt_ratio END AS debt_ratio,
-    CASE WHEN isnan(monthly_income) THEN NULL ELSE monthly_income END AS monthly_income,
-    open_credit_lines, late_90_days, real_estate_loans, late_60_89_days,
-    CASE WHEN isnan(dependents) THEN NULL ELSE dependents END AS dependents
+  SELECT row_number() OVER () AS r,
+    CAST(serious_dlq_2yrs AS DOUBLE) AS serious_dlq_2yrs,
+    revolving_utilization,
+    CAST(age AS DOUBLE) AS age,
+    CAST(late_30_59_days AS DOUBLE) AS late_30_59_days,
+    debt_ratio,
+    monthly_income,
+    CAST(open_credit_lines AS DOUBLE) AS open_credit_lines,
+    CAST(late_90_days AS DOUBLE) AS late_90_days,
+    CAST(real_estate_loans AS DOUBLE) AS real_estate_loans,
+    CAST(late_60_89_days AS DOUBLE) AS late_60_89_days,
+    dependents
   FROM borrowers
+), l AS (
+  SELECT r, c, CASE WHEN NOT isnan(v) THEN v END AS v
+  FROM (UNPIVOT b ON COLUMNS(* EXCLUDE (r)) INTO NAME c VALUE v)
+), names AS (
+  SELECT column_name AS c FROM (DESCRIBE b) WHERE column_name <> 'r'
+), m AS (
+  SELECT x.c AS col_a, y.c AS col_b, count(*) AS n,
+    regr_sxx(y.v, x.v) AS sxx, regr_syy(y.v, x.v) AS syy, regr_sxy(y.v, x.v) AS sxy
+  FROM l x JOIN l y USING (r)
+  WHERE x.v IS NOT NULL AND y.v IS NOT NULL
+  GROUP BY x.c, y.c
 )
-  SELECT 'serious_dlq_2yrs' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'serious_dlq_2yrs' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'serious_dlq_2yrs' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'serious_dlq_2yrs' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'serious_dlq_2yrs' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'serious_dlq_2yrs' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'serious_dlq_2yrs' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'serious_dlq_2yrs' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'serious_dlq_2yrs' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'serious_dlq_2yrs' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'serious_dlq_2yrs' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(serious_dlq_2yrs AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(serious_dlq_2yrs AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(serious_dlq_2yrs AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'revolving_utilization' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(revolving_utilization AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(revolving_utilization AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(revolving_utilization AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(revolving_utilization AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(revolving_utilization AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'age' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(age AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(age AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(age AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(age AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(age AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(age AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(age AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_30_59_days' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(late_30_59_days AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_30_59_days AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_30_59_days AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(late_30_59_days AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(late_30_59_days AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'debt_ratio' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(debt_ratio AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(debt_ratio AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(debt_ratio AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(debt_ratio AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(debt_ratio AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(debt_ratio AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'monthly_income' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(monthly_income AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(monthly_income AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(monthly_income AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(monthly_income AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(monthly_income AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(monthly_income AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(monthly_income AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'open_credit_lines' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(open_credit_lines AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(open_credit_lines AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(open_credit_lines AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(open_credit_lines AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(open_credit_lines AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_90_days' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(late_90_days AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_90_days AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_90_days AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_90_days AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_90_days AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(late_90_days AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(late_90_days AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'real_estate_loans' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(real_estate_loans AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(real_estate_loans AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(real_estate_loans AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(real_estate_loans AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(real_estate_loans AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'late_60_89_days' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(late_60_89_days AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(late_60_89_days AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(late_60_89_days AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(late_60_89_days AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(late_60_89_days AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'serious_dlq_2yrs' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(serious_dlq_2yrs AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'revolving_utilization' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(revolving_utilization AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(revolving_utilization AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'age' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(age AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(age AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(age AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(age AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(age AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(age AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'late_30_59_days' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(late_30_59_days AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(late_30_59_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'debt_ratio' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(debt_ratio AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(debt_ratio AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(debt_ratio AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(debt_ratio AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(debt_ratio AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(debt_ratio AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'monthly_income' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(monthly_income AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(monthly_income AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(monthly_income AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(monthly_income AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(monthly_income AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(monthly_income AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'open_credit_lines' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(open_credit_lines AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(open_credit_lines AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'late_90_days' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(late_90_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(late_90_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(late_90_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(late_90_days AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(late_90_days AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(late_90_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'real_estate_loans' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(real_estate_loans AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(real_estate_loans AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'late_60_89_days' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(late_60_89_days AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(late_60_89_days AS DOUBLE))) END AS corr
-  FROM b
-UNION ALL
-  SELECT 'dependents' AS col_a, 'dependents' AS col_b, CAST(regr_count(CAST(dependents AS DOUBLE), CAST(dependents AS DOUBLE)) AS BIGINT) AS n,
-    CASE WHEN regr_count(CAST(dependents AS DOUBLE), CAST(dependents AS DOUBLE)) >= 2 AND regr_sxx(CAST(dependents AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      AND regr_syy(CAST(dependents AS DOUBLE), CAST(dependents AS DOUBLE)) > 0
-      THEN regr_sxy(CAST(dependents AS DOUBLE), CAST(dependents AS DOUBLE)) / sqrt(regr_sxx(CAST(dependents AS DOUBLE), CAST(dependents AS DOUBLE)) * regr_syy(CAST(dependents AS DOUBLE), CAST(dependents AS DOUBLE))) END AS corr
-  FROM b
+SELECT a.c AS col_a, b.c AS col_b, coalesce(n, 0) AS n,
+  CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS corr
+FROM names a CROSS JOIN names b
+LEFT JOIN m ON m.col_a = a.c AND m.col_b = b.c
