@@ -24,7 +24,7 @@ def evaluation_rows(score_log: DataFrame) -> DataFrame:
     that repeats (re-delivered copies) counts once.  Adds ``label``."""
     return (
         score_log.where(F.col("score").isNotNull() & F.col("outcome").isNotNull())
-        .select("log_id", "model_version", "age", "score", F.col("outcome").alias("label"))
+        .select("log_id", "applicant_id", "model_version", "age", "score", F.col("outcome").alias("label"))
         .dropDuplicates(["log_id"])
     )
 

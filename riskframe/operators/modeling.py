@@ -62,17 +62,18 @@ def with_positive_weight(df: DataFrame, label: str, weight: float, out: str = "_
 ROWS_PER_PARTITION = 50_000
 
 
-def _training_frame(data: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Assemble, size and cache the training vectors once for all iterations."""
-    vec = _assembler(features).transform(_fill_stage(features).transform(data)).select(
-        "__features", "__label", "__w"
-    )
-    n = vec.count()
-    sc = data.sparkSession.sparkContext
-    parts = max(1, min(sc.defaultParallelism, -(-n // ROWS_PER_PARTITION)))
-    vec = vec.repartition(parts).cache()
-    vec.count()
-    return vec, vec
+def _training_frame(data: DataFrame, features: list[str]) -> DataFrame:
+    """The training vectors, cached for all iterations.
+
+    Partitions and the order inside them follow from the rows alone, so row
+    sampling, and with it the model, is the same for any input layout and
+    cluster size.
+    """
+    cols = [*[f"__x{i}" for i in range(len(features))], "__label", "__w"]
+    rows = _fill_stage(features).transform(data).select(*cols)
+    parts = -(-max(1, data.count()) // ROWS_PER_PARTITION)
+    rows = rows.repartition(parts, F.xxhash64(*cols)).sortWithinPartitions(*cols)
+    return _assembler(features).transform(rows).select("__features", "__label", "__w").cache()
 
 
 def _as_pipeline(features: list[str], fitted) -> PipelineModel:
@@ -103,11 +104,11 @@ def fit_boosted(train: DataFrame, features: list[str], params: BoostParams, labe
         maxBins=int(params.max_bins),
         seed=int(params.seed),
     )
-    vec, cached = _training_frame(data, features)
+    vec = _training_frame(data, features)
     try:
         return _as_pipeline(features, gbt.fit(vec))
     finally:
-        cached.unpersist()
+        vec.unpersist()
 
 
 def fit_logistic(
@@ -137,11 +138,11 @@ def fit_logistic(
         tol=tol,
         fitIntercept=True,
     )
-    vec, cached = _training_frame(data, features)
+    vec = _training_frame(data, features)
     try:
         return _as_pipeline(features, lr.fit(vec))
     finally:
-        cached.unpersist()
+        vec.unpersist()
 
 
 def logistic_coefficients(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:

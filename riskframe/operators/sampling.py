@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.ranking import positions
-from riskframe.session import bounded_broadcast
 
 TEST_SHARE = 0.15
 VALIDATION_SHARE = 0.15
@@ -35,12 +34,15 @@ def _hash_bucket(h: Column) -> Column:
     return F.shiftright(h, 52)
 
 
+def _part(pos: Column, size: int, total: int) -> Column:
+    """floor(pos * size / total), exact for any row count."""
+    product = pos.cast("decimal(19,0)") * F.lit(size).cast("decimal(19,0)")
+    return F.call_function("div", product, F.lit(max(total, 1)).cast("decimal(19,0)"))
+
+
 def _takes(pos: Column, size: int, total: int) -> Column:
     """Row at ``pos`` is among ``size`` of ``total`` evenly spaced picks."""
-    p = pos.cast("decimal(20,0)")
-    t = F.lit(size).cast("decimal(20,0)")
-    n = F.lit(max(total, 1)).cast("decimal(20,0)")
-    return F.floor((p + 1) * t / n) > F.floor(p * t / n)
+    return _part(pos + 1, size, total) > _part(pos, size, total)
 
 
 def split_sizes(n: int, test_share: float = TEST_SHARE, val_share: float = VALIDATION_SHARE) -> tuple[int, int]:
@@ -77,7 +79,7 @@ def stratified_split(
     )
     p = F.col("_p")
     in_test = _takes(p, test, n)
-    q = p - F.floor(p.cast("decimal(20,0)") * F.lit(test) / F.lit(max(n, 1))).cast("long")
+    q = p - _part(p, test, n)
     in_val = _takes(q, val, m)
     split = F.when(in_test, F.lit("test")).when(in_val, F.lit("validation")).otherwise(F.lit("train"))
     return ranked.withColumn("split", split).drop("_h", "_p")
@@ -109,10 +111,3 @@ def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     k = F.lit(0)
     out = counts.withColumn("_k", k).join(total.withColumn("_k", k), "_k")
     return out.select("label", "count", (F.col("_n") / (2.0 * F.col("count"))).alias("weight"))
-
-
-def with_balanced_weight(df: DataFrame, label: str = "label", out: str = "weight") -> DataFrame:
-    """Attach the balanced class weight of each row's label (a broadcast of a
-    table with one row per label value)."""
-    w = class_weights(df, label).select(F.col("label").alias(label), F.col("weight").alias(out))
-    return df.join(bounded_broadcast(w), label)

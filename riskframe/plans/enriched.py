@@ -19,7 +19,7 @@ from riskframe.plans import history as hp
 from riskframe.plans import models as mm
 from riskframe.plans import scoring as sc
 from riskframe.session import dataset_tag, work_dir
-from riskframe.sources.artifacts import append_run_record, current, stamp
+from riskframe.sources.artifacts import append_run_record, current, save_table, stamp
 from riskframe.sources.tables import read_table
 
 ENRICHED_VERSION = "enriched-boosted-1"
@@ -147,9 +147,9 @@ def score_enriched_batch(spark: SparkSession, root: str, write: bool = True) ->
     model = enriched_model(spark, root)
     checked = hi.validate_enriched(read_table(spark, root, "loan_applications"))
     if write:
-        q = work_dir(spark, "scoring", dataset_tag(root), "enriched_quarantine")
-        checked.where(~F.col("is_valid")).select(hi.KEY, "errors").write.mode("overwrite").parquet(q)
+        bad = checked.where(~F.col("is_valid")).select(hi.KEY, "errors")
+        save_table(bad, work_dir(spark, "scoring", dataset_tag(root), "enriched_quarantine"))
     valid = checked.where("is_valid").drop("is_valid", "errors")
-    feats = hp.alternate_features(spark, root, write=False)
+    feats = hp.stored_features(spark, root)
     rows = hi.align_features(valid.join(feats, hi.KEY, "left"))
     return sc.score_features(spark, model, rows, [hi.KEY], None).drop("_p")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import history as hi
 from riskframe.session import dataset_tag, work_dir
-from riskframe.sources.tables import read_table
+from riskframe.sources.artifacts import fingerprint, latest_version, save_table
+from riskframe.sources.tables import read_table, table_path
 
 
 def history_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -55,21 +56,24 @@ def alternate_features(spark: SparkSession, root: str, write: bool = True) -> Da
     out = hi.alternate_features(history_tables(spark, root))
     if not write:
         return out
-    path = _feature_folder(spark, root, "alternate_features")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return save_table(out, _feature_folder(spark, root, "alternate_features"), _history_stamp(spark, root))
+
+
+def _history_stamp(spark: SparkSession, root: str) -> str:
+    return fingerprint(spark, [table_path(root, hi.ROLLUPS[r][0]) for r in hi.ROLLUP_ORDER])
+
+
+def stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The written history features, rolled up first when missing or stale."""
+    path = latest_version(spark, _feature_folder(spark, root, "alternate_features"), _history_stamp(spark, root))
+    return alternate_features(spark, root) if path is None else spark.read.parquet(path)
 
 
 def build_enriched_dataset(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
     """Loan applications joined to their history features, gaps filled with 0."""
     apps = read_table(spark, root, "loan_applications")
-    feats = hi.alternate_features(history_tables(spark, root))
-    out = hi.enriched_dataset(apps, feats)
-    if not write:
-        return out
-    path = _feature_folder(spark, root, "enriched_dataset")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    out = hi.enriched_dataset(apps, stored_features(spark, root))
+    return save_table(out, _feature_folder(spark, root, "enriched_dataset")) if write else out
 
 
 def approx_history_counts(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
@@ -86,8 +90,8 @@ def validate_enriched(spark: SparkSession, root: str, write: bool = True) -> Dat
     """
     out = hi.validate_enriched(read_table(spark, root, "loan_applications"))
     if write:
-        path = _feature_folder(spark, root, "enriched_quarantine")
-        out.where(~F.col("is_valid")).select(hi.KEY, "errors").write.mode("overwrite").parquet(path)
+        bad = out.where(~F.col("is_valid")).select(hi.KEY, "errors")
+        save_table(bad, _feature_folder(spark, root, "enriched_quarantine"))
     return out
 
 

@@ -10,6 +10,7 @@ and explanation jobs while their input table is unchanged.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import math
 import random
@@ -26,7 +27,16 @@ from riskframe.operators import neighbours as nb
 from riskframe.operators import sampling as sm
 from riskframe.plans import primary as pm
 from riskframe.session import dataset_tag, work_dir
-from riskframe.sources.artifacts import append_run_record, current, fingerprint, read_run_log, stamp
+from riskframe.sources.artifacts import (
+    append_run_record,
+    current,
+    fingerprint,
+    latest_version,
+    new_version,
+    read_run_log,
+    save_table,
+    stamp,
+)
 from riskframe.sources.tables import borrowers, table_path
 
 FEATURES = cl.MODEL_FEATURES
@@ -44,8 +54,6 @@ def run_log_path(spark: SparkSession, root: str) -> str:
 
 
 def _inputs_stamp(spark: SparkSession, root: str, tables: list[str], params: dict) -> str:
-    import hashlib
-
     base = fingerprint(spark, [table_path(root, t) for t in tables])
     return hashlib.sha1((base + json.dumps(params, sort_keys=True)).encode()).hexdigest()[:16]
 
@@ -56,20 +64,23 @@ def unpack_features(df: DataFrame, features: list[str], col: str = "features") -
     return df.select(*keep, *[F.col(col)[i].alias(f) for i, f in enumerate(features)])
 
 
-def primary_model_splits(spark: SparkSession, root: str, seed: int = SEED) -> tuple[DataFrame, cl.CleaningStats]:
+def primary_model_splits(spark: SparkSession, root: str, folder: str, seed: int = SEED) -> tuple[DataFrame, cl.CleaningStats]:
     """Splits as in preparation, but cleaned with statistics fitted on the
-    train split alone; written partitioned by split."""
+    train split alone; written to ``folder``, partitioned by split."""
     raw = borrowers(spark, root)
     split = pm.assign_splits(raw, seed)
     train_ids = split.where(F.col("split") == "train").select("applicant_id")
     stats = cl.fit_statistics(raw.join(train_ids, "applicant_id", "left_semi"))
     rows = cl.prepare_features(raw, stats, keep=("applicant_id",)).join(split, "applicant_id")
-    rows = rows.select(*pm.SPLIT_COLUMNS)
-    folder = _models(spark, root, f"primary_splits_seed{seed}")
-    rows.write.mode("overwrite").partitionBy("split").parquet(folder)
+    rows.select(*pm.SPLIT_COLUMNS).write.partitionBy("split").parquet(folder)
     return spark.read.parquet(folder).select(*pm.SPLIT_COLUMNS), stats
 
 
+def model_test_split(spark: SparkSession, model: md.SavedModel) -> DataFrame:
+    """The applicants held out when the applicant model was trained, with its features."""
+    return spark.read.parquet(f"{model.path}/splits").where(F.col("split") == "test").select(*pm.SPLIT_COLUMNS)
+
+
 def _scored(model, df: DataFrame, name: str, split: str) -> DataFrame:
     return md.predict(model, df).select(
         F.lit(name).alias("model"), F.lit(split).alias("split"), "label", F.col("probability").alias("score")
@@ -108,68 +119,94 @@ def train_primary_model(
         seed=seed,
         scale_pos_weight=1.0,
     )
-    data, stats = primary_model_splits(spark, root, seed)
+    rows = _train_primary(spark, root, params, ("logistic", "boosted_trees"))
+    return spark.createDataFrame(rows, PRIMARY_SCHEMA)
+
+
+PRIMARY_SCHEMA = (
+    "model string, split string, rows bigint, auc_roc double, precision double, recall double, f1 double, "
+    "accuracy double, brier_score double, best_threshold double, best_f1 double"
+)
+METRICS = ("auc_roc", "precision", "recall", "f1", "accuracy", "brier_score")
+
+
+def _train_primary(spark: SparkSession, root: str, params: md.BoostParams, names: tuple[str, ...]) -> list:
+    """Fit and save the named models; their rows of ``PRIMARY_SCHEMA``."""
+    path = new_version(primary_model_path(spark, root, params))
+    data, stats = primary_model_splits(spark, root, f"{path}/splits", params.seed)
     train = data.where(F.col("split") == "train")
-    val = data.where(F.col("split") == "validation")
-    test = data.where(F.col("split") == "test")
-    over = unpack_features(nb.smote(train, FEATURES, seed=seed), FEATURES).cache()
+    over = unpack_features(nb.smote(train, FEATURES, seed=params.seed), FEATURES).cache()
     n_over = over.count()
-    logistic = md.fit_logistic(over, FEATURES)
-    boosted = md.fit_boosted(over, FEATURES, params)
+    fit = {
+        "logistic": lambda: md.fit_logistic(over, FEATURES),
+        "boosted_trees": lambda: md.fit_boosted(over, FEATURES, params),
+    }
+    models = {name: fit[name]() for name in names}
     over.unpersist()
-    saved = md.SavedModel(
-        boosted, list(FEATURES), PRIMARY_VERSION, "boosted_trees", stats.as_dict(), md.boost_params_dict(params)
-    )
-    path = primary_model_path(spark, root, params)
-    md.save_model(spark, saved, path)
-    md.save_model(
-        spark,
-        md.SavedModel(logistic, list(FEATURES), "primary-logistic-1", "logistic", stats.as_dict()),
-        path + "_logistic",
-    )
 
     scored = None
-    for name, model in (("logistic", logistic), ("boosted_trees", boosted)):
-        for split, df in (("validation", val), ("test", test)):
-            s = _scored(model, df, name, split)
+    for name, model in models.items():
+        for split in ("validation", "test"):
+            s = _scored(model, data.where(F.col("split") == split), name, split)
             scored = s if scored is None else scored.unionByName(s)
     scored = scored.cache()
     metrics = ev.classification_metrics(scored, ["model", "split"]).withColumnRenamed("n", "rows")
     best = ev.best_f1_threshold(scored.where((F.col("model") == "boosted_trees") & (F.col("split") == "validation")), ["model", "split"])
     out = metrics.join(best.select("model", "split", F.col("threshold").alias("best_threshold"), F.col("f1").alias("best_f1")), ["model", "split"], "left")
-    out = out.select(
-        "model", "split", F.col("rows").cast("bigint"), "auc_roc", "precision", "recall", "f1", "accuracy", "brier_score",
-        "best_threshold", "best_f1",
-    )
-    rows = out.collect()
+    rows = out.select("model", "split", F.col("rows").cast("bigint"), *METRICS, "best_threshold", "best_f1").collect()
     scored.unpersist()
-    stamp(spark, path, _inputs_stamp(spark, root, ["borrowers"], md.boost_params_dict(params)))
-    flat = {}
-    for r in rows:
-        for m in ("auc_roc", "precision", "recall", "f1", "accuracy", "brier_score"):
-            flat[f"{r.model}_{r.split}_{m}"] = r[m]
-        if r.best_threshold is not None:
-            flat["best_threshold"] = r.best_threshold
-            flat["best_f1"] = r.best_f1
-    counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
+
+    flat = {f"{r.model}_{r.split}_{m}": r[m] for r in rows for m in METRICS}
+    best_row = next((r for r in rows if r.best_threshold is not None), None)
+    threshold = {"best_threshold": best_row.best_threshold, "best_f1": best_row.best_f1} if best_row else {}
+    described = md.boost_params_dict(params)
+    if "logistic" in models:
+        logistic = md.SavedModel(models["logistic"], list(FEATURES), "primary-logistic-1", "logistic", stats.as_dict())
+        md.save_model(spark, logistic, f"{path}/logistic")
+    saved = md.SavedModel(
+        models["boosted_trees"], list(FEATURES), PRIMARY_VERSION, "boosted_trees", stats.as_dict(), described, threshold
+    )
+    md.save_model(spark, saved, path)
+    stamp(spark, path, _inputs_stamp(spark, root, ["borrowers"], described))
     append_run_record(
         spark,
         run_log_path(spark, root),
         model_name=PRIMARY_VERSION,
         dataset="primary",
-        seed=seed,
+        seed=params.seed,
         train_rows=n_over,
-        val_rows=counts.get("validation", 0),
-        metrics=flat,
-        params=md.boost_params_dict(params),
+        val_rows=data.where(F.col("split") == "validation").count(),
+        metrics=flat | threshold,
+        params=described,
     )
-    return spark.createDataFrame(rows, out.schema)
+    return rows
 
 
-def primary_model_path(spark: SparkSession, root: str, params: md.BoostParams) -> str:
-    """Models trained with different parameters live side by side."""
-    import hashlib
+def train_with_stored_parameters(spark: SparkSession, root: str, trials: str, seed: int = SEED) -> DataFrame:
+    """Train and save the applicant model with the best parameters of the trial
+    table at ``trials``; one row of quality per held-out split.
 
+    A parameter that the table lacks, or a missing table, leaves the default of
+    :func:`train_primary_model`.  The positive-class weight is always 1 because
+    the train split is oversampled.
+    """
+    row = best_params(spark, trials).first()
+    stored = row.asDict() if row else {}
+    names = ("max_depth", "learning_rate", "subsample", "colsample_bytree", "min_child_weight")
+    params = DEFAULT_BOOST.with_(
+        n_trees=stored.get("n_estimators"), **{n: stored.get(n) for n in names}, seed=seed, scale_pos_weight=1.0
+    )
+    used = (params.n_trees, *[getattr(params, n) for n in names], params.scale_pos_weight)
+    rows = _train_primary(spark, root, params, ("boosted_trees",))
+    return spark.createDataFrame(
+        [(r.split, *used, *[r[m] for m in METRICS]) for r in rows],
+        "split string, n_estimators int, max_depth int, learning_rate double, subsample double, "
+        "colsample_bytree double, min_child_weight int, scale_pos_weight double, " + ", ".join(f"{m} double" for m in METRICS),
+    )
+
+
+def primary_model_path(spark: SparkSession, root: str, params: md.BoostParams) -> str:
+    """Models trained with different parameters live side by side, each training run as a version."""
     tag = hashlib.sha1(json.dumps(md.boost_params_dict(params), sort_keys=True).encode()).hexdigest()[:10]
     return _models(spark, root, f"primary_boosted_{tag}")
 
@@ -177,11 +214,11 @@ def primary_model_path(spark: SparkSession, root: str, params: md.BoostParams) -
 def primary_model(spark: SparkSession, root: str) -> md.SavedModel:
     """The saved primary boosted model, trained first when missing or stale."""
     params = DEFAULT_BOOST.with_(scale_pos_weight=1.0)
-    path = primary_model_path(spark, root, params)
+    folder = primary_model_path(spark, root, params)
     want = _inputs_stamp(spark, root, ["borrowers"], md.boost_params_dict(params))
-    if not (md.model_exists(spark, path) and current(spark, path, want)):
+    if latest_version(spark, folder, want) is None:
         train_primary_model(spark, root)
-    return md.load_model(spark, path)
+    return md.load_model(spark, latest_version(spark, folder, want))
 
 
 def model_stats(model: md.SavedModel) -> cl.CleaningStats:
@@ -296,10 +333,6 @@ def validation_auc_curve(spark: SparkSession, root: str, report_every: int = 50)
     )
 
 
-# Parameter set for a single cross-validation run.
-CV_PARAMS = md.BoostParams(n_trees=100, max_depth=4, learning_rate=0.1)
-
-
 def _cv(spark: SparkSession, data: DataFrame, params: md.BoostParams, k: int, parallelism: int) -> list[tuple]:
     data = data.cache()
 
@@ -326,14 +359,15 @@ def fold_table(spark: SparkSession, root: str, k: int, seed: int = SEED) -> Data
 
 
 def cross_validated_auc(
-    spark: SparkSession, root: str, k: int = 5, params: md.BoostParams = CV_PARAMS, parallelism: int = 4
+    spark: SparkSession, root: str, k: int = 5, params: md.BoostParams | None = None, parallelism: int = 4
 ) -> DataFrame:
-    """Per-fold AUC of one parameter set over stratified folds, with the mean.
+    """Per-fold AUC of one parameter set (default ``BOOSTED_DEFAULT``) over
+    stratified folds, with the mean.
 
     Each fold's model trains on the other folds with a balanced positive
     weight; folds are fitted concurrently.
     """
-    res = _cv(spark, fold_table(spark, root, k), params, k, parallelism)
+    res = _cv(spark, fold_table(spark, root, k), params or BOOSTED_DEFAULT, k, parallelism)
     mean = sum(r[3] for r in res if r[3] is not None) / len(res)
     rows = [(int(f), int(tr), int(te), a, mean) for f, tr, te, a in res]
     return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, auc double, mean_auc double")
@@ -428,9 +462,10 @@ def best_params(spark: SparkSession, path: str) -> DataFrame:
     n = t.agg(F.count(F.lit(1)).cast("int").alias("n_trials"), F.first("n_folds").alias("n_folds"))
     best = t.agg(F.min(F.struct((-F.col("cv_auc")).alias("k"), F.col("trial").alias("t"), *[F.col(c) for c in t.columns])).alias("b"))
     cols = ["trial", "n_estimators", "max_depth", "learning_rate", "subsample", "colsample_bytree", "min_child_weight", "scale_pos_weight", "cv_auc"]
+    value = {c: F.col(f"b.{c}") if c in t.columns else F.lit(None).cast("double") for c in cols}
     k = F.lit(0)
     j = best.withColumn("_k", k).join(n.withColumn("_k", k), "_k")
-    return j.select(*[F.col(f"b.{c}").alias(c) for c in cols], "n_trials", F.col("n_folds").cast("int"))
+    return j.select(*[value[c].alias(c) for c in cols], "n_trials", F.col("n_folds").cast("int"))
 
 
 def best_params_lookup(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
@@ -499,9 +534,7 @@ def shap_global_summary(spark: SparkSession, root: str, max_samples: int = 2000,
     out = agg.withColumn("rank", F.row_number().over(w).cast("int"))
     out = out.select("feature", "mean_abs_contribution", "rank", F.col("rows_used").cast("bigint"))
     if write:
-        path = work_dir(spark, "explain", dataset_tag(root), "shap_global_summary")
-        out.write.mode("overwrite").parquet(path)
-        out = spark.read.parquet(path)
+        out = save_table(out, work_dir(spark, "explain", dataset_tag(root), "shap_global_summary"))
     return out
 
 

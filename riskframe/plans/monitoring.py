@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import evaluation as ev
 from riskframe.operators import fairness as fa
 from riskframe.session import dataset_tag, work_dir
+from riskframe.sources.artifacts import latest_version, save_table
 from riskframe.sources.tables import score_log
 
 DEFAULT_MODEL_VERSION = "gbt-2026.01"
@@ -44,7 +45,7 @@ def classification_metrics(
     spark: SparkSession, root: str, model_version: str = DEFAULT_MODEL_VERSION, threshold: float = 0.5
 ) -> DataFrame:
     """AUC, precision, recall, F1, accuracy and Brier score of one model version."""
-    rows = _eval_rows(spark, root).where(F.col("model_version") == model_version)
+    rows = ev.evaluation_rows(score_log(spark, root).where(F.col("model_version") == model_version))
     return ev.classification_metrics(rows, ["model_version"], threshold)
 
 
@@ -131,31 +132,19 @@ def _cutoff_folder(spark: SparkSession, root: str) -> str:
 
 
 def fair_thresholds(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
-    """Calibrated approval cut-off per model version and age band.
-
-    The cut-off table is written (partitioned by model version) so scoring
-    jobs can read it back.
-    """
+    """Calibrated approval cut-off per model version and age band; the table is
+    stored for :func:`read_group_cutoffs`."""
     out = fa.fair_thresholds(_grouped_eval_rows(spark, root))
-    if write:
-        path = _cutoff_folder(spark, root)
-        out.write.mode("overwrite").partitionBy("model_version").parquet(path)
-        out = spark.read.parquet(path).select(
-            "model_version", "age_group", "rate_before", "target", "cut_off"
-        )
-    return out
-
+    return save_table(out, _cutoff_folder(spark, root), partition_by=("model_version",)) if write else out
 
-def read_group_cutoffs(spark: SparkSession, path: str, model_version: str | None = None) -> DataFrame:
-    """Load a stored cut-off table; a missing table reads as empty."""
-    from riskframe.sources.artifacts import path_exists
 
-    if not path_exists(spark, path):
+def read_group_cutoffs(spark: SparkSession, root: str, model_version: str) -> DataFrame:
+    """The stored cut-offs of one logged model version; empty when there are none."""
+    path = latest_version(spark, _cutoff_folder(spark, root))
+    if path is None:
         return spark.createDataFrame([], fa.CUTOFF_SCHEMA)
-    df = spark.read.parquet(path)
-    if model_version is not None:
-        df = df.where(F.col("model_version") == model_version)
-    return df.select("age_group", "cut_off")
+    table = spark.read.schema("model_version string, age_group string, cut_off double").parquet(path)
+    return table.where(F.col("model_version") == model_version).select("age_group", "cut_off")
 
 
 def post_calibration_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -168,15 +157,11 @@ def fairness_audit(spark: SparkSession, root: str, write: bool = True) -> DataFr
 
     Writes the cut-off table and the audit report below the checkpoint folder.
     """
-    rows = _grouped_eval_rows(spark, root)
-    report = fa.fairness_audit(rows)
+    report = fa.fairness_audit(_grouped_eval_rows(spark, root))
     if write:
-        base = work_dir(spark, "fairness", dataset_tag(root))
-        report.write.mode("overwrite").parquet(f"{base}/audit_report")
-        report = spark.read.parquet(f"{base}/audit_report")
-        report.select("model_version", "age_group", "cut_off").write.mode("overwrite").partitionBy(
-            "model_version"
-        ).parquet(f"{base}/cutoffs")
+        report = save_table(report, work_dir(spark, "fairness", dataset_tag(root), "audit_report"))
+        cuts = report.select("model_version", "age_group", "cut_off")
+        save_table(cuts, _cutoff_folder(spark, root), partition_by=("model_version",))
     return report
 
 

@@ -18,7 +18,7 @@ from riskframe.operators import cleaning as cl
 from riskframe.operators import neighbours as nb
 from riskframe.operators import sampling as sm
 from riskframe.session import dataset_tag, work_dir
-from riskframe.sources.artifacts import current, fingerprint, stamp, write_text
+from riskframe.sources.artifacts import fingerprint, latest_version, save_table, write_text
 from riskframe.sources.tables import borrowers, table_path
 
 LABEL = "serious_dlq_2yrs"
@@ -51,20 +51,20 @@ def prepare_primary_splits(spark: SparkSession, root: str, seed: int = SEED) ->
     """
     raw = borrowers(spark, root)
     stats = cl.fit_statistics(raw)
-    out = build_splits(raw, stats, seed)
+    stamp_value = fingerprint(spark, [table_path(root, "borrowers")])
     folder = _folder(spark, root, f"splits_seed{seed}")
-    out.write.mode("overwrite").partitionBy("split").parquet(folder)
-    write_text(spark, f"{folder}/_statistics.json", json.dumps(stats.as_dict()))
-    stamp(spark, folder, fingerprint(spark, [table_path(root, "borrowers")]))
-    return spark.read.parquet(folder).select(*SPLIT_COLUMNS)
+    out = save_table(build_splits(raw, stats, seed), folder, stamp_value, ("split",))
+    write_text(spark, f"{latest_version(spark, folder, stamp_value)}/_statistics.json", json.dumps(stats.as_dict()))
+    return out
 
 
 def prepared_splits(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
     """The written splits, preparing them first when missing or stale."""
-    folder = _folder(spark, root, f"splits_seed{seed}")
-    if current(spark, folder, fingerprint(spark, [table_path(root, "borrowers")])):
-        return spark.read.parquet(folder).select(*SPLIT_COLUMNS)
-    return prepare_primary_splits(spark, root, seed)
+    stamp_value = fingerprint(spark, [table_path(root, "borrowers")])
+    path = latest_version(spark, _folder(spark, root, f"splits_seed{seed}"), stamp_value)
+    if path is None:
+        return prepare_primary_splits(spark, root, seed)
+    return spark.read.parquet(path).select(*SPLIT_COLUMNS)
 
 
 def read_split(spark: SparkSession, root: str, split: str = "train", seed: int = SEED) -> DataFrame:
@@ -72,10 +72,7 @@ def read_split(spark: SparkSession, root: str, split: str = "train", seed: int =
     splits' folders at the scan."""
     if split not in sm.SPLITS:
         raise ValueError(f"unknown split {split!r}; expected one of {sm.SPLITS}")
-    prepared_splits(spark, root, seed)
-    folder = _folder(spark, root, f"splits_seed{seed}")
-    df = spark.read.parquet(folder).where(F.col("split") == split)
-    return df.select(*[c for c in SPLIT_COLUMNS if c != "split"])
+    return prepared_splits(spark, root, seed).where(F.col("split") == split).drop("split")
 
 
 def stratified_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:

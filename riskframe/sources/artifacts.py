@@ -7,8 +7,12 @@ session, so the same code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
-import json
+import hashlib
+import time
+import uuid
 from datetime import datetime, timezone
+from functools import cache
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -116,31 +120,23 @@ def read_run_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path).orderBy("saved_at", "model_name")
 
 
-def to_json(obj) -> str:
-    return json.dumps(obj, sort_keys=True, default=str)
-
-
-def utc_now_iso() -> str:
-    return datetime.now(timezone.utc).isoformat()
-
-
-def literal_row(spark: SparkSession, values: dict, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([values], schema)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
+@cache
+def code_digest() -> str:
+    """A digest of the library's own code for splits, features and models."""
+    sources = [
+        f.read_bytes()
+        for part in ("functions", "operators", "plans")
+        for f in sorted((files("riskframe") / part).iterdir(), key=lambda f: f.name)
+        if f.name.endswith(".py")
+    ]
+    return hashlib.sha1(b"".join(sources)).hexdigest()
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the sizes and modification times of ``paths``
-    (files or folders, one level deep), used to tell whether a derived
-    artefact is still current for its inputs."""
-    import hashlib
-
-    parts = []
+    (files or folders, one level deep) and of the code that derives artefacts
+    from them, used to tell whether a derived artefact is still current."""
+    parts = [code_digest()]
     for p in paths:
         fs, hpath = _fs_path(spark, p)
         if not fs.exists(hpath):
@@ -160,3 +156,31 @@ def current(spark: SparkSession, folder: str, stamp: str) -> bool:
 
 def stamp(spark: SparkSession, folder: str, stamp_value: str) -> None:
     write_text(spark, f"{folder}/_STAMP_{stamp_value}", stamp_value)
+
+
+# Tables and models are written as versions: each has a folder of its own below
+# the artefact's folder, named by its time, and counts once it is stamped.  A
+# result that was read earlier therefore stays readable after the next run.
+
+
+def new_version(folder: str) -> str:
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, folder: str, stamp_value: str = "done") -> str | None:
+    """The newest version below ``folder`` that carries ``stamp_value``."""
+    if not path_exists(spark, folder):
+        return None
+    for name, is_dir in sorted(list_dir(spark, folder), reverse=True):
+        if is_dir and current(spark, f"{folder}/{name}", stamp_value):
+            return f"{folder}/{name}"
+    return None
+
+
+def save_table(df: DataFrame, folder: str, stamp_value: str = "done", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``folder``; returns it as stored."""
+    spark = df.sparkSession
+    path = new_version(folder)
+    df.write.partitionBy(*partition_by).parquet(path)
+    stamp(spark, path, stamp_value)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
