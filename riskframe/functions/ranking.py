@@ -60,6 +60,13 @@ def count_below(edges: Column, value: Column, max_edges: int = MAX_BUCKETS) -> C
     )
 
 
+def even_quantiles(value: Column, parts: int, accuracy: int) -> Column:
+    """The ``parts - 1`` approximate quantiles that cut ``value`` into equal parts."""
+    # One text literal: thousands of single literals would slow every plan down.
+    shares = F.split(F.lit(",".join(str(i / parts) for i in range(1, parts))), ",").cast("array<double>")
+    return F.percentile_approx(value, shares, accuracy)
+
+
 def sketch_bucket(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -73,10 +80,9 @@ def sketch_bucket(
     hold similar row counts; equal values always share a bucket.  NULL values
     have bucket -1.
     """
-    probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
     v = F.col(value_col)
     sketch = df.groupBy(*group_cols).agg(
-        F.percentile_approx(v, probs, accuracy).alias("_fine"), F.count(v).alias("_rows")
+        even_quantiles(v, MAX_BUCKETS, accuracy).alias("_fine"), F.count(v).alias("_rows")
     )
     n = F.least(F.ceil(F.col("_rows") / rows_per_bucket), F.lit(MAX_BUCKETS)).cast("int")
     edge = F.transform(

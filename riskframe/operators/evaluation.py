@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import bin_by_edges, safe_div
-from riskframe.functions.ranking import count_below, join_group_facts, positions, running_totals
+from riskframe.functions.ranking import count_below, even_quantiles, join_group_facts, positions, running_totals
 from riskframe.session import materialize
 
 
@@ -80,9 +80,8 @@ def approx_roc_auc(
     Counts are exact.
     """
     group_cols = list(group_cols)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
     edges = df.where(F.col("label") == 0).groupBy(*group_cols).agg(
-        F.percentile_approx("score", probs, accuracy).alias("_edges")
+        even_quantiles(F.col("score"), n_buckets, accuracy).alias("_edges")
     )
     rows = join_group_facts(df.select(*group_cols, "score", "label"), edges, group_cols, "score", "left")
     below = count_below(F.col("_edges"), F.col("score"), n_buckets)

@@ -8,6 +8,8 @@ import pytest
 from riskframe.operators import modeling as md
 from riskframe.plans import enriched as en
 from riskframe.plans import models as mm
+from riskframe.plans import primary as pm
+from riskframe.plans import release as rl
 from riskframe.plans import scoring as sc
 
 
@@ -86,6 +88,59 @@ def test_what_if_grid(spark, sf001):
     assert (inc.candidate_value <= 50000).all()
 
 
+def test_audit_cutoffs_belong_to_the_model(spark, sf001):
+    report = rl.audit_trained_model(spark, sf001).toPandas()
+    model = mm.primary_model(spark, sf001)
+    assert report["count"].sum() == mm.model_test_split(spark, model).count()
+    assert (report.cut_off >= 0.3).all()
+    kept = report[report.cut_off == 0.3]
+    assert (kept.approval_rate == kept.approval_rate_after).all()
+    cuts = rl.group_cutoffs(spark, model).toPandas().set_index("age_group").cut_off
+    assert cuts.to_dict() == report.set_index("age_group").cut_off.to_dict()
+
+
+def test_counterfactuals_are_the_first_approved_steps(spark, sf001):
+    out = sc.counterfactuals(spark, sf001).toPandas()
+    assert len(out) and out.groupby("applicant_id").suggestion.agg(lambda s: sorted(s) == list(range(1, len(s) + 1))).all()
+    tried = sc.what_if_grid(spark, sf001).toPandas()
+    won = tried[tried.new_decision == "APPROVE"].sort_values("step").drop_duplicates(["applicant_id", "feature"])
+    both = out.merge(won, on=["applicant_id", "feature"])
+    assert len(both) and (both.exact_value == both.candidate_value).all()
+    assert set(won.applicant_id) <= set(out.applicant_id)
+    scores = sc.score_applicant_batch(spark, sf001).toPandas().set_index("applicant_id")
+    assert (scores.loc[out.applicant_id, "decision"] != "APPROVE").all()
+
+
+def test_reason_code_frequency(spark, sf001):
+    out = sc.reason_code_frequency(spark, sf001).toPandas()
+    groups = out.groupby("age_group")
+    assert (groups.size() == 17).all() and (groups.named.sum() == 5 * groups.declined.first()).all()
+    rejected = sc.score_applicant_batch(spark, sf001).where("decision = 'REJECT'").count()
+    assert groups.declined.first().sum() == rejected
+
+
+def test_challenger_backtest(spark, sf001):
+    out = rl.challenger_backtest(spark, sf001).toPandas()
+    assert len(out) and (out.gained + out.lost <= out["count"]).all() and out.new_auc.dropna().between(0, 1).all()
+
+
+def test_stored_parameters_are_used(spark, sf001, tmp_path):
+    trials = spark.createDataFrame([(1, 6, 3, 0.2, 12.0, 0.7)], "trial int, n_estimators int, max_depth int, learning_rate double, scale_pos_weight double, cv_auc double")
+    trials.selectExpr("*", "5 AS n_folds").write.parquet(str(tmp_path / "trials"))
+    out = mm.train_with_stored_parameters(spark, sf001, str(tmp_path / "trials")).toPandas()
+    assert sorted(out.split) == ["test", "validation"]
+    first = out.iloc[0]
+    assert (first.n_estimators, first.max_depth, first.learning_rate, first.subsample, first.scale_pos_weight) == (6, 3, 0.2, 0.8, 1.0)
+
+
+def test_training_ignores_the_input_layout(spark, sf001):
+    train = pm.read_split(spark, sf001, "train")
+    params = md.BoostParams(n_trees=4)
+    a, b = (md.fit_boosted(train.repartition(n), mm.FEATURES, params) for n in (1, 7))
+    pa, pb = (md.predict(m, train).select("applicant_id", "probability").toPandas().set_index("applicant_id") for m in (a, b))
+    assert (pa.probability - pb.probability.loc[pa.index]).abs().max() < 1e-9
+
+
 def test_enriched(spark, sf001):
     out = en.train_enriched_model(spark, sf001).toPandas().set_index("arm")
     assert out.loc["enriched", "n_features"] == 49 and out.loc["application", "n_features"] == 17
