@@ -247,7 +247,7 @@ def box_stats_by_class(df: DataFrame, features: Sequence[str] = BOX_FEATURES, la
     )
     overall = counts.groupBy("column", "value").agg(F.sum("c").alias("c"))
     p99 = quantiles_from_counts(overall, ["column"], "value", "c", {"_p99": 0.99})
-    clipped = (
+    clipped = materialize(
         join_group_facts(counts, p99, ["column"], "value")
         .withColumn("value", F.when(F.col("value") > F.col("_p99"), F.col("_p99")).otherwise(F.col("value")))
         .groupBy("column", "label", "value")
