@@ -28,8 +28,19 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]*)-----END \1PRIVATE KEY-----")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
+# Keys in hexadecimal may have capitals.
+HEX_KEY = re.compile(r"[0-9A-Fa-f]{24,}")
+# What string literals put between or in place of a key's characters: escapes such as
+# \n and \u003d, and the quotes where one literal ends and the next begins.
+LITERAL = r"""\\+(?:[nrt/]|u00[0-9A-Fa-f]{2})|["']\s*(?:[+.\\]\s*)?["']"""
+IN_LITERAL = re.compile(LITERAL)
+PEM = re.compile(
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----"
+    rf"([A-Za-z0-9+/=\s]*(?:(?:{LITERAL})[A-Za-z0-9+/=\s]*)*)"
+    r"-----END \1PRIVATE KEY-----"
+)
+# The first byte of a DER sequence makes M the first character, also after an escape like \n.
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))M[A-Za-z0-9+/]{39,}={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
 
 # The shortest unbroken run of characters that any pattern but ASSIGN can match.
@@ -98,6 +109,16 @@ def decode64(text: str) -> bytes:
         return b""
 
 
+def without_literals(text: str) -> str:
+    """``text`` as it reads once string literals are joined, without escaped blanks."""
+
+    def plain(m: re.Match[str]) -> str:
+        escape = m[0].lstrip("\\")
+        return chr(int(escape[1:], 16)) if escape[0] == "u" else "/" if escape == "/" else ""
+
+    return IN_LITERAL.sub(plain, text)
+
+
 def is_signed_token(header: str, payload: str) -> bool:
     """Whether both parts decode to JSON objects and the first names an algorithm."""
     try:
@@ -119,13 +140,14 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "PRIVATE KEY-----" in text:
         for m in PEM.finditer(text):
-            key = decode64(m[2])
+            key = decode64(without_literals(m[2]))
             if is_der_key(key) or is_openssh_key(key):
                 found.append(("pem_key", *m.span()))
     if max(map(len, text.split()), default=0) >= SHORTEST_RUN:
         found += [("access", *m.span()) for m in ACCESS.finditer(text)]
-        for m in HEX.finditer(text):
-            found.append(("hex", *m.span()))
+        found += [("hex", *m.span()) for m in HEX.finditer(text)]
+        # A key in small letters may touch capitals that don't belong to it.
+        for m in (*HEX.finditer(text), *HEX_KEY.finditer(text)):
             if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0])):
                 found.append(("der_key", *m.span()))
         found += [("der_key", *m.span()) for m in ENCODED.finditer(text) if is_der_key(decode64(m[0]))]

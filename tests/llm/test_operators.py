@@ -31,6 +31,24 @@ def test_encoded_keys_must_parse():
     assert ("pem_key", 0, len(pem)) in find_secrets(pem)
 
 
+def test_keys_in_string_literals_and_capital_hex():
+    # Numbers made up for the test, in the layout of an RSA key.
+    raw = der(0x30, b"".join(der(2, n) for n in [b"\0"] + [bytes([n]) * 24 for n in range(247, 255)]))
+    key = base64.b64encode(raw).decode()
+    lines = ["-----BEGIN PRIVATE KEY-----", *(key[i : i + 64] for i in range(0, len(key), 64)), "-----END PRIVATE KEY-----"]
+    assert "/" in key and key.endswith("=")
+    stored = json.dumps({"private_key": "\n".join(lines)})
+    joined = '\\n" +\n  "'.join(lines)
+    for text in (stored, stored.replace("\\n", "\\r\\n"), json.dumps(stored), stored.replace("=", "\\u003d").replace("/", "\\/"), joined):
+        spans = [(text[a:b][:10], text[a:b][-16:]) for kind, a, b in find_secrets(text) if kind == "pem_key"]
+        assert spans == [("-----BEGIN", "PRIVATE KEY-----")], text
+    assert not [x for x in find_secrets(stored.replace(key[:8], "")) if x[0] == "pem_key"]
+    assert find_secrets(f"x\\n{key}") == [("der_key", 3, 3 + len(key))]
+    big = raw.hex().upper()
+    assert ("der_key", 2, 2 + len(big)) in find_secrets(f"x {big}")
+    assert ("der_key", 2, 2 + len(big)) in find_secrets(f"AB{raw.hex()}")
+
+
 def test_signed_tokens_need_an_algorithm():
     def part(x):
         return base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
