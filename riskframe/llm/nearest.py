@@ -57,6 +57,8 @@ class Tile:
 
     def __init__(self, size: int, ids: bytes, values: bytes) -> None:
         self.ids = np.frombuffer(ids, "<i8")
+        self.again = np.ones(len(self.ids), bool)  # whether an earlier vector has the same id
+        self.again[np.unique(self.ids, return_index=True)[1]] = False
         self.exact = np.frombuffer(values, "<f8").reshape(-1, size)
         self.scale = np.abs(self.exact).max(axis=1) / 127
         self.codes = np.rint(self.exact / self.scale[:, None]).astype(np.int8)
@@ -67,14 +69,15 @@ class Tile:
 
 
 def tile_neighbours(queries: Tile, others: Tile, k: int) -> Iterator[tuple[int, float, int]]:
-    """(query id, distance, id) of at least the ``k`` nearest of ``others`` to each query."""
+    """(query id, distance, id) of at least the ``k`` nearest ids of ``others`` to each query."""
     # Products of int8 codes are whole numbers that doubles add up exactly.
     dots = queries.codes.astype(np.float64) @ others.codes.astype(np.float64).T
     squares = queries.squares[:, None] + others.squares - 2 * dots * queries.scale[:, None] * others.scale
     middle = np.sqrt(np.maximum(squares, 0))
     slack = queries.error[:, None] + others.error
     own = queries.ids[:, None] == others.ids
-    upper = np.where(own, np.inf, middle + slack)
+    # Each id counts once, or copies would take the places of other neighbours.
+    upper = np.where(own | others.again, np.inf, middle + slack)
     limit = np.partition(upper, k - 1, axis=1)[:, k - 1 : k] if k < len(others.ids) else np.inf
     left, right = np.nonzero((middle - slack <= limit) & ~own)
     for start in range(0, len(left), TILE):
@@ -84,13 +87,29 @@ def tile_neighbours(queries: Tile, others: Tile, k: int) -> Iterator[tuple[int,
         yield from zip(queries.ids[i].tolist(), distances.tolist(), others.ids[j].tolist())
 
 
+def offer(heap: list[tuple[float, int]], entry: tuple[float, int], k: int) -> None:
+    """Put a (-distance, -id) entry on a heap of the ``k`` nearest ids, each with its least distance."""
+    if len(heap) == k and entry <= heap[0]:
+        return
+    at = next((n for n, (_, other) in enumerate(heap) if other == entry[1]), None)
+    if at is not None:
+        if entry > heap[at]:
+            heap[at] = entry
+            heapq.heapify(heap)
+    elif len(heap) < k:
+        heapq.heappush(heap, entry)
+    else:
+        heapq.heapreplace(heap, entry)
+
+
 def nearest(
     vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
-    """(query_id, rank, id, score): the ``k`` nearest rows of each row that ``is_query`` selects.
+    """(query_id, rank, id, score): the ``k`` nearest ids of each id that ``is_query`` selects.
 
     ``score`` is the Euclidean distance in double precision; ties go to the smaller
-    id.  Rows with a null id, and vectors that are null, zero or hold null or
+    id.  Repeated rows count once, and an id with several vectors is as near as the
+    nearest of them.  Rows with a null id, and vectors that are null, zero or hold null or
     non-finite components, take no part.  A query is not its own neighbour, nor are
     other rows with its id; vectors of different length are never compared.  Fewer
     than ``k`` candidates are all returned.  ``id_col`` must be an integer.
@@ -123,17 +142,13 @@ def nearest(
             for row in range(batch.num_rows):
                 size, q_ids, q_values, ids, values = (c[row].as_py() for c in batch.columns)
                 for query, distance, other in tile_neighbours(Tile(size, q_ids, q_values), Tile(size, ids, values), k):
-                    heap = heaps.setdefault(query, [])
-                    entry = (-distance, -other)
-                    if len(heap) < k:
-                        heapq.heappush(heap, entry)
-                    elif entry > heap[0]:
-                        heapq.heapreplace(heap, entry)
+                    offer(heaps.setdefault(query, []), (-distance, -other), k)
                 if len(heaps) * k > HELD:
                     yield found()
         yield found()
 
-    best = met.mapInArrow(search, "query_id long, id long, score double").distinct()
+    found = met.mapInArrow(search, "query_id long, id long, score double")
+    best = found.groupBy("query_id", "id").agg(F.min("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy("score", "id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "id", "score")

@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import json
+import math
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.archives import convert_arc, read_arc, read_warc
 from riskframe.llm.contamination import find_benchmark_text
 from riskframe.llm.lines import drop_repeated_lines
+from riskframe.llm.nearest import nearest
 from riskframe.llm.secrets import find_secrets
 from riskframe.llm.simhash import near_duplicates
 from riskframe.llm.toxicity import FuzzyLexicon, context_weight, toxicity_scores
@@ -68,6 +71,26 @@ def test_spans_point_at_the_original_text(spark):
     assert (rows[2].n_words, rows[2].n_hit, rows[None].n_hit) == (0, 0, 4)
 
 
+def test_repeated_vectors_take_no_places(spark):
+    vectors = [(i, [float(i * i % 101), float(i % 13), 1.0]) for i in range(60)]
+    # Queries delivered twice, candidates many times, and ids that have a second vector.
+    rows = vectors + vectors[:2] + vectors[2:30] * 12 + [(i, [float(i), 5.0, 2.0]) for i in (0, 7, 40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for parts in (1, 5):
+        got = defaultdict(list)
+        for r in nearest(table.repartition(parts), F.col("vec_id") < 3).orderBy("query_id", "rank").collect():
+            got[r.query_id].append((r.score, r.id))
+        assert got.keys() == {0, 1, 2}
+        for q in got:
+            least = {}
+            for i, v in rows:
+                if i != q:
+                    least[i] = min([math.dist(v, w) for j, w in rows if j == q] + [least.get(i, math.inf)])
+            want = sorted((d, i) for i, d in least.items())[:10]
+            assert [i for _, i in got[q]] == [i for _, i in want]
+            assert [d for d, _ in got[q]] == pytest.approx([d for d, _ in want])
+
+
 def test_fuzzy_lexicon_allows_one_error():
     lexicon = FuzzyLexicon(["stupid", "oaf"])
     words = ["stupid", "stupidly", "stupd", "stuqid", "xstupid", "stuupid", "oaf", "oof", "study", "st"]
