@@ -18,15 +18,15 @@ from riskframe.llm.toxicity import toxicity_scores
 from riskframe.sources.tables import read_raw
 
 
-def only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` and ``row``, which holds all columns: ids may be missing or repeated, so rows travel whole."""
+    return docs.withColumn("row", F.struct(*docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not scored as toxic."""
     labels = read_raw(spark, sf_dir, "labels").where(~is_held_out())
-    return only(docs, toxicity_scores(docs, labels).where(F.col("score") < TOXIC_FROM))
+    return toxicity_scores(with_row(docs), labels, others=["row"]).where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,15 +36,26 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs, shingle=4, bits=4)
-    return only(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Documents without an id come last, and of rows that share an id one stays.
+    """
+    key = F.struct(
+        F.col("doc_id").isNull().alias("missing"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    # Stored, since row numbers may differ when they are computed again.
+    keyed = stored(docs.withColumn("key", key), "keyed-documents")
+    groups = near_duplicates(keyed, id_col="key", shingle=4, bits=4)
+    first = groups.where(F.col("key") == F.col("component_id")).select("key")
+    return keyed.join(first, "key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = find_benchmark_text(docs, read_raw(spark, sf_dir, "benchmark"))
-    return only(docs, found.where(F.col("n_hit") == 0))
+    found = find_benchmark_text(with_row(docs), read_raw(spark, sf_dir, "benchmark"), id_col="row")
+    return found.where(F.col("n_hit") == 0).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -199,8 +200,9 @@ def toxicity_scores(
     text_col: str = "text",
     label_col: str = "toxic",
     train_rows: int = 20_000,
+    others: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per row of ``documents``: its id and ``score``, from 0 to 1.
+    """One row per row of ``documents``: its id, the columns ``others`` and ``score``, from 0 to 1.
 
     ``labels`` has ``id_col`` and ``label_col`` (1 is toxic) for some documents.  At
     most ``train_rows`` of them, chosen by a hash of their id, are learned from;
@@ -215,7 +217,7 @@ def toxicity_scores(
     train = stored(train, "labelled-texts")
     classes = [r[0] for r in train.select(label_col).distinct().collect()]
     if len(classes) < 2:
-        return documents.select(id_col, F.lit(float(classes[0]) if classes else 0.0).alias("score"))
+        return documents.select(id_col, *others, F.lit(float(classes[0]) if classes else 0.0).alias("score"))
     terms = learn_terms(train, text_col, label_col)
     # Harmless words come from one half of the texts and weights from the other, so that
     # misspelt matches count for what they are worth in new texts.
@@ -226,6 +228,6 @@ def toxicity_scores(
     model = LogisticRegression(regParam=1e-3, maxIter=50).fit(stored(rows, "features"))
     weights, base = [float(w) for w in model.coefficients], float(model.intercept)
     harmless |= harmless_words(clean.where(half == 1), terms, text_col)
-    scored = matches(documents, terms, harmless, id_col, text_col)
+    scored = matches(documents, terms, harmless, id_col, text_col, *others)
     total = sum((F.lit(w) * F.col("features")[i] for i, w in enumerate(weights)), F.lit(base))
-    return scored.select(id_col, (1 / (1 + F.exp(-total))).alias("score"))
+    return scored.select(id_col, *others, (1 / (1 + F.exp(-total))).alias("score"))
