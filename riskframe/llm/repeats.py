@@ -3,8 +3,9 @@
 A passage counts when at least ``length`` words in a row are shared.  Every run of
 ``length`` words contains one winnowed anchor: the ``ANCHOR``-word sequence with
 the least hash.  Equal runs choose equal anchors, so documents meet at their common
-anchors.  There each match is extended to the left and right as far as the words
-around the anchor agree, and overlapping matches join into maximal repeats.
+anchors.  There the hashes of the whole runs around the anchor are compared; runs of
+very frequent anchors meet by their own hash instead.  Overlapping equal runs join
+into maximal repeats.
 """
 
 from __future__ import annotations
