@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.ranking import join_group_facts
+from riskframe.llm.chat import format_conversations, joined, learned_text, read_turns
 from riskframe.llm.contamination import find_benchmark_text
+from riskframe.llm.dialogues import conversation_digests, repair_conversations
 from riskframe.llm.lines import drop_repeated_lines
 from riskframe.llm.nearest import nearest
 from riskframe.llm.packing import pack, token_pieces
@@ -16,6 +20,7 @@ from riskframe.llm.secrets import secret_spans
 from riskframe.llm.simhash import near_duplicates
 from riskframe.llm.toxicity import toxicity_scores
 from riskframe.llm.urls import judge_urls
+from riskframe.llm.vector_codes import compress_vectors
 from riskframe.sources.tables import read_raw
 
 TOXIC_FROM = 0.3
@@ -130,3 +135,47 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
         sha256(F.array_join("items", ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def repair_report(rows: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of each conversation in ``rows``."""
+    repairs, repaired = repair_conversations(rows)
+    digests = conversation_digests(repaired).withColumnRenamed("conversation", "repaired")
+    both = repairs.join(digests, F.col("conversation").eqNullSafe(F.col("repaired")))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return both.select(F.col("conversation").alias("conv_id"), *counts, "audit", F.col("digest").alias("repaired_sha256"))
+
+
+def formatting_report(rows: DataFrame) -> DataFrame:
+    """What each formatted conversation in ``rows`` says when it is read back: turns, and text under the loss mask."""
+    formatted = format_conversations(rows).withColumn("formatted", joined(F.col("segments")))
+    read = formatted.select(
+        F.col("conversation").alias("conv_id"),
+        read_turns(F.col("formatted")).alias("turns"),
+        learned_text(F.col("segments")).alias("learned"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        sha256(F.array_join(turns, "")).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        sha256(F.col("learned")).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's four-byte code and its error, alone and summed over its label."""
+    codes, codebooks = compress_vectors(read_raw(spark, root, "embeddings"))
+    known = F.struct("label").alias("group")  # a struct, since missing labels belong together
+    totals = codes.groupBy(known).agg(F.sum("error").alias("label_error"))
+    entries = ",".join(str(int(x)) for book in codebooks for x in book.ravel())
+    return join_group_facts(codes.withColumn("group", known), totals, ["group"], "vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
