@@ -19,7 +19,7 @@ from riskframe.plans import history as hp
 from riskframe.plans import models as mm
 from riskframe.plans import scoring as sc
 from riskframe.session import dataset_tag, work_dir
-from riskframe.sources.artifacts import append_run_record, current, save_table, stamp
+from riskframe.sources.artifacts import append_run_record, latest_version, new_version, save_table, stamp
 from riskframe.sources.tables import read_table
 
 ENRICHED_VERSION = "enriched-boosted-1"
@@ -53,12 +53,15 @@ def train_enriched_model(
     max_depth: int | None = None,
     learning_rate: float | None = None,
     seed: int = 42,
+    log: str | None = None,
 ) -> DataFrame:
     """Application-only versus enriched boosted trees on the same split.
 
     Neither arm is oversampled.  Reports test metrics at probability > 0.5,
     the F1-optimal validation threshold, the AUC difference and, for the
-    enriched arm, its five most important history features.
+    enriched arm, its five most important history features.  The enriched model is
+    saved as a new version, which counts once training is done; the run record goes to
+    the run log of this data, or to ``log``.
     """
     params = ENRICHED_PARAMS.with_(n_trees=n_trees, max_depth=max_depth, learning_rate=learning_rate, seed=seed)
     data = enriched_splits(spark, root, seed).cache()
@@ -76,7 +79,7 @@ def train_enriched_model(
         best = ev.best_f1_threshold(sc_val, ["arm"]).first()
         top = []
         if arm == "enriched":
-            path = enriched_model_path(spark, root, params)
+            path = new_version(enriched_model_path(spark, root, params))
             saved = md.save_model(
                 spark,
                 md.SavedModel(
@@ -98,7 +101,7 @@ def train_enriched_model(
     em = results["enriched"][1]
     append_run_record(
         spark,
-        mm.run_log_path(spark, root),
+        log or mm.run_log_path(spark, root),
         model_name=ENRICHED_VERSION,
         dataset="enriched",
         seed=seed,
@@ -122,11 +125,11 @@ def train_enriched_model(
 def enriched_model(spark: SparkSession, root: str) -> md.SavedModel:
     """The saved enriched model, trained first when missing or stale."""
     params = ENRICHED_PARAMS.with_(seed=42)
-    path = enriched_model_path(spark, root, params)
+    folder = enriched_model_path(spark, root, params)
     want = mm._inputs_stamp(spark, root, INPUT_TABLES, md.boost_params_dict(params))
-    if not (md.model_exists(spark, path) and current(spark, path, want)):
+    if latest_version(spark, folder, want) is None:
         train_enriched_model(spark, root)
-    return md.load_model(spark, path)
+    return md.load_model(spark, latest_version(spark, folder, want))
 
 
 def top_alternate_features(spark: SparkSession, root: str, k: int = 10, returned: int = 5) -> DataFrame:

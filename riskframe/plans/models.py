@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
-import random
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from riskframe.operators import modeling as md
 from riskframe.operators import neighbours as nb
 from riskframe.operators import sampling as sm
 from riskframe.plans import primary as pm
+from riskframe.plans import search as se
 from riskframe.session import dataset_tag, work_dir
 from riskframe.sources.artifacts import (
     append_run_record,
@@ -97,6 +97,7 @@ def train_primary_model(
     colsample_bytree: float | None = None,
     min_child_weight: int | None = None,
     seed: int = SEED,
+    log: str | None = None,
 ) -> DataFrame:
     """Train, evaluate and save the applicant default model.
 
@@ -107,7 +108,7 @@ def train_primary_model(
     Returns one row per model (logistic, boosted_trees) and split
     (validation, test) with exact AUC, precision, recall, F1, accuracy and
     Brier score; the boosted validation row also carries the F1-optimal
-    threshold.  Appends a run record to the run log.
+    threshold.  Appends a run record to the run log of this data, or to ``log``.
     """
     params = DEFAULT_BOOST.with_(
         n_trees=n_trees,
@@ -119,7 +120,7 @@ def train_primary_model(
         seed=seed,
         scale_pos_weight=1.0,
     )
-    rows = _train_primary(spark, root, params, ("logistic", "boosted_trees"))
+    rows = _train_primary(spark, root, params, ("logistic", "boosted_trees"), log)
     return spark.createDataFrame(rows, PRIMARY_SCHEMA)
 
 
@@ -130,7 +131,9 @@ PRIMARY_SCHEMA = (
 METRICS = ("auc_roc", "precision", "recall", "f1", "accuracy", "brier_score")
 
 
-def _train_primary(spark: SparkSession, root: str, params: md.BoostParams, names: tuple[str, ...]) -> list:
+def _train_primary(
+    spark: SparkSession, root: str, params: md.BoostParams, names: tuple[str, ...], log: str | None = None
+) -> list:
     """Fit and save the named models; their rows of ``PRIMARY_SCHEMA``."""
     path = new_version(primary_model_path(spark, root, params))
     data, stats = primary_model_splits(spark, root, f"{path}/splits", params.seed)
@@ -170,7 +173,7 @@ def _train_primary(spark: SparkSession, root: str, params: md.BoostParams, names
     stamp(spark, path, _inputs_stamp(spark, root, ["borrowers"], described))
     append_run_record(
         spark,
-        run_log_path(spark, root),
+        log or run_log_path(spark, root),
         model_name=PRIMARY_VERSION,
         dataset="primary",
         seed=params.seed,
@@ -190,7 +193,7 @@ def train_with_stored_parameters(spark: SparkSession, root: str, trials: str, se
     :func:`train_primary_model`.  The positive-class weight is always 1 because
     the train split is oversampled.
     """
-    row = best_params(spark, trials).first()
+    row = se.best_params(spark, trials).first()
     stored = row.asDict() if row else {}
     names = ("max_depth", "learning_rate", "subsample", "colsample_bytree", "min_child_weight")
     params = DEFAULT_BOOST.with_(
@@ -373,104 +376,36 @@ def cross_validated_auc(
     return spark.createDataFrame(rows, "fold int, train_rows bigint, test_rows bigint, auc double, mean_auc double")
 
 
-TRIAL_SCHEMA = (
-    "trial int, n_estimators int, max_depth int, learning_rate double, subsample double, "
-    "colsample_bytree double, min_child_weight int, scale_pos_weight double, cv_auc double, is_best boolean"
-)
-
-
-def draw_trials(n_trials: int, seed: int) -> list[dict]:
-    """Seeded random parameter sets inside the search ranges."""
-    rng = random.Random(seed)
-    out = []
-    for t in range(1, n_trials + 1):
-        out.append(
-            {
-                "trial": t,
-                "n_estimators": rng.randrange(100, 1001, 50),
-                "max_depth": rng.randint(3, 8),
-                "learning_rate": math.exp(rng.uniform(math.log(0.01), math.log(0.3))),
-                "subsample": rng.uniform(0.6, 1.0),
-                "colsample_bytree": rng.uniform(0.6, 1.0),
-                "min_child_weight": rng.randint(1, 10),
-                "scale_pos_weight": rng.uniform(10.0, 20.0),
-            }
-        )
-    return out
+def search_folder(spark: SparkSession, root: str, n_folds: int, seed: int) -> str:
+    return work_dir(spark, "tuning", dataset_tag(root), f"folds{n_folds}-seed{seed}")
 
 
 def tune_boosted_trees(
-    spark: SparkSession, root: str, n_trials: int = 50, n_folds: int = 5, seed: int = SEED, parallelism: int = 4
+    spark: SparkSession,
+    root: str,
+    n_trials: int = 50,
+    n_folds: int = 5,
+    seed: int = SEED,
+    space: se.SearchSpace = se.SearchSpace(),
+    parallelism: int = 8,
 ) -> DataFrame:
-    """Random search of boosted-tree parameters by cross-validated AUC.
+    """Random search of boosted-tree parameters by cross-validated AUC on train and validation rows.
 
-    Trials are drawn from a seeded generator, so the same seed gives the same
-    table; the best trial (highest AUC, lowest number on ties) is stored with
-    its AUC and the trial and fold counts.
+    Trials are drawn from a seeded generator, so the same seed gives the same table.  The
+    search goes on where an earlier one on the same data stopped, and more trials
+    extend it.  Its table is stored with the fold count for :func:`best_params_lookup`.
     """
-    data = fold_table(spark, root, n_folds, seed)
-    rows = []
-    for t in draw_trials(n_trials, seed):
-        p = md.BoostParams(
-            t["n_estimators"], t["max_depth"], t["learning_rate"], t["subsample"], t["colsample_bytree"],
-            t["min_child_weight"], t["scale_pos_weight"], seed,
-        )
-        res = _cv_fixed_weight(spark, data, p, n_folds, parallelism)
-        cv = sum(r for r in res) / len(res)
-        rows.append({**t, "cv_auc": cv})
-    best = max(rows, key=lambda r: (r["cv_auc"], -r["trial"]))
-    table = [
-        (r["trial"], r["n_estimators"], r["max_depth"], r["learning_rate"], r["subsample"], r["colsample_bytree"],
-         r["min_child_weight"], r["scale_pos_weight"], r["cv_auc"], r["trial"] == best["trial"])
-        for r in rows
-    ]
-    out = spark.createDataFrame(table, TRIAL_SCHEMA)
-    path = work_dir(spark, "tuning", dataset_tag(root), f"seed{seed}")
-    out.withColumn("n_folds", F.lit(n_folds).cast("int")).coalesce(1).write.mode("overwrite").parquet(path)
-    return out
-
-
-def _cv_fixed_weight(spark, data, params, k, parallelism):
-    data = data.cache()
-
-    def one(f):
-        tr = data.where(F.col("fold") != f)
-        te = data.where(F.col("fold") == f)
-        pipe = md.fit_boosted(tr, FEATURES, params)
-        scored = md.predict(pipe, te).select("label", F.col("probability").alias("score"))
-        return ev.roc_auc(scored.withColumn("_g", F.lit(0)), ["_g"]).first().auc
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        res = list(pool.map(one, range(k)))
-    data.unpersist()
-    return res
-
-
-BEST_SCHEMA = (
-    "trial int, n_estimators int, max_depth int, learning_rate double, subsample double, colsample_bytree double, "
-    "min_child_weight int, scale_pos_weight double, cv_auc double, n_trials int, n_folds int"
-)
-
-
-def best_params(spark: SparkSession, path: str) -> DataFrame:
-    """The best stored trial with trial and fold counts; no stored run → no row."""
-    from riskframe.sources.artifacts import path_exists
-
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], BEST_SCHEMA)
-    t = spark.read.parquet(path)
-    n = t.agg(F.count(F.lit(1)).cast("int").alias("n_trials"), F.first("n_folds").alias("n_folds"))
-    best = t.agg(F.min(F.struct((-F.col("cv_auc")).alias("k"), F.col("trial").alias("t"), *[F.col(c) for c in t.columns])).alias("b"))
-    cols = ["trial", "n_estimators", "max_depth", "learning_rate", "subsample", "colsample_bytree", "min_child_weight", "scale_pos_weight", "cv_auc"]
-    value = {c: F.col(f"b.{c}") if c in t.columns else F.lit(None).cast("double") for c in cols}
-    k = F.lit(0)
-    j = best.withColumn("_k", k).join(n.withColumn("_k", k), "_k")
-    return j.select(*[value[c].alias(c) for c in cols], "n_trials", F.col("n_folds").cast("int"))
+    folder = search_folder(spark, root, n_folds, seed)
+    scores = f"{folder}/{_inputs_stamp(spark, root, ['borrowers'], asdict(space))}"
+    trials = se.draw_trials(n_trials, seed, space)
+    table = se.search(fold_table(spark, root, n_folds, seed), FEATURES, trials, n_folds, scores, seed, parallelism)
+    save_table(table.withColumn("n_folds", F.lit(n_folds)).coalesce(1), f"{folder}/trials")
+    return table
 
 
-def best_params_lookup(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    """Best parameters of the stored tuning run for this data, if any."""
-    return best_params(spark, work_dir(spark, "tuning", dataset_tag(root), f"seed{seed}"))
+def best_params_lookup(spark: SparkSession, root: str, n_folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Best parameters of the stored search on this data, with trial and fold counts; no row if there is none."""
+    return se.best_params(spark, se.latest_trials(spark, search_folder(spark, root, n_folds, seed)))
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:

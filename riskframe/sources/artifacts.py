@@ -52,6 +52,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    part = f"{folder}/.{name}.{uuid.uuid4().hex}"  # Spark's readers skip names with a leading dot
+    write_text(spark, part, text)
+    fs, source = _fs_path(spark, part)
+    if not fs.rename(source, _fs_path(spark, path)[1]):
+        # Another run stored the same entry first.
+        fs.delete(source, False)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
 
