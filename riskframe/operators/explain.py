@@ -14,8 +14,11 @@ leaf adds to feature i
     v (o_i - z_i) sum_{S of the other m-1} |S|! (m-|S|-1)! / m!
                   prod_{j in S} o_j prod_{j not in S} z_j .
 
-A row enters a leaf only through its m-bit pattern of o's, so each leaf
-stores its contribution for every pattern; a batch gathers them.  Values are
+The weights are the integrals of t^|S| (1-t)^(m-|S|-1) from 0 to 1, so the sum is the
+integral of prod_{j != i} (t o_j + (1-t) z_j), a polynomial in t that a few
+Gauss-Legendre nodes integrate exactly.  A row enters a leaf only through its m-bit
+pattern of o's: a batch with more rows than patterns computes each pattern once, leaf
+by leaf, so no table of a model's patterns is ever kept.  Values are
 in log-odds: MLlib's probability is sigmoid(2 sum_t w_t tree_t(x)), so leaf
 values are scaled by 2 w_t, and base value + contributions = logit(p).
 """
@@ -23,7 +26,6 @@ values are scaled by 2 w_t, and base value + contributions = logit(p).
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import factorial
 
 import numpy as np
 import pandas as pd
@@ -60,67 +62,40 @@ def node_table(spark: SparkSession, model: SavedModel) -> DataFrame:
     )
 
 
+@dataclass
+class Leaves:
+    """All leaves whose paths test the same number of distinct features: a row per leaf, a column per feature."""
+
+    feature: np.ndarray
+    low: np.ndarray  # a row satisfies a path feature if low < value <= high
+    high: np.ndarray
+    share: np.ndarray  # product of the cover ratios on the feature's edges
+    value: np.ndarray
+
+
 @dataclass
 class CompiledTrees:
     n_features: int
     base_value: float
-    # One entry per (leaf, distinct path feature): feature index, interval (lo, hi].
-    cond_feature: np.ndarray
-    cond_lo: np.ndarray
-    cond_hi: np.ndarray
-    cond_leaf: np.ndarray
-    cond_k: np.ndarray
-    leaf_start: np.ndarray
-    leaf_m: np.ndarray
-    leaf_offset: np.ndarray
-    table: np.ndarray
+    leaves: list[Leaves]
     # Plain tree arrays for staged predictions: per tree, node arrays.
     trees: list
     weights: np.ndarray
 
 
-def _leaf_table(v: float, z: np.ndarray) -> np.ndarray:
-    """Contribution of one leaf to each of its m path features, for all 2^m
-    patterns of satisfied features (row p, bit j = o_j)."""
-    m = len(z)
-    pats = ((np.arange(2**m)[:, None] >> np.arange(m)) & 1).astype(float)
-    w = np.array([factorial(s) * factorial(m - s - 1) / factorial(m) for s in range(m)])
-    out = np.zeros((2**m, m))
-    for i in range(m):
-        coef = np.zeros((2**m, m))
-        coef[:, 0] = 1.0
-        for j in range(m):
-            if j == i:
-                continue
-            nxt = coef * z[j]
-            nxt[:, 1:] += coef[:, :-1] * pats[:, j : j + 1]
-            coef = nxt
-        out[:, i] = v * (pats[:, i] - z[i]) * (coef @ w)
-    return out
-
+def compile_trees(spark: SparkSession, model: SavedModel) -> CompiledTrees:
+    """Compile the saved model's trees into arrays for batch evaluation."""
+    weights = np.array(boosted_stage(model.pipeline).treeWeights, dtype=float)
+    return compile_nodes(node_table(spark, model).collect(), weights, len(model.features))
 
-# Largest number of table entries (8 bytes each) a compiled model may hold.
-MAX_TABLE_ENTRIES = 64_000_000
 
-
-def compile_trees(spark: SparkSession, model: SavedModel, max_entries: int = MAX_TABLE_ENTRIES) -> CompiledTrees:
-    """Compile the saved model's trees into arrays for batch evaluation.
-
-    Each leaf stores 2^m x m contributions for its m distinct path features,
-    so the total is bounded by trees x leaves x 2^depth x depth; a model past
-    ``max_entries`` is refused rather than broadcast.
-    """
-    gbt = boosted_stage(model.pipeline)
-    weights = np.array(gbt.treeWeights, dtype=float)
-    rows = node_table(spark, model).collect()
+def compile_nodes(rows: list, weights: np.ndarray, n_features: int) -> CompiledTrees:
+    """Compile the rows of a :func:`node_table`; the arrays take about 40 bytes per leaf and path feature."""
     by_tree: dict[int, dict[int, object]] = {}
     for r in rows:
         by_tree.setdefault(r.treeID, {})[r.id] = r
-    n_features = len(model.features)
-    cf, clo, chi, cleaf, ck = [], [], [], [], []
-    leaf_start, leaf_m, leaf_offset, tables = [], [], [], []
+    found: dict[int, list[tuple]] = {}
     base = 0.0
-    offset = 0
     plain = []
     for t in sorted(by_tree):
         nodes = by_tree[t]
@@ -137,59 +112,27 @@ def compile_trees(spark: SparkSession, model: SavedModel, max_entries: int = MAX
         val = np.array([nodes[i].prediction for i in ids], dtype=float)
         plain.append((pos[root], feat, thr, left, right, val))
         root_cover = nodes[root].cover
-        stack = [(root, {}, {})]
+        # Per path feature: its interval and its share of the cover.
+        stack = [(root, {})]
         while stack:
-            nid, bounds, zs = stack.pop()
+            nid, path = stack.pop()
             n = nodes[nid]
             if n.left < 0:
                 v = scale * n.prediction
                 base += v * (n.cover / root_cover if root_cover > 0 else 0.0)
-                feats = sorted(bounds)
-                z = np.array([zs[f] for f in feats], dtype=float)
-                leaf_start.append(len(cf))
-                leaf_m.append(len(feats))
-                leaf_offset.append(offset)
-                if offset + (2 ** len(feats)) * len(feats) > max_entries:
-                    raise ValueError(
-                        f"compiled Shapley tables exceed {max_entries} entries; "
-                        "explain a shallower or smaller model"
-                    )
-                tab = _leaf_table(v, z) if feats else np.zeros((1, 0))
-                tables.append(tab.ravel())
-                offset += tab.size
-                for k, f in enumerate(feats):
-                    lo, hi = bounds[f]
-                    cf.append(f)
-                    clo.append(lo)
-                    chi.append(hi)
-                    cleaf.append(len(leaf_m) - 1)
-                    ck.append(k)
+                if path:
+                    found.setdefault(len(path), []).append((v, [(f, *path[f]) for f in sorted(path)]))
                 continue
-            f, thr_v = n.feature, n.threshold
-            lo, hi = bounds.get(f, (-np.inf, np.inf))
-            for child, new_b in ((n.left, (lo, min(hi, thr_v))), (n.right, (max(lo, thr_v), hi))):
-                c = nodes[child]
-                ratio = c.cover / n.cover if n.cover > 0 else 0.0
-                b2 = dict(bounds)
-                b2[f] = new_b
-                z2 = dict(zs)
-                z2[f] = zs.get(f, 1.0) * ratio
-                stack.append((child, b2, z2))
-    return CompiledTrees(
-        n_features=n_features,
-        base_value=float(base),
-        cond_feature=np.array(cf, dtype=np.int64),
-        cond_lo=np.array(clo, dtype=float),
-        cond_hi=np.array(chi, dtype=float),
-        cond_leaf=np.array(cleaf, dtype=np.int64),
-        cond_k=np.array(ck, dtype=np.int64),
-        leaf_start=np.array(leaf_start, dtype=np.int64),
-        leaf_m=np.array(leaf_m, dtype=np.int64),
-        leaf_offset=np.array(leaf_offset, dtype=np.int64),
-        table=np.concatenate(tables) if tables else np.zeros(0),
-        trees=plain,
-        weights=weights,
-    )
+            lo, hi, share = path.get(n.feature, (-np.inf, np.inf, 1.0))
+            for child, low, high in ((n.left, lo, min(hi, n.threshold)), (n.right, max(lo, n.threshold), hi)):
+                ratio = nodes[child].cover / n.cover if n.cover > 0 else 0.0
+                stack.append((child, path | {n.feature: (low, high, share * ratio)}))
+    leaves = []
+    for m in sorted(found):
+        values, paths = zip(*found.pop(m))
+        feature, low, high, share = np.moveaxis(np.array(paths, dtype=float), 2, 0)
+        leaves.append(Leaves(feature.astype(np.int64), low, high, share, np.array(values)))
+    return CompiledTrees(n_features=n_features, base_value=float(base), leaves=leaves, trees=plain, weights=weights)
 
 
 def compiled(spark: SparkSession, model: SavedModel):
@@ -205,41 +148,45 @@ def compiled(spark: SparkSession, model: SavedModel):
     return cache[1], cache[2]
 
 
+def path_contributions(satisfied: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Contribution of leaves of value 1 to their path features (last axis)."""
+    m = satisfied.shape[-1]
+    total = np.zeros(np.broadcast_shapes(satisfied.shape, share.shape))
+    for x, weight in zip(*np.polynomial.legendre.leggauss((m + 1) // 2)):
+        t = (x + 1) / 2
+        factor = t * satisfied + (1 - t) * share
+        product = factor.prod(axis=-1, keepdims=True)
+        # A factor is 0 only for a feature without cover, which contributes nothing.
+        total += weight / 2 * np.divide(product, factor, out=np.zeros_like(factor), where=factor > 0)
+    return (satisfied - share) * total
+
+
 def shap_matrix(ct: CompiledTrees, X: np.ndarray, budget: int = 4_000_000) -> np.ndarray:
     """Shapley contributions (rows x features) for a batch of feature rows.
 
-    Conditions are processed in chunks of whole leaves so that the
-    (rows x conditions) work arrays stay within ``budget`` entries.
+    Leaves are processed in chunks whose work arrays stay within about ``budget`` entries.
     """
     n = X.shape[0]
     phi = np.zeros((n, ct.n_features))
-    n_cond = len(ct.cond_feature)
-    if n == 0 or n_cond == 0:
-        return phi
-    step = max(int(ct.leaf_m.max()), budget // max(1, n))
-    bit = np.left_shift(1, ct.cond_k).astype(np.int64)
-    leaf_first = ct.leaf_start[ct.cond_leaf]
-    s = 0
-    while s < n_cond:
-        e = min(n_cond, s + step)
-        # Extend to the end of the last leaf so that no leaf is split.
-        last = ct.cond_leaf[e - 1]
-        e = int(ct.leaf_start[last] + ct.leaf_m[last])
-        feats = ct.cond_feature[s:e]
-        xv = X[:, feats]
-        sat = ((xv > ct.cond_lo[s:e]) & (xv <= ct.cond_hi[s:e])).astype(np.int64) * bit[s:e]
-        prefix = np.zeros((n, e - s + 1), dtype=np.int64)
-        np.cumsum(sat, axis=1, out=prefix[:, 1:])
-        lo = leaf_first[s:e] - s
-        hi = lo + ct.leaf_m[ct.cond_leaf[s:e]]
-        pattern = prefix[:, hi] - prefix[:, lo]
-        leaf = ct.cond_leaf[s:e]
-        idx = ct.leaf_offset[leaf] + pattern * ct.leaf_m[leaf] + ct.cond_k[s:e]
-        vals = ct.table[idx]
-        onehot = np.zeros((e - s, ct.n_features))
-        onehot[np.arange(e - s), feats] = 1.0
-        phi += vals @ onehot
-        s = e
+    for group in ct.leaves if n else []:
+        m = group.feature.shape[1]
+        patterns = ((np.arange(2**m)[:, None] >> np.arange(m)) & 1).astype(float)[:, None, :] if 2**m < n else None
+        step = max(1, budget // (n * m))
+        for start in range(0, len(group.value), step):
+            part = slice(start, start + step)
+            feature, share, value = group.feature[part], group.share[part], group.value[part, None]
+            pattern = np.zeros((n, len(value)), np.int64)
+            for j in range(m):
+                own = X[:, feature[:, j]]
+                pattern |= ((own > group.low[part, j]) & (own <= group.high[part, j])).astype(np.int64) << j
+            if patterns is None:
+                found = value * path_contributions((pattern[:, :, None] >> np.arange(m) & 1).astype(float), share)
+            else:
+                table = (value * path_contributions(patterns, share)).reshape(-1, m)
+                found = table.take(pattern * len(value) + np.arange(len(value)), axis=0)
+            onehot = np.zeros((feature.size, ct.n_features))
+            onehot[np.arange(feature.size), feature.ravel()] = 1.0
+            phi += found.reshape(n, -1) @ onehot
     return phi
 
 

@@ -1,55 +1,43 @@
 """Exact k-nearest neighbours among minority rows, and SMOTE oversampling.
 
-The neighbour search never forms all pairs.  Every point gets a scalar
-projection ``t = w . x`` on the data's first principal axis; since
-``|t_x - t_y| <= ||x - y||``, only points whose projections lie within a
-point's k-th neighbour distance can be neighbours.
-
-1. Candidate radius: rows are numbered in projection order and compared with
-   the rows of their own and the two adjacent blocks of ``block`` positions
-   (an equi-join on the block number), giving an upper bound ``r`` on each
-   point's k-th neighbour distance.
-2. Exact search: projections are cut into bands of width ``band``; each point
-   probes the bands covering ``[t - r, t + r]`` (an ``explode`` of a few band
-   numbers) and joins the points stored in them.  Pairs outside the
-   projection window or farther than ``r`` are dropped before ranking.
-
-The result equals brute force: every true neighbour lies within ``r`` and
-so within the probed bands.  Ties in distance go to the smaller id.
+The neighbour search never forms all pairs.
+
+1. Cells: a k-d tree halves the points again and again at the median of the dimension
+   in which they spread most.  Cells hold about equally many points, so a dense cluster
+   is cut into many small ones.  The tree comes from a bounded sample; it only decides
+   who is compared with whom first.
+2. Radius: each point is compared with its own cell, which gives an upper bound on the
+   distance of its k-th neighbour.
+3. Search: a point visits the cells whose bounding box comes within its radius.  All
+   others are pruned as a whole.
+
+The result equals brute force.  Ties in distance go to the smaller id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.feature import PCA, VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.ranking import positions
-from riskframe.session import materialize
-
-
-def sq_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two equal-length double arrays."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
-
+from riskframe.session import materialize, ship_package
 
-def _principal_axis(points: DataFrame, dims: int) -> list[float]:
-    """First principal component of the points (a dims x dims covariance
-    matrix is the only thing that reaches the Spark driver)."""
-    as_vec = points.select(F.col("features").alias("_f"))
-    as_vec = as_vec.select(*[F.col("_f")[i].alias(f"_d{i}") for i in range(dims)])
-    vec = VectorAssembler(inputCols=[f"_d{i}" for i in range(dims)], outputCol="_v")
-    model = PCA(k=1, inputCol="_v", outputCol="_p").fit(vec.transform(as_vec))
-    return [float(x) for x in model.pc.toArray()[:, 0]]
+POINTS_PER_CELL = 500
+# Bounds the tables of cuts and boxes that every task gets; beyond it cells grow instead.
+MAX_CELLS = 1 << 15
+SAMPLE_PER_CELL = 8
+# Numbers in the work array of one distance computation.
+WORK = 4_000_000
 
 
 def exact_knn(
     points: DataFrame,
     k: int = 5,
     key: str = "applicant_id",
-    block: int = 16,
     salt: int = 64,
 ) -> DataFrame:
     """Each point's k nearest other points: (key, rank, neighbour_id, distance).
@@ -85,71 +73,157 @@ def exact_knn(
     copies = rest.withColumn("_salt", h).join(near, ["features", "_salt"]).select(
         key, "rank", "neighbour_id", F.lit(0.0).alias("distance")
     )
-    return _knn_search(reps, k, key, block).unionByName(copies)
+    return search_cells(cells(reps, key), k, key).unionByName(copies)
+
+
+def split_space(sample: np.ndarray, n_cells: int) -> np.ndarray:
+    """A k-d tree as rows (dimension, cut, child up to the cut, child above it); a leaf is its own child."""
+    nodes: list[tuple] = []
+
+    def grow(points: np.ndarray, n_cells: int) -> int:
+        at = len(nodes)
+        nodes.append((0, 0.0, at, at))
+        spread = points.std(axis=0) if len(points) > 1 else np.zeros(1)
+        if n_cells > 1 and spread.max() > 0:
+            own = points[:, spread.argmax()]
+            cut = np.median(own)
+            if cut == own.max():  # most points share the greatest value
+                cut = own[own < cut].max()
+            low = own <= cut
+            nodes[at] = (spread.argmax(), cut, grow(points[low], n_cells // 2), grow(points[~low], n_cells - n_cells // 2))
+        return at
+
+    grow(sample, n_cells)
+    return np.array(nodes, dtype=float)
 
 
-def _knn_search(points: DataFrame, k: int, key: str, block: int) -> DataFrame:
-    """Exact k nearest neighbours by projection radius and band join."""
-    sample = points.select(F.size("features").alias("d")).first()
-    if sample is None:
-        return points.sparkSession.createDataFrame(
-            [], f"{key} bigint, rank int, neighbour_id bigint, distance double"
+def locate(tree: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The leaf that each point lies in."""
+    node, before = np.zeros(len(points), np.int64), None
+    while before is None or (node != before).any():
+        before = node
+        own = points[np.arange(len(points)), tree[node, 0].astype(np.int64)]
+        node = np.where(own <= tree[node, 1], tree[node, 2], tree[node, 3]).astype(np.int64)
+    return node
+
+
+def vectors(column: pa.Array, dims: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+
+
+def cells(points: DataFrame, key: str, per_cell: int = POINTS_PER_CELL) -> DataFrame:
+    """(cell, ids, values, low, high): the points of each k-d cell, by id, and its bounding box."""
+    ship_package(points.sparkSession)
+    points = points.select(F.col(key).cast("long").alias("id"), "features")
+    found = points.agg(F.count("*").alias("n"), F.max(F.size("features")).alias("dims")).first()
+    n, dims = found.n, found.dims or 0
+    n_cells = min(MAX_CELLS, -(-n // per_cell))
+    chosen = F.pmod(F.xxhash64("id"), F.lit(max(1, n // (SAMPLE_PER_CELL * max(1, n_cells))))) == 0
+    sample = np.array([r.features for r in points.where(chosen).select("features").collect()], dtype=float)
+    tree = split_space(sample.reshape(-1, dims or 1), n_cells)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaf = locate(tree, vectors(batch.column(1), dims))
+            yield pa.RecordBatch.from_arrays([pa.array(leaf), *batch.columns], ["cell", "id", "features"])
+
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id").combine_chunks()
+        values = vectors(table["features"].combine_chunks(), dims)
+        return pa.table(
+            {
+                "cell": table["cell"].slice(0, 1),
+                "ids": [table["id"].to_numpy().astype("<i8").tobytes()],
+                "values": [values.astype("<f8").tobytes()],
+                "low": [values.min(axis=0)],
+                "high": [values.max(axis=0)],
+            }
         )
-    dims = sample.d
-    axis = _principal_axis(points, dims)
-    w = F.array(*[F.lit(x) for x in axis])
-    proj = F.aggregate(F.zip_with(F.col("features"), w, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    pts = points.select(F.col(key).alias("id"), "features", proj.alias("t"))
-    pts = positions(pts, [], ["t", "id"], name="pos").withColumn("blk", F.floor(F.col("pos") / block))
-    # Read by several steps below: checkpoint once.
-    pts = materialize(pts)
-    stats0 = pts.agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).first()
-
-    # 1. Upper bound on the k-th neighbour distance from nearby projections.
-    near = pts.select(
-        F.col("id").alias("nid"),
-        F.col("features").alias("nf"),
-        F.explode(F.array(F.col("blk") - 1, F.col("blk"), F.col("blk") + 1)).alias("blk"),
-    )
-    cand = pts.join(near, "blk").where(F.col("id") != F.col("nid"))
-    cand = cand.withColumn("d", F.sqrt(sq_distance(F.col("features"), F.col("nf"))))
-    kth = Window.partitionBy("id").orderBy("d", "nid")
-    radius = (
-        cand.withColumn("_r", F.row_number().over(kth))
-        .where(F.col("_r") <= k)
-        .groupBy("id")
-        .agg(F.max("d").alias("r"), F.count(F.lit(1)).alias("_m"))
-    )
-    n_points = stats0.n
-    # A point with fewer than k candidates must see every point.
-    radius = radius.withColumn(
-        "r", F.when(F.col("_m") >= F.least(F.lit(k), F.lit(n_points - 1)), F.col("r")).otherwise(F.lit(float("inf")))
-    )
 
-    # 2. Band join on the projection, then exact distances.
-    stats = radius.agg(F.percentile_approx("r", 0.5).alias("med")).first()
-    band = float(stats.med) if stats and stats.med and stats.med > 0 and stats.med != float("inf") else 1.0
-    slack = 1e-9
-    probe = pts.join(radius.select("id", "r"), "id")
-    t_lo, t_hi = F.col("t") - F.col("r") * (1 + slack) - slack, F.col("t") + F.col("r") * (1 + slack) + slack
-    lo_band = F.floor(F.greatest(t_lo, F.lit(stats0.lo)) / band)
-    hi_band = F.floor(F.least(t_hi, F.lit(stats0.hi)) / band)
-    probe = probe.select(
-        "id", "features", "t", "r", F.explode(F.sequence(lo_band.cast("long"), hi_band.cast("long"))).alias("band")
-    )
-    stored = pts.select(
-        F.col("id").alias("nid"), F.col("features").alias("nf"), F.col("t").alias("nt"),
-        F.floor(F.col("t") / band).cast("long").alias("band"),
-    )
-    pairs = probe.join(stored, "band").where(
-        (F.col("id") != F.col("nid")) & (F.abs(F.col("nt") - F.col("t")) <= F.col("r") * (1 + slack) + slack)
-    )
-    pairs = pairs.withColumn("distance", F.sqrt(sq_distance(F.col("features"), F.col("nf"))))
-    pairs = pairs.where(F.col("distance") <= F.col("r") * (1 + slack) + slack)
-    ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("distance", "nid")))
-    return ranked.where(F.col("rank") <= k).select(
-        F.col("id").alias(key), F.col("rank").cast("int").alias("rank"), F.col("nid").alias("neighbour_id"), "distance"
+    placed = points.mapInArrow(assign, "cell long, id long, features array<double>")
+    packed = placed.groupBy("cell").applyInArrow(
+        pack, "cell long, ids binary, values binary, low array<double>, high array<double>"
     )
+    return materialize(packed)
+
+
+def distances(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(first row, distances to all of ``b``) for slices of ``a``."""
+    step = max(1, WORK // max(1, b.size))
+    for start in range(0, len(a), step):
+        yield start, np.sqrt(((a[start : start + step, None] - b[None]) ** 2).sum(axis=2))
+
+
+def visits(packed: DataFrame, k: int) -> DataFrame:
+    """(cell, ids, values, radius): the points that have to look into each cell for their k nearest.
+
+    Each row holds points of one cell.  What every task gets is the table of bounding boxes, at
+    most ``MAX_CELLS`` rows.
+    """
+    boxes = packed.select("cell", "low", "high", (F.octet_length("ids") / 8).cast("long").alias("n")).toPandas()
+    names = boxes.cell.to_numpy()
+    low, high = (np.array(boxes[c].tolist(), dtype=float) for c in ("low", "high"))
+    counts = boxes.n.to_numpy()
+
+    def radius(points: np.ndarray) -> np.ndarray:
+        """Upper bound on the distance of each point's k-th neighbour."""
+        if len(points) > k:
+            # The smallest distance of all is that to the point itself.
+            return np.concatenate([np.partition(d, k, axis=1)[:, k] for _, d in distances(points, points)])
+        # Whole boxes, the nearest first, until they hold enough points.
+        out = np.empty(len(points))
+        for i, x in enumerate(points):
+            far = np.sqrt((np.maximum(np.abs(x - low), np.abs(x - high)) ** 2).sum(axis=1))
+            order = far.argsort()
+            enough = np.searchsorted(counts[order].cumsum(), k + 1)
+            out[i] = far[order[enough]] if enough < len(order) else np.inf
+        return out
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, values in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = np.frombuffer(ids, "<i8")
+                points = np.frombuffer(values, "<f8").reshape(len(ids), -1)
+                reach = radius(points) * (1 + 1e-9) + 1e-12  # what rounding may take from a box's distance
+                apart = np.maximum(np.maximum(low - points.max(axis=0), points.min(axis=0) - high), 0)
+                for j in np.flatnonzero(np.sqrt((apart**2).sum(axis=1)) <= reach.max()):
+                    gap = np.maximum(np.maximum(low[j] - points, points - high[j]), 0)
+                    near = np.sqrt((gap**2).sum(axis=1)) <= reach
+                    if near.any():
+                        row = [names[j]], [ids[near].tobytes()], [points[near].tobytes()], [reach[near].tobytes()]
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in row], ["cell", "q_ids", "q_values", "radius"])
+
+    return packed.select("ids", "values").mapInArrow(look, "cell long, q_ids binary, q_values binary, radius binary")
+
+
+def search_cells(packed: DataFrame, k: int, key: str) -> DataFrame:
+    """Each packed point's k nearest others: (key, rank, neighbour_id, distance)."""
+    met = visits(packed, k).join(packed.select("cell", "ids", "values"), "cell").drop("cell")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for q_ids, q_values, radius, ids, values in zip(*(c.to_pylist() for c in batch.columns)):
+                q_ids, ids, reach = np.frombuffer(q_ids, "<i8"), np.frombuffer(ids, "<i8"), np.frombuffer(radius, "<f8")
+                asked = np.frombuffer(q_values, "<f8").reshape(len(q_ids), -1)
+                for start, d in distances(asked, np.frombuffer(values, "<f8").reshape(len(ids), -1)):
+                    part = slice(start, start + len(d))
+                    d[q_ids[part, None] == ids] = np.inf
+                    limit = reach[part, None]
+                    if k < len(ids):
+                        limit = np.minimum(limit, np.partition(d, k - 1, axis=1)[:, k - 1 : k])
+                    i, j = np.nonzero((d <= limit) & (d < np.inf))
+                    # Points at the limit may be more than k; ids go up within a cell, so the first of them count.
+                    order = np.lexsort((j, d[i, j], i))
+                    i, j = i[order], j[order]
+                    first = np.arange(len(i)) - np.searchsorted(i, i) < k
+                    i, j = i[first], j[first]
+                    columns = [q_ids[start + i], ids[j], d[i, j]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "neighbour_id", "distance"])
+
+    found = met.mapInArrow(search, "id long, neighbour_id long, distance double")
+    order = Window.partitionBy("id").orderBy("distance", "neighbour_id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(F.col("id").alias(key), F.col("rank").cast("int").alias("rank"), "neighbour_id", "distance")
 
 
 def feature_array(df: DataFrame, features: Sequence[str]) -> Column:

@@ -5,6 +5,7 @@ from math import factorial
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from riskframe.operators import explain as ex
@@ -65,6 +66,54 @@ def test_matches_subset_enumeration(spark, small_model):
         assert abs(ct.base_value - f(())) < 1e-9
 
 
+def random_trees(rng, n_trees, depth, n_features):
+    """Full trees made up for the test, as rows of a node table."""
+    rows = []
+    for tree in range(n_trees):
+        cover = {0: 1000.0}
+        for i in range(2 ** (depth + 1) - 1):
+            leaf = i >= 2**depth - 1
+            if not leaf:
+                cut = rng.uniform(0.1, 0.9)
+                cover[2 * i + 1], cover[2 * i + 2] = cover[i] * cut, cover[i] * (1 - cut)
+            rows.append(
+                Row(
+                    treeID=tree, id=i, prediction=rng.normal(), cover=cover[i], left=-1 if leaf else 2 * i + 1,
+                    right=-1 if leaf else 2 * i + 2, feature=int(rng.integers(n_features)), threshold=rng.normal(),
+                )
+            )
+    return rows
+
+
+def test_deep_trees_match_subset_enumeration():
+    rng = np.random.default_rng(4)
+    m = 6
+    rows = random_trees(rng, 3, 8, m)
+    ct = ex.compile_nodes(rows, np.array([0.5, 0.25, 1.0]), m)
+    X = rng.normal(size=(300, m))
+    phi = ex.shap_matrix(ct, X, budget=50_000)
+    # Few rows take another way than many.
+    assert np.allclose(phi[:3], ex.shap_matrix(ct, X[:3]))
+    trees = [(*t[:5], t[5] * 2 * w, np.array([r.cover for r in rows if r.treeID == i])) for i, (t, w) in enumerate(zip(ct.trees, ct.weights))]
+    known = {
+        S: sum(_expect(tree, X[0], set(S)) for tree in trees) for s in range(m + 1) for S in combinations(range(m), s)
+    }
+    for i in range(m):
+        without = [S for S in known if i not in S]
+        weights = [factorial(len(S)) * factorial(m - len(S) - 1) / factorial(m) for S in without]
+        want = sum(w * (known[tuple(sorted((*S, i)))] - known[S]) for w, S in zip(weights, without))
+        assert abs(phi[0, i] - want) < 1e-9
+
+
+def test_large_models_are_explained():
+    # As many leaves as 300 trees of depth 8 have; a table of their patterns would take gigabytes.
+    rng = np.random.default_rng(5)
+    ct = ex.compile_nodes(random_trees(rng, 300, 8, 17), np.full(300, 0.1), 17)
+    X = rng.normal(size=(20, 17))
+    margins = 2 * ex.staged_margins(ct, X).sum(axis=1)
+    assert np.allclose(ct.base_value + ex.shap_matrix(ct, X).sum(axis=1), margins)
+
+
 def test_additivity_and_equal_rows(spark, small_model):
     saved, df = small_model
     dup = df.unionByName(df.where("id < 3").withColumn("id", F.col("id") + 1000))

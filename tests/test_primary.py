@@ -149,3 +149,30 @@ def test_knn_hot_duplicate_vector(spark):
     assert len(got) == 5 * len(pts)
     for a, ns in want.items():
         assert list(got[got.applicant_id == a].sort_values("rank").neighbour_id) == ns, a
+
+
+def test_pairs_grow_with_the_points_of_a_dense_cluster(spark):
+    # Made-up points: nearly all lie in one small cluster, a few far away.
+    pairs = []
+    for n in (2_000, 8_000):
+        rng = np.random.default_rng(3)
+        x = np.concatenate([rng.normal(size=(n, 3)) * 1e-3 + 5, rng.normal(size=(20, 3)) * 1e4])
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "applicant_id bigint, features array<double>")
+        packed = nb.cells(df, "applicant_id", per_cell=50)
+        met = nb.visits(packed, 5).join(packed, "cell")
+        pairs.append(met.agg(F.sum(F.octet_length("q_ids") / 8 * F.octet_length("ids") / 8)).first()[0])
+        if n == 2_000:
+            got = {r.applicant_id: r.near for r in nb.exact_knn(df, 5).groupBy("applicant_id").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour_id"))).alias("near")).collect()}
+            want = _brute_knn(list(enumerate(x)))
+            assert {i: [r.neighbour_id for r in near] for i, near in got.items()} == want
+            spread = nb.search_cells(packed, 5, "applicant_id").orderBy("applicant_id", "rank").collect()
+            assert [r.neighbour_id for r in spread] == [j for i in sorted(want) for j in want[i]]
+    assert pairs[1] < 6 * pairs[0] < 6 * 2_020**2 / 3
+
+
+def test_few_or_no_points(spark):
+    rows = [(3, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [4.0, 6.0])]
+    df = spark.createDataFrame(rows, "applicant_id bigint, features array<double>")
+    got = sorted((r.applicant_id, r["rank"], r.neighbour_id, r.distance) for r in nb.exact_knn(df, 5).collect())
+    assert got == [(1, 1, 3, 0.0), (1, 2, 2, 5.0), (2, 1, 1, 5.0), (2, 2, 3, 5.0), (3, 1, 1, 0.0), (3, 2, 2, 5.0)]
+    assert nb.exact_knn(df.limit(1), 5).count() == nb.exact_knn(df.limit(0), 5).count() == 0
