@@ -22,10 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.common import stored
 from riskframe.session import ship_package
 
-RECORD = "archive string, position long, url string, ip string, date string, content_type string, http_head string, payload_bytes long, payload_digest string"
+RECORD = "archive string, position long, url string, ip string, date string, content_type string, http_head string, payload_bytes long, payload_digest string, problem string"
 WARC_RECORD = "record_id string, record_type string, url string, date string, refers_to string, http_head string, payload_bytes long, payload_digest string"
+# A line that can open a record: it has a date and ends with a length.
+RECORD_LINE = re.compile(rb"^\S.* \d{14} .* \d+\r?$", re.M)
 # Bytes of records in one Arrow batch.
 BATCH_BYTES = 16_000_000
 
@@ -52,7 +55,8 @@ def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(position, fields, block) of each record of an unpacked ARC file, its version block first.
 
     Field names come from the version block and are lower case.  URLs may hold
-    spaces: the last fields are counted from the right.
+    spaces: the last fields are counted from the right.  What can't be read as a record has
+    a field ``problem`` and reaches to the next line that looks like one.
     """
     names: list[str] = []
     at = 0
@@ -65,11 +69,19 @@ def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
             at = end + 1
             continue
         text = line.decode("utf-8", "replace")
-        size = int(text.rpartition(" ")[2])
-        block = data[end + 1 : end + 1 + size]
+        declared = text.rpartition(" ")[2]
+        size = int(declared) if declared.isascii() and declared.isdecimal() else None
+        block = data[end + 1 : end + 1 + (size or 0)]
+        if not names and not (size and text.startswith("filedesc:") and block.count(b"\n") > 1):
+            yield at, {"problem": "no version block"}, data[at:]
+            return
+        if size is None or len(block) < size:
+            following = RECORD_LINE.search(data, end + 1)
+            after = following.start() if following else len(data)
+            yield at, {"problem": "no length" if size is None else "shorter than declared"}, data[at:after]
+            at = after
+            continue
         if not names:
-            if not text.startswith("filedesc:"):
-                raise ValueError("an ARC file starts with its version block")
             names = block.split(b"\n")[1].decode().lower().split()
             # The version block's own line has version 1's five fields, or all of them.
             own = text.rsplit(" ", 4 if len(text.split()) == 5 else len(names) - 1)
@@ -83,6 +95,7 @@ def read_arc(spark: SparkSession, path: str, with_block: bool = True) -> DataFra
     """One row per record of the ARC files in ``path``, with its ``block`` unless left out.
 
     ``payload_digest`` is the lower-case hexadecimal SHA-1 of the block after its HTTP head.
+    ``problem`` says why a stretch of a file can't be read as a record; else it is null.
     """
     ship_package(spark)
 
@@ -96,7 +109,7 @@ def read_arc(spark: SparkSession, path: str, with_block: bool = True) -> DataFra
                     payload = memoryview(block)[start:]
                     values = [fields.get(x) for x in ("url", "ip-address", "archive-date", "content-type")]
                     digest = hashlib.sha1(payload).hexdigest()
-                    rows.append((archive, at, *values, head.decode("latin-1"), len(payload), digest, block))
+                    rows.append((archive, at, *values, head.decode("latin-1"), len(payload), digest, fields.get("problem"), block))
                     held += len(block) if with_block else 100
                     if held > BATCH_BYTES:
                         yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
@@ -143,6 +156,7 @@ def convert_arc(spark: SparkSession, source: str, target: str, rank: Column, lea
     greatest ``rank`` (an expression over the columns of ``read_arc``; ties go to the
     later archive and position) stays a response and the others revisit it.  Record ids
     follow from archive name and position, so a repeated run writes the same ones.
+    Stretches with a ``problem`` aren't written; :func:`read_arc` lists them.
     """
 
     def named(records: DataFrame) -> DataFrame:
@@ -155,14 +169,15 @@ def convert_arc(spark: SparkSession, source: str, target: str, rank: Column, lea
     order = F.struct(rank.alias("rank"), "archive", "position")
     firsts = (
         named(read_arc(spark, source, with_block=False))
-        .where(shared)
+        .where(shared & F.col("problem").isNull())
         .groupBy(F.col("payload_digest").alias("same"))
         .agg(F.max_by("record_id", order).alias("first_id"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
-    records = named(read_arc(spark, source))
-    records = records.join(firsts, shared & (F.col("payload_digest") == F.col("same")), "left")
+    records = named(read_arc(spark, source)).where("problem IS NULL")
+    # Stored, so that Spark can split the records of one very common payload in the join.
+    records = records.join(stored(firsts, "first-records"), shared & (F.col("payload_digest") == F.col("same")), "left")
     records = records.withColumn("first_id", F.when(F.col("first_id") != F.col("record_id"), F.col("first_id")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -294,7 +294,9 @@ def repair_conversations(
     """
     ship_package(rows.sparkSession)
     rows = plain_rows(rows, conversation_col, turn_col, role_col, text_col)
-    repairs = stored(cheapest_repairs(signatures(rows)), "conversation-repairs")
+    # Stored, since dealing signatures by range reads them twice.
+    summaries = stored(signatures(rows), "conversation-signatures")
+    repairs = stored(cheapest_repairs(summaries), "conversation-repairs")
     return repairs, apply_repairs(rows, repairs)
 
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import ASCII_LOWER, map_columns, shared_folder
+from riskframe.llm.common import ASCII_LOWER, map_columns, shared_folder, stored
 
 BLANKS = b" \t\n\r\x0b\x0c"
 FANOUT = 3
@@ -111,7 +111,9 @@ def drop_repeated_lines(
     at = names.index(text_col)
     numbered = documents.toDF(*[f"c{i}" for i in range(len(names))])  # no name can clash with the join's
     if runs.written:
-        repeated = runs.merged().where(F.col("holders") >= min_docs).select("key", "keeper")
+        # Stored, so that nothing stands between the join and its shuffles: only then can
+        # Spark split the documents that share one very common line.
+        repeated = stored(runs.merged().where(F.col("holders") >= min_docs).select("key", "keeper"), "repeated-lines")
         drops = (
             line_keys(documents, id_col, text_col, min_chars)
             .join(repeated, "key")

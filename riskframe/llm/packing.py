@@ -16,6 +16,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from riskframe.llm.common import map_columns, stored
 from riskframe.session import ship_package
@@ -29,8 +30,6 @@ SLACK = 8
 # Bins that one task of a later round takes.
 BINS_PER_TASK = 50_000
 
-_encodings: dict[str, tiktoken.Encoding] = {}
-
 
 def encoding(definition: str) -> tiktoken.Encoding:
     """An encoder with the ids of a byte-level BPE file of the ``tokenizers`` library.
@@ -48,6 +47,23 @@ def encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Text to token ids: by the fast encoder, or by the file's own library where that one gives up."""
+
+    def __init__(self, definition: str) -> None:
+        self.definition, self.fast, self.own = definition, encoding(definition), None
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern runs out of stack on about a million blanks in a row
+            self.own = self.own or Tokenizer.from_str(self.definition)
+            return np.array(self.own.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+_encoders: dict[str, Encoder] = {}
+
+
 def token_pieces(
     documents: DataFrame, tokenizer: str, size: int = 2048, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -55,17 +71,18 @@ def token_pieces(
 
     Of a longer document the first piece may be shorter than ``size``.  ``tokenizer``
     is the text of a tokenizer file.  A null text is empty: one piece, the end id.
+    Every row is a document of its own, also if its id is null or repeated.
     """
     source = documents.sparkSession.sparkContext.broadcast(tokenizer)
     name = f"{zlib.crc32(tokenizer.encode())}-{len(tokenizer)}"
 
     def cut(ids: list, texts: list) -> dict[str, list]:
-        if name not in _encodings:
-            _encodings[name] = encoding(source.value)
-        encode = _encodings[name].encode_to_numpy
+        if name not in _encoders:
+            _encoders[name] = Encoder(source.value)
+        encode = _encoders[name]
         out: dict[str, list] = {"doc": [], "piece": [], "start": [], "length": [], "ids_crc32": []}
         for i, text in zip(ids, texts):
-            tokens = np.append(encode(text or "", allowed_special="all"), END_ID).astype("<u4")
+            tokens = np.append(encode(text or ""), END_ID).astype("<u4")
             start, end = 0, len(tokens) % size or size
             while start < len(tokens):
                 out["doc"].append(i)
@@ -108,7 +125,8 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
 def pack(pieces: DataFrame, size: int = 2048) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: where each piece stands, gapless from 0.
 
-    ``pieces`` has a ``length`` from 1 to ``size``; all its columns are returned.
+    ``pieces`` has a ``length`` from 1 to ``size``; all its columns are returned.  Pieces
+    are told apart by nothing, so null and repeated ids don't matter.
     """
     spark = pieces.sparkSession
     ship_package(spark)

@@ -22,10 +22,9 @@ from riskframe.llm.common import map_columns, stored
 from riskframe.session import bounded_broadcast
 
 WORD = re.compile(r"[^\W\d_]+")
-STEMS = range(3, 13)
+SHORTEST_TERM = 3
 # A term must be this much more frequent among toxic documents, and have this many.
 LIFT, LEAST_DOCS = 20.0, 4
-TERMS = 1000
 # Shorter terms must match exactly.
 FUZZY_FROM = 5
 # Characters to each side of a match that tell how it is meant.
@@ -123,17 +122,18 @@ def context_weight(text: str, start: int, end: int) -> float:
     return weight
 
 
-def learn_terms(labelled: DataFrame, text_col: str, label_col: str) -> list[str]:
-    """The lexicon: word beginnings that are typical of toxic documents.
+def learn_terms(labelled: DataFrame, text_col: str, label_col: str, longest_term: int) -> list[str]:
+    """The lexicon: word beginnings of up to ``longest_term`` letters that are typical of toxic documents.
 
     A term is the longest beginning that as many toxic documents share as a shorter one.
     """
+    sizes = range(SHORTEST_TERM, longest_term + 1)
 
     def count(texts: list, labels: list) -> dict[str, list]:
         toxic, clean = Counter(), Counter()
         for text, label in zip(texts, labels):
             words = set(WORD.findall((text or "").lower()))
-            (toxic if label else clean).update({w[:n] for w in words for n in STEMS if n <= len(w)})
+            (toxic if label else clean).update({w[:n] for w in words for n in sizes if n <= len(w)})
         keys = list(toxic.keys() | clean.keys())
         return {"stem": keys, "toxic": [toxic[k] for k in keys], "clean": [clean[k] for k in keys]}
 
@@ -143,15 +143,19 @@ def learn_terms(labelled: DataFrame, text_col: str, label_col: str) -> list[str]
     stems = map_columns(labelled.select(text_col, label_col), count, "stem string, toxic long, clean long")
     stems = stems.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     typical = stems.where((F.col("toxic") >= LEAST_DOCS) & (F.col("toxic") * share >= LIFT * (F.col("clean") + 0.5)))
-    found = {r.stem: r.toxic for r in typical.orderBy(F.desc("toxic"), "stem").limit(TERMS * len(STEMS)).collect()}
+    # Each has several labelled documents, of which a bounded number is read.
+    found = {r.stem: r.toxic for r in typical.orderBy(F.desc("toxic"), "stem").collect()}
+    longer: dict[str, list[str]] = {}
+    for stem in found:
+        longer.setdefault(stem[:-1], []).append(stem)
     terms = []
     for stem in sorted(found, key=len):
-        if any(stem[:n] in found for n in range(min(STEMS), len(stem))):
+        if any(stem[:n] in found for n in range(SHORTEST_TERM, len(stem))):
             continue  # a shorter one covers it
-        while longer := [s for s in found if len(s) == len(stem) + 1 and s.startswith(stem) and found[s] >= 0.95 * found[stem]]:
-            stem = longer[0]
+        while more := [s for s in longer.get(stem, ()) if found[s] >= 0.95 * found[stem]]:
+            stem = more[0]
         terms.append(stem)
-    return sorted(terms, key=lambda s: -found[s])[:TERMS]
+    return sorted(terms, key=lambda s: -found[s])
 
 
 def harmless_words(clean: DataFrame, terms: list[str], text_col: str) -> set[str]:
@@ -165,8 +169,19 @@ def harmless_words(clean: DataFrame, terms: list[str], text_col: str) -> set[str
     return {r.word for r in map_columns(clean.select(text_col), near, "word string").distinct().collect()}
 
 
-def matches(documents: DataFrame, terms: list[str], harmless: set[str], id_col: str, text_col: str, *others: str) -> DataFrame:
-    """Id, ``others`` and ``features``: exact and misspelt matches, as they are meant and by length."""
+def matches(
+    documents: DataFrame,
+    terms: list[str],
+    harmless: set[str],
+    id_col: str,
+    text_col: str,
+    *others: str,
+    most: tuple[float, float],
+) -> DataFrame:
+    """Id, ``others`` and ``features``: exact and misspelt matches, as they are meant and per 100 words.
+
+    ``most`` bounds the sums and the sums per 100 words.
+    """
     source = documents.sparkSession.sparkContext.broadcast((terms, harmless))
     lexicons: list[FuzzyLexicon] = []
 
@@ -186,7 +201,7 @@ def matches(documents: DataFrame, terms: list[str], harmless: set[str], id_col:
                     if e is not None:
                         sums[e] += context_weight(text, *m.span())
             size = len(words) + 20
-            features.append([min(sums[0], 3.0), min(sums[1], 3.0), min(100 * sums[0] / size, 5.0), min(100 * sums[1] / size, 5.0)])
+            features.append([*(min(s, most[0]) for s in sums), *(min(100 * s / size, most[1]) for s in sums)])
         return {id_col: ids, "features": features} | dict(zip(others, more))
 
     schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in (id_col, *others))
@@ -201,6 +216,8 @@ def toxicity_scores(
     label_col: str = "toxic",
     train_rows: int = 20_000,
     others: Sequence[str] = (),
+    longest_term: int = 12,
+    most: tuple[float, float] = (3.0, 5.0),
 ) -> DataFrame:
     """One row per row of ``documents``: its id, the columns ``others`` and ``score``, from 0 to 1.
 
@@ -208,26 +225,31 @@ def toxicity_scores(
     most ``train_rows`` of them, chosen by a hash of their id, are learned from;
     all documents are scored.  Null and empty texts get the score of a text without
     matches.  If only one class is labelled, every score is the share of that class.
-    Labels without an id, a label or a document are ignored.
+    Labels without an id, a label or a document are ignored; if an id has several
+    labels, the greatest counts.
+
+    Terms of the lexicon are word beginnings of up to ``longest_term`` letters.  ``most`` says from
+    which sum of weighted matches, and from which sum per 100 words, further matches
+    don't raise the score; ``(math.inf, math.inf)`` lets all of them count.
     """
     spark = documents.sparkSession
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(id_col, label_col)
-    chosen = known.dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(train_rows)
+    chosen = known.groupBy(id_col).agg(F.max(label_col).alias(label_col)).orderBy(F.xxhash64(id_col), id_col).limit(train_rows)
     train = documents.select(id_col, text_col).join(bounded_broadcast(stored(chosen, "labels")), id_col)
     train = stored(train, "labelled-texts")
     classes = [r[0] for r in train.select(label_col).distinct().collect()]
     if len(classes) < 2:
         return documents.select(id_col, *others, F.lit(float(classes[0]) if classes else 0.0).alias("score"))
-    terms = learn_terms(train, text_col, label_col)
+    terms = learn_terms(train, text_col, label_col, longest_term)
     # Harmless words come from one half of the texts and weights from the other, so that
     # misspelt matches count for what they are worth in new texts.
     half, clean = F.pmod(F.xxhash64(id_col), F.lit(2)), train.where(F.col(label_col) == 0)
     harmless = harmless_words(clean.where(half == 0), terms, text_col)
-    rows = matches(train.where(half == 1), terms, harmless, id_col, text_col, label_col)
+    rows = matches(train.where(half == 1), terms, harmless, id_col, text_col, label_col, most=most)
     rows = rows.select(array_to_vector("features").alias("features"), F.col(label_col).cast("double").alias("label"))
     model = LogisticRegression(regParam=1e-3, maxIter=50).fit(stored(rows, "features"))
     weights, base = [float(w) for w in model.coefficients], float(model.intercept)
     harmless |= harmless_words(clean.where(half == 1), terms, text_col)
-    scored = matches(documents, terms, harmless, id_col, text_col, *others)
+    scored = matches(documents, terms, harmless, id_col, text_col, *others, most=most)
     total = sum((F.lit(w) * F.col("features")[i] for i, w in enumerate(weights)), F.lit(base))
     return scored.select(id_col, *others, (1 / (1 + F.exp(-total))).alias("score"))

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.common import stored
 from riskframe.session import bounded_broadcast
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -76,7 +77,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Data
     hits = possible.join(bounded_broadcast(rules), "key")
     best = hits.groupBy("host", "path").agg(F.max(F.struct(F.length("rule"), "verdict", "rule")).alias("best"))
     best = best.select("host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
-    judged = judged.drop("rule", "verdict").join(best, ["host", "path"], "left")
+    # Stored, so that Spark can split the pages of one very common host and path in the join.
+    judged = judged.drop("rule", "verdict").join(stored(best, "url-verdicts"), ["host", "path"], "left")
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit("allow"))).select(
         *[c for c in pages.columns if c not in ("host", "path", "rule", "verdict")], "host", "path", "rule", "verdict"
     )

@@ -4,18 +4,24 @@ import base64
 import hashlib
 import json
 import math
+import os
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from riskframe.llm.archives import convert_arc, read_arc, read_warc
 from riskframe.llm.contamination import find_benchmark_text
 from riskframe.llm.lines import drop_repeated_lines
 from riskframe.llm.nearest import nearest
+from riskframe.llm.packing import pack, token_pieces
 from riskframe.llm.secrets import find_secrets
 from riskframe.llm.simhash import near_duplicates
+from riskframe.llm.queries import default_tokenizer
 from riskframe.llm.toxicity import FuzzyLexicon, context_weight, toxicity_scores
+from riskframe.llm.urls import judge_urls
 
 
 def der(tag, content):
@@ -91,6 +97,28 @@ def test_repeated_vectors_take_no_places(spark):
             assert [d for d, _ in got[q]] == pytest.approx([d for d, _ in want])
 
 
+def errors_at_start(term, word, fuzzy):
+    """Fewest edits that turn ``term`` into a beginning of ``word``."""
+    row = list(range(len(word) + 1))
+    for i, a in enumerate(term, 1):
+        before, row = row, [i]
+        for j, b in enumerate(word, 1):
+            row.append(min(before[j] + 1, row[j - 1] + 1, before[j - 1] + (a != b)))
+    # A beginning of no letters would match any word.
+    return min(row[1:], default=9) if fuzzy else 9 * (not word.startswith(term))
+
+
+def test_fuzzy_lexicon_agrees_with_edit_distance():
+    rng = random.Random(8)
+    terms = sorted({"".join(rng.choices("abc", k=rng.randint(3, 8))) for _ in range(12)})
+    for edits in (1, 2):
+        lexicon = FuzzyLexicon(terms, edits)
+        for _ in range(3000):
+            word = "".join(rng.choices("abcd", k=rng.randint(1, 10)))
+            least = min(errors_at_start(t, word, len(t) >= 5) for t in terms)
+            assert lexicon.match(word) == (least if least <= edits else None), word
+
+
 def test_fuzzy_lexicon_allows_one_error():
     lexicon = FuzzyLexicon(["stupid", "oaf"])
     words = ["stupid", "stupidly", "stupd", "stuqid", "xstupid", "stuupid", "oaf", "oof", "study", "st"]
@@ -141,3 +169,56 @@ def test_archives_keep_every_payload(spark, tmp_path):
         assert r.date == "2001-02-03T04:05:06Z"
         first = records["http://a b/6"].record_id if i in (0, 2) else None
         assert (r.record_type, r.refers_to) == ("revisit" if first else "response", first)
+
+
+def test_damaged_archives_are_set_aside(spark, tmp_path):
+    # Archives made up for the test: a length that is no number, a cut-off file, and one without a version block.
+    version = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
+    head = b"filedesc://t.arc 0.0.0.0 20010203040506 text/plain %d\n" % len(version) + version + b"\n"
+
+    def record(name, size=b"4"):
+        return b"http://x/%s 1.2.3.4 20010203040506 text/html %s\nbody\n" % (name, size)
+
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "a.arc").write_bytes(head + record(b"1") + record(b"2", b"4x") + record(b"3") + record(b"4", b"99"))
+    (tmp_path / "arc" / "b.arc").write_bytes(record(b"5"))
+    source, target = str(tmp_path / "arc"), str(tmp_path / "warc")
+    problems = [(r.archive, r.problem) for r in read_arc(spark, source).where("problem is not null").orderBy("archive", "position").collect()]
+    assert problems == [("a.arc", "no length"), ("a.arc", "shorter than declared"), ("b.arc", "no version block")]
+    convert_arc(spark, source, target, F.lit(0))
+    assert {r.url for r in read_warc(spark, target).collect()} == {None, "http://x/1", "http://x/3"}
+
+
+def test_a_million_blanks_are_packed(spark):
+    text = " " * 1_200_000 + "x"
+    docs = spark.createDataFrame([(1, text), (None, "a b"), (None, None), (1, "a b")], "doc_id long, text string")
+    pieces = token_pieces(docs, default_tokenizer())
+    packed = pack(pieces).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = [len(tokenizer.encode(t, add_special_tokens=False).ids) + 1 for t in (text, "a b", "", "a b")]
+    assert sum(r.length for r in packed) == sum(ids)
+    assert sorted(r.length for r in packed if r.doc is None) == [1, ids[1]]
+    assert pack(pieces.limit(0)).count() == 0
+
+
+def test_one_very_common_url_is_split(spark):
+    pages = spark.range(30_000).selectExpr("id", "if(id % 3 > 0, 'http://x.org/a', concat('http://x.org/', id)) AS url", "'own' AS rule")
+    rules = spark.createDataFrame([("org", "/", "allow")], "host string, path string, verdict string")
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        judged = judge_urls(pages.repartition(8), rules)
+        assert {(r.rule, r.verdict) for r in judged.collect()} == {("org/", "allow")}
+        assert "skew=true" in judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert judge_urls(pages.limit(0), rules.limit(0)).count() == 0
