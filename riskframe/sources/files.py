@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.sources.artifacts import require_path
 from riskframe.sources.tables import BORROWER_COLUMNS, BORROWER_SCHEMA, nan_as_null
@@ -11,16 +12,29 @@ from riskframe.sources.tables import BORROWER_COLUMNS, BORROWER_SCHEMA, nan_as_n
 LABEL = "serious_dlq_2yrs"
 
 
-def read_applicant_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, **options: str | int | bool) -> DataFrame:
+    """CSV file(s) in ``path`` with the given column types and any options of Spark's CSV reader.
+
+    Unless an option says otherwise there is a header line, fields are separated by commas,
+    text may stand in double quotes (doubled inside), may hold line breaks there, and an
+    empty field is missing, quoted or not; with another ``nullValue`` it is an empty text.  Files with quoted line breaks can't be split, so
+    pass ``multiLine=False`` for large files that have none.  A missing path raises
+    ``FileNotFoundError``.
+    """
+    require_path(spark, path)
+    usual = {"header": True, "sep": ",", "quote": '"', "escape": '"', "multiLine": True}
+    return spark.read.options(**usual | options).schema(schema).csv(path)
+
+
+def read_applicant_csv(spark: SparkSession, path: str, **options: str | int | bool) -> DataFrame:
     """Applicant CSV export(s) with a header line whose first, unnamed column
     is the row id, read with the declared applicant schema.
 
     Empty fields and ``NA`` are missing; ``nan`` is read as NaN and then as
-    NULL.  A missing path raises ``FileNotFoundError``.
+    NULL.  ``options`` are those of :func:`read_csv`.
     """
-    require_path(spark, path)
     text_schema = ", ".join(f"`{c}` string" for c in BORROWER_COLUMNS)
-    raw = spark.read.option("header", True).option("enforceSchema", True).schema(text_schema).csv(path)
+    raw = read_csv(spark, path, text_schema, **{"multiLine": False} | options)
     return nan_as_null(raw.select(*[_typed(c, f.dataType) for c, f in zip(BORROWER_COLUMNS, BORROWER_SCHEMA.fields)]))
 
 

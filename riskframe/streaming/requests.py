@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from riskframe.operators import modeling as md
 from riskframe.operators import validation as va
+from riskframe.session import materialize
 from riskframe.sources import requests as rq
 from riskframe.sources.artifacts import path_exists
 from riskframe.sources.tables import APPLICANT_FIELDS
@@ -42,7 +43,8 @@ def score_request_batch(spark: SparkSession, requests: DataFrame, model: md.Save
     from riskframe.plans.scoring import score_raw_applicants
 
     parsed = rq.parse_score_requests(requests)
-    checked = va.validate_text(parsed, ["request_id", "position", "received_at"])
+    # Both results start from the stored rows, so bodies are parsed once.
+    checked = materialize(va.validate_text(parsed, ["request_id", "position", "received_at"]))
     bad = checked.where(~F.col("is_valid")).select("request_id", "position", "received_at", "errors")
     good = checked.where("is_valid").select("request_id", "position", "received_at", *APPLICANT_FIELDS)
     scored = score_raw_applicants(spark, model, good, ["request_id", "position", "received_at"], cutoffs)

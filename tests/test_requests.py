@@ -4,7 +4,7 @@ import json
 from datetime import datetime
 
 from riskframe.operators.validation import validate_text
-from riskframe.sources.requests import REQUEST_KEYS, parse_body
+from riskframe.sources.requests import REQUEST_KEYS, parse_body, parse_score_requests
 from riskframe.sources.tables import APPLICANT_FIELDS
 from riskframe.streaming import requests
 from riskframe.streaming.requests import first_deliveries
@@ -28,6 +28,19 @@ def test_white_space_around_numbers(spark):
     assert checked.is_valid and checked.age == 42
 
 
+def test_bodies_are_parsed_once(spark):
+    rows = [
+        (1, "/score", '{"age": 42.0}'), (2, "/score", '{"age": '), (3, "/score/batch", '{"applicants": []}'),
+        (4, "/score/batch", '{"applicants": [{}, {"age": "x"}]}'), (1, "/score", '{"age": 42.0}'), (5, None, None),
+    ]
+    requests = spark.createDataFrame([(i, datetime(2026, 1, 1), r, b) for i, r, b in rows], "request_id long, received_at timestamp, route string, body string")
+    parsed = parse_score_requests(requests)
+    got = sorted(((r.request_id, r.position, r.body_ok, r.age) for r in parsed.collect()), key=str)
+    assert got == [(1, 0, True, "42.0"), (2, None, False, None), (4, 0, True, None), (4, 1, True, "x"), (5, None, False, None)]
+    plan = validate_text(parsed, ["request_id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_late_requests_stay_and_copies_go(spark, tmp_path):
     def batch(*rows):
         return spark.createDataFrame([(i, datetime(2026, 1, day, 12)) for i, day in rows], "request_id long, received_at timestamp")
