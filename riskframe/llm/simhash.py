@@ -53,21 +53,21 @@ def blocks(bits: int) -> list[int]:
     return [width + (i < more) for i in range(bits + 1)]
 
 
-def trie_join(values: np.ndarray, widths: list[int]) -> np.ndarray:
-    """Pairs of positions in sorted, distinct ``values`` that differ in fewer bits than there are blocks.
+def trie_join(values: np.ndarray, widths: list[int]) -> Iterator[np.ndarray]:
+    """Some at a time, pairs of positions in sorted, distinct ``values`` that differ in fewer bits than there are blocks.
 
     ``widths`` are the block widths from the top bit down; pairs that differ in the
     first n blocks by n bits or more are left to another leading block.
     """
     if not len(values):
-        return np.zeros((2, 0), int)
+        return
     allowed = np.repeat(np.arange(len(widths)), widths)
     top = values >> np.uint64(64 - widths[0])
     first = np.flatnonzero(np.concatenate(([True], top[1:] != top[:-1])))
     last = np.append(first[1:], len(values))
     # A node is a range of values; a pair holds two of them and the differing bits so far.
     root = np.stack([first, last, first, last, np.zeros_like(first)])
-    waiting, found = [(widths[0], root[:, last - first > 1])], []
+    waiting = [(widths[0], root[:, last - first > 1])]
     while waiting:
         depth, pairs = waiting.pop()
         if pairs.shape[1] > FRONTIER:
@@ -78,7 +78,7 @@ def trie_join(values: np.ndarray, widths: list[int]) -> np.ndarray:
         if single.any():
             i, j = a0[single], b0[single]
             near = np.bitwise_count(values[i] ^ values[j]) < len(widths)
-            found.append(np.stack([i[near], j[near]]))
+            yield np.stack([i[near], j[near]])
             a0, a1, b0, b1, errors = pairs[:, ~single]
         if not len(a0) or depth == 64:
             continue
@@ -100,12 +100,26 @@ def trie_join(values: np.ndarray, widths: list[int]) -> np.ndarray:
         lone = (down[0] == down[2]) & (down[1] - down[0] == 1)
         keep = (down[0] < down[1]) & (down[2] < down[3]) & (down[4] <= allowed[depth]) & ~lone
         waiting.append((depth + 1, down[:, keep]))
-    return np.concatenate(found, axis=1) if found else np.zeros((2, 0), int)
 
 
-def least_linked(n: int, pairs: np.ndarray) -> np.ndarray:
-    """For each of ``n`` positions the least position that ``pairs`` connect it with."""
-    label = np.arange(n)
+def least_linked(n: int, found: Iterator[np.ndarray]) -> np.ndarray:
+    """For each of ``n`` positions the least position that the pairs in ``found`` connect it with.
+
+    Pairs are merged whenever about ``FRONTIER`` of them wait, however many there are in all.
+    """
+    label, waiting, size = np.arange(n), [], 0
+    for pairs in found:
+        waiting.append(pairs)
+        size += pairs.shape[1]
+        if size > FRONTIER:
+            label, waiting, size = merged(label, waiting), [], 0
+    return merged(label, waiting)
+
+
+def merged(label: np.ndarray, found: list[np.ndarray]) -> np.ndarray:
+    """The least position connected with each one, by ``label`` so far and more pairs."""
+    pairs = np.concatenate([np.stack([np.arange(len(label)), label]), *found], axis=1)
+    label = label.copy()
     while True:
         before = label.copy()
         least = np.minimum(label[pairs[0]], label[pairs[1]])
