@@ -17,11 +17,16 @@ Rows never meet by their group alone: boundaries reach them through
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import ship_package
+
 ROWS_PER_BUCKET = 200_000
 # Finest split of one group, a power of two (the bucket search halves it).
 MAX_BUCKETS = 4096
@@ -179,25 +184,90 @@ def positions(
     return out.withColumn(name, (F.col("cum__one") - 1).cast("long")).drop("_one", "cum__one")
 
 
-def exact_quantiles(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    probs: dict[str, float],
-) -> DataFrame:
-    """Exact quantiles by linear interpolation at ``q (n - 1)`` of the sorted
-    non-null values, one row per group with a column per entry of ``probs``.
+# Bits of a value's order key that each scan of the selection settles, from the top.
+DIGITS = (13, 13, 13, 13, 12)
+
 
-    Values are first counted per distinct value (a map-side combined
-    aggregation), so repeated values cost nothing; ranks then come from
-    :func:`running_totals`.  Groups without values are absent.
+def order_keys(values: np.ndarray) -> np.ndarray:
+    """Unsigned whole numbers in the order of the doubles ``values``, one for each different value."""
+    bits = (values + 0.0).view(np.int64)  # adding zero turns -0.0 into 0.0
+    return np.where(bits < 0, ~bits, bits ^ np.int64(-(2**63))).view(np.uint64)
+
+
+def value_of(key: int) -> float:
+    """The double that has this order key."""
+    bits = key ^ (1 << 63) if key >> 63 else key ^ ((1 << 64) - 1)
+    return float(np.array([bits], np.uint64).view(np.float64)[0])
+
+
+def digit_counts(
+    df: DataFrame, columns: Sequence[str], known: Sequence[set[int]], above: int, width: int
+) -> dict[tuple[int, int], dict[int, int]]:
+    """How often each next digit follows the leading bits in ``known``: (column, leading bits) -> digit -> count.
+
+    ``above`` bits are settled.  Each task hands on its counters only.
     """
-    counts = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, value_col)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    return quantiles_from_counts(counts, group_cols, value_col, "_c", probs)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for c, column in enumerate(batch.columns):
+                keys = order_keys(column.drop_null().to_numpy(zero_copy_only=False))
+                digits = ((keys >> np.uint64(64 - above - width)) & np.uint64((1 << width) - 1)).astype(np.int64)
+                for lead in known[c]:
+                    own = digits[keys >> np.uint64(64 - above) == lead] if above else digits
+                    total = totals.setdefault((c, lead), np.zeros(1 << width, np.int64))
+                    total += np.bincount(own, minlength=1 << width)
+        for (c, lead), total in totals.items():
+            digit = np.flatnonzero(total)
+            same = np.ones(len(digit), np.int64)
+            columns = [same * c, np.full(len(digit), lead, np.uint64).view(np.int64), digit, total[digit]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["c", "lead", "digit", "n"])
+
+    rows = df.select(*[F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None)).alias(f"c{i}") for i, c in enumerate(columns)])
+    found = rows.mapInArrow(count, "c long, lead long, digit long, n long").groupBy("c", "lead", "digit").agg(F.sum("n").alias("n"))
+    out: dict[tuple[int, int], dict[int, int]] = {}
+    for c, lead, digit, n in found.collect():
+        out.setdefault((c, lead), {})[digit] = n
+    return out
+
+
+def exact_quantiles(df: DataFrame, probs: dict[str, Sequence[float]]) -> dict[str, list[float | None]]:
+    """Exact quantiles of columns, by linear interpolation at ``q (n - 1)`` of the sorted known values.
+
+    ``probs`` names the shares wanted of each column; a column without values gives None.  The
+    values at the wanted ranks are found digit by digit in five scans, of which only
+    counters are shuffled: at most 8192 per scan, task and rank, however many different
+    values there are.
+    """
+    ship_package(df.sparkSession)
+    columns = list(probs)
+    counts = digit_counts(df, columns, [{0}] * len(columns), 0, DIGITS[0])
+    sizes = [sum(counts.get((c, 0), {}).values()) for c in range(len(columns))]
+    places = {(c, q): q * (sizes[c] - 1) for c, name in enumerate(columns) if sizes[c] for q in probs[name]}
+    # Per wanted rank: the leading bits of its value, and its rank among the values that share them.
+    at = {(c, rank): (0, rank) for (c, _), place in places.items() for rank in (math.floor(place), math.ceil(place))}
+    above = 0
+    for width in DIGITS:
+        if above:
+            known = [{lead for (own, _), (lead, _) in at.items() if own == c} for c in range(len(columns))]
+            counts = digit_counts(df, columns, known, above, width)
+        for (c, rank), (lead, left) in at.items():
+            for digit, n in sorted(counts[c, lead - (1 << 64) if lead >> 63 else lead].items()):
+                if left < n:
+                    break
+                left -= n
+            at[c, rank] = (lead << width | digit, left)
+        above += width
+
+    def quantile(c: int, q: float) -> float | None:
+        if (c, q) not in places:
+            return None
+        place = places[c, q]
+        low, high = (value_of(at[c, rank][0]) for rank in (math.floor(place), math.ceil(place)))
+        return low if low == high else low + (high - low) * (place - math.floor(place))
+
+    return {name: [quantile(c, q) for q in probs[name]] for c, name in enumerate(columns)}
 
 
 def quantiles_from_counts(
@@ -207,7 +277,10 @@ def quantiles_from_counts(
     count_col: str,
     probs: dict[str, float],
 ) -> DataFrame:
-    """:func:`exact_quantiles` over a table of (group, distinct value, count)."""
+    """Exact quantiles per group of a table of (group, distinct value, count), one column per entry of ``probs``.
+
+    Interpolated at ``q (n - 1)`` of the sorted values; groups without values are absent.
+    """
     work, groups = _with_group(counts.withColumnRenamed(count_col, "_c"), group_cols)
     cum = running_totals(work, groups, [value_col], ["_c"], total_prefix="_n")
     cum = cum.withColumnRenamed("_n_c", "_n").withColumn("_start", F.col("cum__c") - F.col("_c")).withColumn(

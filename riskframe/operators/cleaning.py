@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import clip_upper, safe_div
-from riskframe.functions.ranking import quantiles_from_counts, value_mode
-from riskframe.session import materialize
+from riskframe.functions.ranking import exact_quantiles, value_mode
 from riskframe.sources.tables import APPLICANT_FIELDS, PAST_DUE_COLUMNS
 
 UTILIZATION_CAP = 1.0
@@ -82,9 +81,8 @@ def statistics_table(df: DataFrame) -> DataFrame:
     learned from the rows with a positive age (exact median, smallest mode,
     interpolated 99th percentile).
 
-    The kept rows are scanned once into counts per (column, distinct value);
-    the median, the mode and the percentile are read off that table, which is
-    checkpointed because three steps share it.
+    The median and the percentile are found by counting digits of the values, so that only
+    counters are shuffled.
     """
     kept = keep_valid_age(df)
     counts = df.agg(
@@ -92,35 +90,13 @@ def statistics_table(df: DataFrame) -> DataFrame:
         F.count_if(F.col("age") > 0).alias("rows_kept"),
         F.count_if((F.col("age") > 0) & F.col("monthly_income").isNull()).alias("income_missing"),
     )
-    cols = ["monthly_income", "debt_ratio", "dependents"]
-    long = kept.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "column", "value")
-    values = materialize(
-        long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
-    )
-    qs = quantiles_from_counts(
-        values.where(F.col("column") != "dependents"), ["column"], "value", "c",
-        {"p50": 0.5, "p99": DEBT_RATIO_QUANTILE},
-    )
-    stats = qs.agg(
-        F.max(F.when(F.col("column") == "monthly_income", F.col("p50"))).alias("income_fill"),
-        F.max(F.when(F.col("column") == "debt_ratio", F.col("p99"))).alias("debt_cap"),
-    )
-    mode = values.where(F.col("column") == "dependents").agg(
-        F.min(F.struct((-F.col("c")).alias("k"), F.col("value").alias("v"))).alias("_m")
-    ).select(F.col("_m.v").alias("dependents_fill"))
-    k = F.lit(0)
-    out = (
-        counts.withColumn("_k", k)
-        .join(stats.withColumn("_k", k), "_k", "left")
-        .join(mode.withColumn("_k", k), "_k", "left")
-    )
-    return out.select(
-        "rows_in",
-        "rows_kept",
-        "income_missing",
-        F.coalesce(F.col("income_fill"), F.lit(0.0)).alias("income_fill"),
-        F.coalesce(F.col("dependents_fill"), F.lit(0.0)).alias("dependents_fill"),
-        F.col("debt_cap").cast("double").alias("debt_cap"),
+    found = exact_quantiles(kept, {"monthly_income": [0.5], "debt_ratio": [DEBT_RATIO_QUANTILE]})
+    mode = value_mode(kept.select(F.col("dependents").cast("double")), [], "dependents").first()
+    return counts.select(
+        "*",
+        F.lit(found["monthly_income"][0] or 0.0).alias("income_fill"),
+        F.lit((mode and mode.dependents) or 0.0).alias("dependents_fill"),
+        F.lit(found["debt_ratio"][0]).cast("double").alias("debt_cap"),
     )
 
 

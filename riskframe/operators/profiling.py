@@ -8,14 +8,17 @@ with sketch-based variants for tables too large to rank.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import round_to
-from riskframe.functions.ranking import join_group_facts, quantiles_from_counts
-from riskframe.session import materialize
+from riskframe.functions.ranking import exact_quantiles, join_group_facts, quantiles_from_counts
+from riskframe.session import materialize, ship_package
 from riskframe.sources.tables import PAST_DUE_COLUMNS
 
 LABEL = "serious_dlq_2yrs"
@@ -75,25 +78,21 @@ def missing_ranking(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max per column.
 
-    The table is scanned once into counts per (column, distinct value),
-    checkpointed; moments (two-pass: mean, then squared deviations),
-    extremes and quartiles are all read from that table.
+    Moments take one aggregation; quartiles are found by counting digits of the values
+    (:func:`riskframe.functions.ranking.exact_quantiles`), so no value is shuffled.
     """
     long = long_values(df, columns).where(F.col("value").isNotNull())
-    counts = materialize(long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c")))
-    first = counts.groupBy("column").agg(
-        F.sum("c").alias("count"),
-        (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"),
+    moments = long.groupBy("column").agg(
+        F.count("*").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    dev = join_group_facts(counts, first.select("column", F.col("mean").alias("_m")), ["column"], "value").groupBy("column").agg(
-        F.sum(F.col("c") * F.pow(F.col("value") - F.col("_m"), 2)).alias("_ss")
+    quartiles = exact_quantiles(df, {c: (0.25, 0.5, 0.75) for c in columns})
+    qs = df.sparkSession.createDataFrame(
+        [(c, *q) for c, q in quartiles.items()], "column string, p25 double, p50 double, p75 double"
     )
-    moments = first.join(dev, "column").withColumn(
-        "std", F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
-    ).drop("_ss")
-    qs = quantiles_from_counts(counts, ["column"], "value", "c", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     return _describe_out(df, columns, moments, qs)
 
 
@@ -153,32 +152,49 @@ def class_balance(df: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Co-moments of column pairs on pairwise-complete rows.
+    """Correlation of column pairs on pairwise-complete rows: a, b, n, corr.
 
-    Each row is expanded into one (a, b, x, y) entry per pair inside the map
-    stage and aggregated by pair with map-side partial aggregation, so the
-    shuffle carries one partial row per pair and task.  Output: a, b, n,
-    corr (NULL when n < 2 or either column is constant on those rows).
+    Each task adds its rows to one set of co-moments of all columns by matrix products, with
+    missing values masked out pair by pair, and hands on one row per pair.  ``corr`` is null
+    when n < 2 or either column is constant on those rows.
     """
-    arr = F.array(
-        *[
-            F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(_q(a)).cast("double").alias("x"), F.col(_q(b)).cast("double").alias("y"))
-            for a, b in pairs
-        ]
-    )
-    long = df.select(F.inline(arr)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    g = long.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-    )
-    corr = F.when(
-        (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
-    )
-    grid = df.sparkSession.createDataFrame(list(pairs), "a string, b string")
-    out = grid.join(g, ["a", "b"], "left")
-    return out.select("a", "b", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), corr.alias("corr"))
+    ship_package(df.sparkSession)
+    names = list(dict.fromkeys(c for pair in pairs for c in pair))
+    values = df.select(*[F.nanvl(F.col(_q(c)).cast("double"), F.lit(None)).alias(f"c{i}") for i, c in enumerate(names)])
+    # Moments are taken about the means, so that large values don't swallow small differences.
+    centre = np.array([m or 0.0 for m in values.agg(*[F.avg(c) for c in values.columns]).first()])
+    sums = ["n", "sx", "sy", "xx", "yy", "xy"]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = (len(names), len(names))
+        total, low, high = np.zeros((len(sums), *size)), np.full(size, np.inf), np.full(size, -np.inf)
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns], axis=1) - centre
+            known = ~np.isnan(x)
+            present, x = known.astype(float), np.where(known, x, 0.0)
+            sx, xx = x.T @ present, (x * x).T @ present
+            total += np.stack([present.T @ present, sx, sx.T, xx, xx.T, x.T @ x])
+            for j in range(len(names) if len(x) else 0):
+                both = known & known[:, j : j + 1]
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0))
+        a, b = np.indices(size)
+        columns = [a.ravel(), b.ravel(), *(t.ravel() for t in total), low.ravel(), high.ravel()]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "j", *sums, "low", "high"])
+
+    partial = values.mapInArrow(add_up, f"i long, j long, {', '.join(f'{s} double' for s in sums)}, low double, high double")
+    all_rows = partial.groupBy("i", "j").agg(*[F.sum(s).alias(s) for s in sums], F.min("low").alias("low"), F.max("high").alias("high"))
+    found = {(r.i, r.j): r for r in all_rows.collect()}  # one row per pair of columns
+
+    def correlation(a: str, b: str) -> tuple[int, float | None]:
+        i, j = names.index(a), names.index(b)
+        r, mirrored = found.get((i, j)), found.get((j, i))
+        if r is None or r.n < 2 or r.low == r.high or mirrored.low == mirrored.high:
+            return int(r.n) if r else 0, None
+        sxx, syy, sxy = r.xx - r.sx**2 / r.n, r.yy - r.sy**2 / r.n, r.xy - r.sx * r.sy / r.n
+        return int(r.n), sxy / math.sqrt(sxx * syy) if sxx > 0 and syy > 0 else None
+
+    return df.sparkSession.createDataFrame([(a, b, *correlation(a, b)) for a, b in pairs], "a string, b string, n long, corr double")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -207,8 +223,9 @@ def histogram_by_class(df: DataFrame, value: str = "age", label: str = LABEL, bi
     """Equal-width density histogram of ``value`` per class over the class's
     own range; empty bins included, the maximum in the last bin."""
     v = F.col(value).cast("double")
-    rows = df.where(F.col(value).isNotNull()).select(F.col(label).alias("label"), v.alias("v"))
-    rng = rows.groupBy("label").agg(F.min("v").alias("_lo0"), F.max("v").alias("_hi0"), F.count(F.lit(1)).alias("_n"))
+    # Equal values are counted first: only those counts meet the range of their class.
+    rows = df.where(F.col(value).isNotNull()).groupBy(F.col(label).alias("label"), v.alias("v")).agg(F.count("*").alias("_c"))
+    rng = rows.groupBy("label").agg(F.min("v").alias("_lo0"), F.max("v").alias("_hi0"), F.sum("_c").alias("_n"))
     same = F.col("_hi0") == F.col("_lo0")
     rng = rng.select(
         "label",
@@ -218,7 +235,7 @@ def histogram_by_class(df: DataFrame, value: str = "age", label: str = LABEL, bi
     )
     b = F.floor((F.col("v") - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo")))
     b = F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1)).cast("int")
-    counts = rows.join(rng, "label").groupBy("label", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = join_group_facts(rows, rng, ["label"], "v").groupBy("label", b.alias("bin")).agg(F.sum("_c").alias("count"))
     grid = rng.select("label", "_lo", "_hi", "_n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     w = (F.col("_hi") - F.col("_lo")) / bins
     out = grid.join(counts, ["label", "bin"], "left")

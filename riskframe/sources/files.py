@@ -17,7 +17,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType, **options
 
     Unless an option says otherwise there is a header line, fields are separated by commas,
     text may stand in double quotes (doubled inside), may hold line breaks there, and an
-    empty field is missing, quoted or not; with another ``nullValue`` it is an empty text.  Files with quoted line breaks can't be split, so
+    empty field is missing; with another ``nullValue``, a quoted one is an empty text.  Files with quoted line breaks can't be split, so
     pass ``multiLine=False`` for large files that have none.  A missing path raises
     ``FileNotFoundError``.
     """

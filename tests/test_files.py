@@ -13,7 +13,7 @@ def test_usual_and_own_options(spark, tmp_path):
     assert rows == {1: 'a "b", \\ c\nnext', 2: None, 3: None, 4: " x "}
     (tmp_path / "b.csv").write_text("1|-|'a|b'\n2|7|-\n")
     marked = read_csv(spark, str(tmp_path / "a.csv"), "id int, text string", nullValue="?").collect()
-    assert {r.id: r.text for r in marked if r.id in (2, 3)} == {2: "", 3: ""}
+    assert {r.id: r.text for r in marked if r.id in (2, 3)} == {2: None, 3: ""}
     own = {"header": False, "sep": "|", "quote": "'", "nullValue": "-"}
     assert [tuple(r) for r in read_csv(spark, str(tmp_path / "b.csv"), "id int, n int, text string", **own).collect()] == [(1, None, "a|b"), (2, 7, None)]
     with pytest.raises(FileNotFoundError):
