@@ -30,8 +30,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that at least three share, but for one copy."""
-    kept = drop_repeated_lines(docs)
+    """All documents, without the lines that at least three share, but for one copy.
+
+    Each row is a document of its own, whatever its id.
+    """
+    numbered = stored(docs.withColumn("number", F.monotonically_increasing_id()), "numbered-documents")
+    kept = drop_repeated_lines(numbered, id_col="number")
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -59,8 +63,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of the remaining documents stands in the training sequences."""
-    return pack_documents(spark, docs)
+    """Where each piece of the remaining documents stands in the training sequences.
+
+    ``text_sha256`` tells documents apart that share an id or have none.
+    """
+    key = F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
+    packed = pack_documents(spark, docs.select(key.alias("doc_id"), "text"))
+    return packed.select("doc_id.*", *[c for c in packed.columns if c != "doc_id"])
 
 
 STAGES = [
