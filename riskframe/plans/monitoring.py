@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import evaluation as ev
 from riskframe.operators import fairness as fa
 from riskframe.session import dataset_tag, work_dir
-from riskframe.sources.artifacts import latest_version, save_table
+from riskframe.sources.artifacts import save_table
 from riskframe.sources.tables import score_log
 
 DEFAULT_MODEL_VERSION = "gbt-2026.01"
@@ -132,21 +132,12 @@ def _cutoff_folder(spark: SparkSession, root: str) -> str:
 
 
 def fair_thresholds(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
-    """Calibrated approval cut-off per model version and age band; the table is
-    stored for :func:`read_group_cutoffs`."""
+    """Calibrated approval cut-off per model version and age band;
+    the table is stored."""
     out = fa.fair_thresholds(_grouped_eval_rows(spark, root))
     return save_table(out, _cutoff_folder(spark, root), partition_by=("model_version",)) if write else out
 
 
-def read_group_cutoffs(spark: SparkSession, root: str, model_version: str) -> DataFrame:
-    """The stored cut-offs of one logged model version; empty when there are none."""
-    path = latest_version(spark, _cutoff_folder(spark, root))
-    if path is None:
-        return spark.createDataFrame([], fa.CUTOFF_SCHEMA)
-    table = spark.read.schema("model_version string, age_group string, cut_off double").parquet(path)
-    return table.where(F.col("model_version") == model_version).select("age_group", "cut_off")
-
-
 def post_calibration_audit(spark: SparkSession, root: str) -> DataFrame:
     """Disparate impact and parity re-tested with the calibrated cut-offs."""
     return fa.post_calibration_audit(_grouped_eval_rows(spark, root))

@@ -154,4 +154,19 @@ def test_enriched(spark, sf001):
 
 def test_logistic_baseline_optimum(spark, sf001):
     coef = mm.train_logistic_baseline(spark, sf001).toPandas()
-    assert list(coef.feature)[-1] == "(intercept)" and len(coef) == 18
+    assert list(coef.feature) == [*mm.FEATURES, "(intercept)"]
+    train = pm.read_split(spark, sf001, "train").toPandas()
+    x = np.column_stack([train[mm.FEATURES].astype(float).fillna(0.0), np.ones(len(train))])
+    y, beta = train.label.to_numpy(float), coef.coefficient.to_numpy()
+    weight = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (1 - y).sum()))
+    # At the optimum the penalised log-loss has no slope in any direction.
+    penalty = np.where(coef.feature == "(intercept)", 0.0, beta)
+    slope = (weight * (1 / (1 + np.exp(-x @ beta)) - y)) @ x + penalty
+    assert (np.abs(slope) < 1e-3 * (weight @ np.abs(x) + 1)).all()
+
+
+def test_cross_validation_scores_held_out_rows(spark, sf001):
+    out = mm.cross_validated_auc(spark, sf001, k=3, params=md.BoostParams(n_trees=12, max_depth=3)).toPandas()
+    assert sorted(out.fold) == [0, 1, 2] and np.allclose(out.mean_auc, out.auc.mean())
+    assert (out.train_rows + out.test_rows).nunique() == 1 and out.test_rows.sum() == pm.union_train_val(spark, sf001).count()
+    assert out.mean_auc.iloc[0] > 0.65
