@@ -18,6 +18,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.ranking import join_group_facts
 from riskframe.operators import cleaning as cl
 from riskframe.operators import evaluation as ev
 from riskframe.operators import explain as ex
@@ -478,7 +479,7 @@ def shap_effect_profile(spark: SparkSession, root: str, bins: int = 10) -> DataF
     model = primary_model(spark, root)
     long = ex.shap_long(spark, model, _test_features(spark, root), "applicant_id").where(F.col("value").isNotNull())
     rng = long.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    j = long.join(rng, "feature")
+    j = join_group_facts(long, rng, ["feature"], "applicant_id")
     width = (F.col("_hi") - F.col("_lo")) / bins
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
         F.least(F.floor((F.col("value") - F.col("_lo")) / width), F.lit(bins - 1))
