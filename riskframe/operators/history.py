@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -330,70 +331,76 @@ def align_features(df: DataFrame, features: list[str] = ENRICHED_FEATURES) -> Da
 
 
 # ----------------------------------------------------------------------------
-# Mergeable partial state, for incremental updates of the feature table.
+# Mergeable state, for incremental updates of the feature table.
 
 
-def _partial_cols(f: Feature) -> list[tuple[str, Column, str]]:
-    """(state column, per-batch aggregate, merge function) for one feature."""
-    e = f.expr()
-    n = f.name
+def _state_columns(f: Feature) -> list[tuple[str, str, str, Column | None]]:
+    """(state column, type, merge function, aggregate of new rows) for one feature.
+
+    Distinct ids are counted from a table of the ids seen so far, not from new rows.
+    """
+    e, n = f.expr(), f.name
     if f.kind == "count":
-        return [(f"{n}__c", F.count(e), "sum")]
+        return [(f"{n}__c", "bigint", "sum", F.count(e))]
     if f.kind == "avg":
-        return [(f"{n}__s", F.sum(e.cast("double")), "sum"), (f"{n}__c", F.count(e), "sum")]
+        return [(f"{n}__s", "double", "sum", F.sum(e.cast("double"))), (f"{n}__c", "bigint", "sum", F.count(e))]
     if f.kind == "max":
-        return [(f"{n}__m", F.max(e), "max")]
+        return [(f"{n}__m", f.dtype, "max", F.max(e))]
+    rows = (f"{n}__n", "bigint", "sum", F.count(F.lit(1)))
     if f.kind == "share":
-        return [
-            (f"{n}__s", F.sum(F.when(e, F.lit(1)).otherwise(F.lit(0))), "sum"),
-            (f"{n}__n", F.count(F.lit(1)), "sum"),
-        ]
+        return [(f"{n}__s", "bigint", "sum", F.count_if(e)), rows]
     if f.kind == "distinct":
-        return []
+        return [(f"{n}__d", "bigint", "sum", None), rows]
     raise ValueError(f.kind)
 
 
-def partial_state(history: DataFrame, name: str) -> DataFrame:
-    """Mergeable per-applicant partial aggregates of one batch of rows."""
-    cols = [c.alias(col) for f in ROLLUPS[name][1] for col, c, _ in _partial_cols(f)]
-    cols.append(F.count(F.lit(1)).alias("_rows"))
-    return history.groupBy(KEY).agg(*cols)
+def _all_state() -> list[tuple[str, str, str, Column | None]]:
+    return [c for r in ROLLUP_ORDER for f in ROLLUPS[r][1] for c in _state_columns(f)]
 
 
-def merge_state(state: DataFrame, name: str) -> DataFrame:
-    """Combine several partial rows per applicant into one."""
-    cols = []
-    for f in ROLLUPS[name][1]:
-        for col, _, how in _partial_cols(f):
-            cols.append((F.sum(col) if how == "sum" else F.max(col)).alias(col))
-    cols.append(F.sum("_rows").alias("_rows"))
-    return state.groupBy(KEY).agg(*cols)
-
-
-def distinct_ids(history: DataFrame, name: str) -> DataFrame | None:
-    """(key, feature, id) triples for the distinct-count features, or None."""
-    feats = [f for f in ROLLUPS[name][1] if f.kind == "distinct"]
-    if not feats:
-        return None
+def partial_state(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """Mergeable aggregates of some history rows: one row per applicant and source.
+
+    Sources may be missing from ``histories``; their columns are NULL.
+    """
+    parts = []
+    for r, rows in histories.items():
+        own = {n: agg.cast(t).alias(n) for f in ROLLUPS[r][1] for n, t, _, agg in _state_columns(f) if agg is not None}
+        found = rows.groupBy(KEY).agg(*own.values())
+        parts.append(found.select(KEY, *[F.col(n) if n in own else F.lit(None).cast(t).alias(n) for n, t, _, _ in _all_state()]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def distinct_ids(histories: Mapping[str, DataFrame]) -> DataFrame | None:
+    """(applicant, feature, id) of the features that count distinct ids, each once."""
     parts = [
-        history.where(f.expr().isNotNull()).select(KEY, F.lit(f.name).alias("feature"), f.expr().cast("bigint").alias("id"))
-        for f in feats
+        rows.select(KEY, F.lit(f.name).alias("feature"), f.expr().cast("bigint").alias("id")).where("id is not null")
+        for r, rows in histories.items()
+        for f in ROLLUPS[r][1]
+        if f.kind == "distinct"
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    return reduce(DataFrame.unionByName, parts).distinct() if parts else None
 
 
-def finish_state(state: DataFrame, name: str, ids: DataFrame | None = None) -> DataFrame:
-    """Features from merged partial state (and distinct-id sets)."""
-    feats = ROLLUPS[name][1]
-    out = state
-    if ids is not None:
-        counts = ids.groupBy(KEY).pivot("feature", [f.name for f in feats if f.kind == "distinct"]).count()
-        out = out.join(counts, KEY, "left")
-    cols = [F.col(KEY)]
-    for f in feats:
+def id_state(new_ids: DataFrame) -> DataFrame:
+    """The state that ids add which weren't seen before; rows as of :func:`partial_state`."""
+    counts = {
+        f"{f.name}__d": F.count_if(F.col("feature") == f.name).alias(f"{f.name}__d")
+        for r in ROLLUP_ORDER for f in ROLLUPS[r][1] if f.kind == "distinct"
+    }
+    found = new_ids.groupBy(KEY).agg(*counts.values())
+    return found.select(KEY, *[F.col(n) if n in counts else F.lit(None).cast(t).alias(n) for n, t, _, _ in _all_state()])
+
+
+def merge_state(state: DataFrame, by: list[str]) -> DataFrame:
+    """Several state rows per applicant combined into one."""
+    return state.groupBy(*by).agg(*[(F.sum if how == "sum" else F.max)(n).alias(n) for n, _, how, _ in _all_state()])
+
+
+def finish_state(state: DataFrame) -> DataFrame:
+    """Merged state with the 32 features beside it."""
+    out = {}
+    for f in (f for r in ROLLUP_ORDER for f in ROLLUPS[r][1]):
         n = f.name
         if f.kind == "count":
             v = F.col(f"{n}__c")
@@ -404,6 +411,6 @@ def finish_state(state: DataFrame, name: str, ids: DataFrame | None = None) -> D
         elif f.kind == "share":
             v = F.col(f"{n}__s") / F.col(f"{n}__n")
         else:
-            v = F.coalesce(F.col(n), F.lit(0))
-        cols.append(v.cast(f.dtype).alias(n))
-    return out.select(*cols)
+            v = F.when(F.col(f"{n}__n") > 0, F.coalesce(f"{n}__d", F.lit(0)))
+        out[n] = v.cast(f.dtype)
+    return state.withColumns(out)

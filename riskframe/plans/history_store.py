@@ -1,13 +1,9 @@
 """A stored per-applicant history feature table, kept current batch by batch.
 
-Each incoming batch of history rows is reduced to mergeable partial state
-(sums, counts, maxima per applicant, and the distinct earlier-loan and
-bureau ids) and written under its batch number, so writing a batch again
-replaces its own state instead of adding to it.  The features of the
-applicants a batch touches are then recomputed from all state of those
-applicants and merged into the feature table by applicant; untouched
-applicants keep their rows.  Applied batch numbers are logged, and a batch
-already in the log is skipped.
+A batch of history rows is reduced to mergeable state (sums, counts, maxima) per
+applicant and merged into the buckets of the applicants it touches.  The ids of
+earlier loans and bureau credits seen so far are a table of their own, spread over
+its buckets by applicant and id, since only new ids may count.
 """
 
 from __future__ import annotations
@@ -15,74 +11,51 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.operators import history as hi
-from riskframe.sources.artifacts import path_exists
-from riskframe.sources.sinks import read_keyed, upsert
+from riskframe.sources.buckets import BUCKET_ROWS, BucketStore
 
 KEY = hi.KEY
 
 
-def applied_batches(spark: SparkSession, store: str) -> set[int]:
-    path = f"{store}/applied"
-    if not path_exists(spark, path):
-        return set()
-    return {r.batch for r in spark.read.parquet(path).select("batch").collect()}
+def merge_history(store: BucketStore, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Merge history rows into the tables of an open store, without committing them.
 
-
-def apply_batch(spark: SparkSession, store: str, batch: int, tables: Mapping[str, DataFrame]) -> bool:
-    """Merge one numbered batch of history rows into the store.
+    Returns the features of the rewritten buckets, which hold every applicant in ``tables``.
+    """
+    state = hi.partial_state(tables)
+    ids = hi.distinct_ids(tables)
+    if ids is not None:
+        now = store.version + 1
+        seen = store.merge(
+            "ids",
+            ids.withColumn("since", F.lit(now)),
+            [KEY, "feature", "id"],
+            lambda rows, by: rows.groupBy(*by).agg(F.min("since").alias("since")),
+        )
+        state = state.unionByName(hi.id_state(seen.where(F.col("since") == now)))
+    return store.merge("applicants", state, [KEY], lambda rows, by: hi.finish_state(hi.merge_state(rows, by)))
+
+
+def apply_batch(
+    spark: SparkSession, folder: str, batch: int, tables: Mapping[str, DataFrame], bucket_rows: int = BUCKET_ROWS
+) -> bool:
+    """Merge one numbered batch of history rows into the store at ``folder``.
 
     ``tables`` maps rollup names (installments, cards, pos, previous,
     bureau) to that batch's rows; missing names mean no rows.  Returns False
     when the batch was applied before.
     """
-    if batch in applied_batches(spark, store):
-        return False
-    touched = None
-    for r, df in tables.items():
-        part = hi.partial_state(df, r)
-        part.write.mode("overwrite").parquet(f"{store}/state_{r}/batch={batch}")
-        ids = hi.distinct_ids(df, r)
-        if ids is not None:
-            ids.write.mode("overwrite").parquet(f"{store}/ids_{r}/batch={batch}")
-        keys = df.select(KEY).distinct()
-        touched = keys if touched is None else touched.unionByName(keys).distinct()
-    if touched is None:
+    store = BucketStore(spark, folder, bucket_rows)
+    if batch in store.applied:
         return False
-    touched = touched.cache()
-    parts = {}
-    for r in hi.ROLLUP_ORDER:
-        sp = f"{store}/state_{r}"
-        if not path_exists(spark, sp):
-            parts[r] = spark.createDataFrame([], hi.rollup(tables_schema_stub(spark, r), r).schema)
-            continue
-        state = spark.read.parquet(sp).drop("batch").join(touched, KEY, "left_semi")
-        merged = hi.merge_state(state, r)
-        ids = None
-        ip = f"{store}/ids_{r}"
-        if path_exists(spark, ip):
-            ids = spark.read.parquet(ip).drop("batch").join(touched, KEY, "left_semi").distinct()
-        parts[r] = hi.finish_state(merged, r, ids)
-    features = hi.combine_rollups(parts)
-    upsert(spark, features, f"{store}/features", [KEY])
-    touched.unpersist()
-    spark.createDataFrame([(int(batch),)], "batch int").write.mode("append").parquet(f"{store}/applied")
+    if tables:
+        merge_history(store, tables)
+    store.commit(batch)
     return True
 
 
-def tables_schema_stub(spark: SparkSession, rollup: str) -> DataFrame:
-    """An empty frame with the columns a rollup reads, for rollups with no state yet."""
-    cols = {
-        "installments": "SK_ID_CURR bigint, DAYS_ENTRY_PAYMENT double, DAYS_INSTALMENT double, AMT_PAYMENT double, AMT_INSTALMENT double",
-        "cards": "SK_ID_CURR bigint, MONTHS_BALANCE bigint, AMT_BALANCE double, AMT_CREDIT_LIMIT_ACTUAL double, AMT_DRAWINGS_CURRENT double, AMT_DRAWINGS_ATM_CURRENT double, AMT_PAYMENT_CURRENT double, SK_DPD bigint",
-        "pos": "SK_ID_CURR bigint, MONTHS_BALANCE bigint, NAME_CONTRACT_STATUS string, SK_DPD bigint, CNT_INSTALMENT_FUTURE double",
-        "previous": "SK_ID_CURR bigint, SK_ID_PREV bigint, NAME_CONTRACT_STATUS string, AMT_CREDIT double, AMT_ANNUITY double",
-        "bureau": "SK_ID_CURR bigint, SK_ID_BUREAU bigint, CREDIT_ACTIVE string, CREDIT_DAY_OVERDUE bigint, AMT_CREDIT_SUM double, AMT_CREDIT_MAX_OVERDUE double, AMT_CREDIT_SUM_DEBT double",
-    }[rollup]
-    return spark.createDataFrame([], cols)
-
-
-def read_features(spark: SparkSession, store: str) -> DataFrame:
+def read_features(spark: SparkSession, folder: str) -> DataFrame:
     """The stored feature table, columns in rollup order."""
-    return read_keyed(spark, f"{store}/features").select(KEY, *hi.HISTORY_FEATURES)
+    return BucketStore(spark, folder).read("applicants").select(KEY, *hi.HISTORY_FEATURES)
