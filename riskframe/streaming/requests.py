@@ -3,8 +3,8 @@
 Each micro-batch parses the request bodies, validates the applicants and
 scores the valid ones with the saved model, cleaning statistics and group
 cut-offs; invalid applicants and bodies go to a quarantine table.  Copies of
-a request share its id and arrival time: the ids of earlier batches are kept by
-arrival day, and a batch is compared with its own days only, however late it is.
+a request share its id: the ids seen so far are keyed state of the stream, so a batch
+looks up its own ids only, however late it is, and a restart knows them again.
 Both outputs are written per micro-batch into a folder named
 after the batch id, so a batch replayed after a failure overwrites its own
 output instead of adding to it.
@@ -20,8 +20,8 @@ from riskframe.operators import modeling as md
 from riskframe.operators import validation as va
 from riskframe.session import materialize
 from riskframe.sources import requests as rq
-from riskframe.sources.artifacts import path_exists
 from riskframe.sources.tables import APPLICANT_FIELDS
+from riskframe.streaming.monitor import ROCKSDB
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -51,24 +51,6 @@ def score_request_batch(spark: SparkSession, requests: DataFrame, model: md.Save
     return scored.select(*OUTPUT_COLUMNS), bad
 
 
-def first_deliveries(batch: DataFrame, delivered: str, batch_id: int) -> DataFrame:
-    """The requests of ``batch`` that no earlier batch held, each once.
-
-    ``delivered`` is the folder of the ids seen so far; this batch's are added to it.
-    A batch that is run again replaces its own ids and keeps the same requests.
-    """
-    spark = batch.sparkSession
-    once = batch.dropDuplicates(["request_id"]).withColumn("day", F.to_date("received_at"))
-    new = once
-    if path_exists(spark, delivered):
-        days = [r.day for r in once.select("day").distinct().collect()]
-        seen = spark.read.schema("request_id long, batch long, day date").parquet(delivered)
-        seen = seen.where(F.col("day").isin(days) & (F.col("batch") != batch_id)).select("request_id", "day")
-        new = once.join(seen, ["request_id", "day"], "left_anti")
-    once.select("request_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{delivered}/batch={batch_id}")
-    return new.select(batch.columns)
-
-
 def run_request_stream(
     spark: SparkSession,
     source: str,
@@ -80,18 +62,18 @@ def run_request_stream(
     files_per_trigger: int = 1,
 ) -> None:
     """Consume every file now in ``source`` and stop."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     cut = cutoffs.cache()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = first_deliveries(batch.persist(), f"{checkpoint}/delivered", batch_id)
-        scored, bad = score_request_batch(batch.sparkSession, new, model, cut)
+        scored, bad = score_request_batch(batch.sparkSession, batch, model, cut)
         scored.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        batch.unpersist()
 
     q = (
-        stream.writeStream.foreachBatch(write)
+        stream.dropDuplicates(["request_id"])
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -7,7 +7,6 @@ from riskframe.operators.validation import validate_text
 from riskframe.sources.requests import REQUEST_KEYS, parse_body, parse_score_requests
 from riskframe.sources.tables import APPLICANT_FIELDS
 from riskframe.streaming import requests
-from riskframe.streaming.requests import first_deliveries
 
 
 def test_hyphen_spelling_wins_even_when_null():
@@ -41,20 +40,6 @@ def test_bodies_are_parsed_once(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
-def test_late_requests_stay_and_copies_go(spark, tmp_path):
-    def batch(*rows):
-        return spark.createDataFrame([(i, datetime(2026, 1, day, 12)) for i, day in rows], "request_id long, received_at timestamp")
-
-    def ids(rows, number):
-        return sorted(r.request_id for r in first_deliveries(rows, str(tmp_path / "delivered"), number).collect())
-
-    assert ids(batch((1, 20), (2, 20), (2, 20)), 0) == [1, 2]
-    late = batch((3, 2), (1, 20), (4, 21))
-    assert ids(late, 1) == [3, 4]
-    assert ids(late, 1) == [3, 4]  # the batch is run again after a failure
-    assert ids(batch((3, 2), (5, 1)), 2) == [5]
-
-
 def test_stream_continues_after_a_restart(spark, tmp_path, monkeypatch):
     def ids_only(_, batch, model, cutoffs):
         return batch.where("request_id % 2 = 0").select("request_id"), batch.where("request_id % 2 = 1").select("request_id")
@@ -62,9 +47,9 @@ def test_stream_continues_after_a_restart(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(requests, "score_request_batch", ids_only)
     folders = [str(tmp_path / x) for x in ("in", "out", "bad", "state")]
     cutoffs = spark.range(1)
-    for rows in ([(1, 20), (2, 20), (3, 20)], [(2, 20), (4, 1), (5, 21), (3, 20)]):
+    for rows in ([(1, 20), (2, 20), (2, 20), (3, 20)], [(2, 20), (4, 1), (5, 21), (3, 20)], [(4, 1), (1, 20), (7, 2)]):
         arrived = [(i, datetime(2026, 1, day), None, "/score", "{}") for i, day in rows]
         spark.createDataFrame(arrived, requests.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(folders[0])
         requests.run_request_stream(spark, *folders, None, cutoffs)
     kept = [sorted(r[0] for r in requests.read_outputs(spark, f).collect()) for f in folders[1:3]]
-    assert kept == [[2, 4], [1, 3, 5]]
+    assert kept == [[2, 4], [1, 3, 5, 7]]
