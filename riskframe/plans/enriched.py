@@ -23,6 +23,7 @@ from riskframe.sources.artifacts import append_run_record, latest_version, new_v
 from riskframe.sources.tables import read_table
 
 ENRICHED_VERSION = "enriched-boosted-1"
+APPLICATION_VERSION = "application-boosted-1"
 ENRICHED_PARAMS = md.BoostParams(n_trees=300, max_depth=4, learning_rate=0.05)
 HISTORY_TABLES = [hi.ROLLUPS[r][0] for r in hi.ROLLUP_ORDER]
 INPUT_TABLES = ["loan_applications", *HISTORY_TABLES]
@@ -60,8 +61,8 @@ def train_enriched_model(
     Neither arm is oversampled.  Reports test metrics at probability > 0.5,
     the F1-optimal validation threshold, the AUC difference and, for the
     enriched arm, its five most important history features.  The enriched model is
-    saved as a new version, which counts once training is done; the run record goes to
-    the run log of this data, or to ``log``.
+    saved as a new version, with the application-only one inside it; both count once
+    training is done.  The run record goes to the run log of this data, or to ``log``.
     """
     params = ENRICHED_PARAMS.with_(n_trees=n_trees, max_depth=max_depth, learning_rate=learning_rate, seed=seed)
     data = enriched_splits(spark, root, seed).cache()
@@ -70,7 +71,7 @@ def train_enriched_model(
     test = data.where(F.col("split") == "test")
     arms = {"application": hi.APPLICATION_FEATURES, "enriched": hi.ENRICHED_FEATURES}
     results = {}
-    saved = None
+    path = new_version(enriched_model_path(spark, root, params))
     for arm, feats in arms.items():
         pipe = md.fit_boosted(train, list(feats), params)
         sc_test = md.predict(pipe, test).select(F.lit(arm).alias("arm"), "label", F.col("probability").alias("score"))
@@ -78,8 +79,10 @@ def train_enriched_model(
         m = ev.classification_metrics(sc_test, ["arm"]).first()
         best = ev.best_f1_threshold(sc_val, ["arm"]).first()
         top = []
-        if arm == "enriched":
-            path = new_version(enriched_model_path(spark, root, params))
+        if arm == "application":
+            only = md.SavedModel(pipe, list(feats), APPLICATION_VERSION, "boosted_trees", None, md.boost_params_dict(params))
+            md.save_model(spark, only, f"{path}/application")
+        else:
             saved = md.save_model(
                 spark,
                 md.SavedModel(
@@ -114,7 +117,7 @@ def train_enriched_model(
         },
         params=md.boost_params_dict(params),
     )
-    stamp(spark, saved.path, mm._inputs_stamp(spark, root, INPUT_TABLES, md.boost_params_dict(params)))
+    stamp(spark, path, mm._inputs_stamp(spark, root, INPUT_TABLES, md.boost_params_dict(params)))
     schema = (
         "arm string, n_features int, test_auc double, test_precision double, test_recall double, test_f1 double, "
         "test_brier double, best_threshold double, auc_delta double, top_history_features array<string>"
@@ -132,6 +135,12 @@ def enriched_model(spark: SparkSession, root: str) -> md.SavedModel:
     return md.load_model(spark, latest_version(spark, folder, want))
 
 
+def both_models(spark: SparkSession, root: str) -> dict[str, md.SavedModel]:
+    """The application-only and the enriched model of one training."""
+    enriched = enriched_model(spark, root)
+    return {"application": md.load_model(spark, f"{enriched.path}/application"), "enriched": enriched}
+
+
 def top_alternate_features(spark: SparkSession, root: str, k: int = 10, returned: int = 5) -> DataFrame:
     """The enriched model's ten most important history features."""
     model = enriched_model(spark, root)

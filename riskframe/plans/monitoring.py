@@ -14,9 +14,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.expressions import decision, round_to
+from riskframe.operators import calibration as ca
 from riskframe.operators import evaluation as ev
 from riskframe.operators import fairness as fa
-from riskframe.session import dataset_tag, work_dir
+from riskframe.session import dataset_tag, materialize, work_dir
 from riskframe.sources.artifacts import save_table
 from riskframe.sources.tables import score_log
 
@@ -94,6 +96,22 @@ def age_group(spark: SparkSession, root: str) -> DataFrame:
     return fa.with_age_group(_log_once(spark, root).select("log_id", "age"))
 
 
+def recalibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Logged scores as default probabilities that match observed outcomes, with both decisions.
+
+    Each version's map from score to probability is stored for later scoring.
+    """
+    maps = ca.fit_score_maps(_eval_rows(spark, root))
+    rows = materialize(_log_once(spark, root).where("score is not null").select("log_id", "model_version", "score"))
+    save_table(ca.score_map_table(rows, maps), work_dir(spark, "monitoring", dataset_tag(root), "score_maps"))
+    out = ca.calibrate(rows, maps)
+    return out.select(
+        "log_id", "model_version", "score", "calibrated_score",
+        decision(F.col("score")).alias("decision"),
+        decision(round_to(F.col("calibrated_score"), 9)).alias("calibrated_decision"),
+    )
+
+
 def decide_by_group(
     spark: SparkSession,
     root: str,
