@@ -140,10 +140,11 @@ def shared_anchors(texts: DataFrame, frequent: np.ndarray, length: int) -> DataF
 
 
 def surroundings(texts: DataFrame, frequent: np.ndarray, length: int) -> DataFrame:
-    """(meet, doc, mark, first, runs, words): the words around each shared anchor of a document.
+    """(meet, doc, mark, runs, places, words): the words around each shared anchor of a document.
 
-    ``words`` holds ``runs`` runs, from word ``first`` on.  It is null where a smaller
-    document of the same block has the same words: that match is known already.
+    ``words`` holds ``runs`` runs and stands at each of ``places`` (32-bit word numbers).
+    It is null where a smaller document of the same block has the same words: that
+    match is known already.
     ``mark`` is a checksum of the text, which tells rows with one id apart.
     """
 
@@ -156,7 +157,7 @@ def surroundings(texts: DataFrame, frequent: np.ndarray, length: int) -> DataFra
         return marked(np.repeat(np.arange(len(lists)), counts), flat)
 
     def around(ids: list, texts: list, few: list, many: list) -> dict[str, list]:
-        out = {name: [] for name in ("meet", "doc", "mark", "first", "runs", "words")}
+        out = {name: [] for name in ("meet", "doc", "mark", "runs", "places", "words")}
         marks = np.array([zlib.crc32(t.encode("utf-8", "replace")) for t in texts], np.uint32).view(np.int32)
         docs, few, many = np.array(ids, np.int64), owned(few), owned(many)
         for group in pieces(texts, length):
@@ -169,23 +170,33 @@ def surroundings(texts: DataFrame, frequent: np.ndarray, length: int) -> DataFra
             begins = np.flatnonzero((np.diff(runs.at[seed], prepend=-1) != 0) | alone[seed])
             count = np.diff(np.append(begins, len(seed)))
             begins = seed[begins]
-            order = np.argsort(docs[runs.number[begins]], kind="stable")
+            order = np.lexsort((runs.number[begins], docs[runs.number[begins]]))
             begins, count = begins[order], count[order]
             number, word = runs.number[begins], runs.start[begins]
-            doc, first = docs[number], runs.place[begins]
 
-            data, seen, words = runs.words.data.tobytes(), {}, []
-            edges = zip(doc.tolist(), runs.words.starts[word].tolist(), runs.words.ends[word + count + length - 2].tolist())
-            for d, a, b in edges:
+            data = runs.words.data.tobytes()
+            seen, chosen, places, words = {}, [], [], []
+            starts, ends = runs.words.starts[word], runs.words.ends[word + count + length - 2]
+            edges = zip(docs[number].tolist(), number.tolist(), runs.place[begins].tolist(), starts.tolist(), ends.tolist())
+            for i, (doc, text, place, a, b) in enumerate(edges):
                 context = data[a:b]
-                words.append(None if seen.setdefault(context, d) < d else context)
+                least, holder, row = seen.get(context, (doc, -1, 0))
+                if holder != text:
+                    row = len(chosen)
+                    seen[context] = (least, text, row)
+                    chosen.append(i)
+                    places.append(bytearray())
+                    words.append(None if least < doc else context)
+                places[row] += place.to_bytes(4, "little")
+
+            begins, number, word = begins[chosen], number[chosen], word[chosen]
             known = np.array([w is None for w in words])
             whole = sequences(runs.hashes, length)[word]
             meet = np.where(alone[begins], mixed(runs.anchor[begins] ^ whole), runs.anchor[begins])
-            meet = np.where(known, mixed(doc.view(np.uint64) + mixed(first.view(np.uint64))), meet)
-            values = (meet.view(np.int64), doc, marks[number], first, count)
-            for name, column in zip(out, values):
+            meet = np.where(known, mixed(docs[number].view(np.uint64) + mixed(whole)), meet)
+            for name, column in zip(out, (meet.view(np.int64), docs[number], marks[number], count[chosen])):
                 out[name] += column.tolist()
+            out["places"] += places
             out["words"] += words
         return out
 
@@ -193,7 +204,7 @@ def surroundings(texts: DataFrame, frequent: np.ndarray, length: int) -> DataFra
     return map_columns(
         found.select("_id", "_text", "few", "many"),
         around,
-        "meet long, doc long, mark int, first int, runs int, words binary",
+        "meet long, doc long, mark int, runs int, places binary, words binary",
     )
 
 
@@ -208,7 +219,8 @@ def extended_matches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
     for batch in batches:
         if not batch.num_rows:
             continue
-        meet, doc, mark, first, runs = (batch.column(i).to_numpy() for i in range(5))
+        meet, doc, mark, runs = (batch.column(i).to_numpy() for i in range(4))
+        places = batch.column(4).to_pylist()
         known = batch.column(5).is_null().to_numpy(zero_copy_only=False)
         here = np.flatnonzero(~known)
         contexts = batch.column(5).drop_null().to_pylist()
@@ -235,9 +247,14 @@ def extended_matches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
         begins = np.flatnonzero(new)
         ends = np.append(begins[1:], len(hit))[: len(begins)] - 1
         rows = np.concatenate([row[hit[begins]], np.flatnonzero(known)])
-        start = first[rows] + np.concatenate([step[hit[begins]], np.zeros(known.sum(), np.int64)])
-        end = first[rows] + np.concatenate([step[hit[ends]] + length, runs[known] + length - 1])
-
+        start = np.concatenate([step[hit[begins]], np.zeros(known.sum(), np.int64)])
+        end = np.concatenate([step[hit[ends]], runs[known] - 1]) + length
+
+        # A match goes to every place where its document has these words.
+        at = [np.frombuffer(places[r], "<i4") for r in rows]
+        each = np.repeat(np.arange(len(rows)), [len(x) for x in at])
+        at = np.concatenate([np.zeros(0, np.int64), *at])
+        rows, start, end = rows[each], start[each] + at, end[each] + at
         order = np.argsort(doc[rows], kind="stable")
         docs = doc[rows][order]
         packed = np.stack([mark[rows], start, end], axis=1)[order].astype("<i4")
