@@ -151,6 +151,24 @@ def test_knn_hot_duplicate_vector(spark):
         assert list(got[got.applicant_id == a].sort_values("rank").neighbour_id) == ns, a
 
 
+def test_neighbours_of_copies_stay_fewer_than_the_points(spark):
+    # Made-up points: one vector is shared by 40 of them, the others are all different.
+    rows = [(i, i % 64, [float(i), 1.0]) for i in range(200)] + [(1000 + i, i % 8, [0.5, 0.5]) for i in range(40)]
+    df = spark.createDataFrame(rows, "applicant_id bigint, _salt bigint, features array<double>")
+    got = nb.nearest_copies(df, 5, "applicant_id").collect()
+    assert sorted(r._salt for r in got) == list(range(8))
+    assert {(tuple(r.features), tuple(i.applicant_id for i in r._ids)) for r in got} == {((0.5, 0.5), (1000, 1001, 1002, 1003, 1004))}
+
+
+def broadcast_joins(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+
+
+def test_points_are_not_sent_to_every_task(spark, sf001):
+    assert broadcast_joins(pm.minority_neighbours(spark, sf001)) == []
+
+
 def test_pairs_grow_with_the_points_of_a_dense_cluster(spark):
     # Made-up points: nearly all lie in one small cluster, a few far away.
     pairs = []
