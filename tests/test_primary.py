@@ -115,6 +115,11 @@ def test_oversample_balanced_and_between_parents(spark, sf001):
     assert a.equals(b)
 
 
+def test_neighbours_are_not_sent_to_every_task(spark, sf001):
+    sent = broadcast_joins(pm.oversample_minority(spark, sf001))
+    assert [line for line in sent if "neighbour_id" in line or "parent_id" in line] == []
+
+
 def test_oversample_needs_six_minority_rows(spark):
     # Made-up rows with only five minority rows.
     rows = [(i, float(i), 0) for i in range(20)] + [(100 + i, float(i), 1) for i in range(5)]
