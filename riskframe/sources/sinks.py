@@ -36,7 +36,8 @@ def upsert(
     ``updates`` must hold at most one row per key.
     """
     keys = list(keys)
-    upd = updates.withColumn(BUCKET, bucket_of(keys, n_buckets))
+    # Stored first: the steps below read the updates three times, and a stream's are costly.
+    upd = materialize(updates.withColumn(BUCKET, bucket_of(keys, n_buckets)))
     if path_exists(spark, path):
         touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
         if not touched:
@@ -44,9 +45,9 @@ def upsert(
         old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
         kept = old.join(upd.select(*keys), keys, "left_anti")
         merged = kept.unionByName(upd.select(*kept.columns))
+        merged = materialize(merged)
     else:
         merged = upd
-    merged = materialize(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
