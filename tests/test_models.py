@@ -1,9 +1,11 @@
 """Model jobs on small forests (the defaults are patched to few trees)."""
 
 import math
+from threading import Barrier
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.operators import modeling as md
 from riskframe.plans import enriched as en
@@ -170,3 +172,23 @@ def test_cross_validation_scores_held_out_rows(spark, sf001):
     assert sorted(out.fold) == [0, 1, 2] and np.allclose(out.mean_auc, out.auc.mean())
     assert (out.train_rows + out.test_rows).nunique() == 1 and out.test_rows.sum() == pm.union_train_val(spark, sf001).count()
     assert out.mean_auc.iloc[0] > 0.65
+
+
+def meet(monkeypatch, n, *names):
+    """Each fit waits until ``n`` of them have begun."""
+    begun = Barrier(n, timeout=90)
+    for name in names:
+        fit = getattr(md, name)
+        monkeypatch.setattr(md, name, lambda *args, fit=fit: (begun.wait(), fit(*args))[1])
+
+
+def test_all_folds_are_fitted_at_the_same_time(spark, monkeypatch):
+    number = F.col("id")
+    rows = spark.range(200).select(
+        number.alias("applicant_id"), (number % 5).cast("int").alias("fold"), (F.floor(number / 5) % 2).alias("label"),
+        *[(number % (i + 7)).cast("double").alias(f) for i, f in enumerate(mm.FEATURES)],
+    )
+    monkeypatch.setattr(mm, "fold_table", lambda *_: rows)
+    meet(monkeypatch, 5, "fit_boosted")
+    out = mm.cross_validated_auc(spark, "", params=md.BoostParams(n_trees=1)).toPandas()
+    assert list(out.fold) == [0, 1, 2, 3, 4] and set(out.test_rows) == {40}
