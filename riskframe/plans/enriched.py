@@ -7,6 +7,8 @@ stratified split, and saves the enriched model with both column lists.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +72,12 @@ def train_enriched_model(
     val = data.where(F.col("split") == "validation")
     test = data.where(F.col("split") == "test")
     arms = {"application": hi.APPLICATION_FEATURES, "enriched": hi.ENRICHED_FEATURES}
+    counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
+    pipes = md.fit_together({arm: partial(md.fit_boosted, train, list(feats), params) for arm, feats in arms.items()})
     results = {}
     path = new_version(enriched_model_path(spark, root, params))
     for arm, feats in arms.items():
-        pipe = md.fit_boosted(train, list(feats), params)
+        pipe = pipes[arm]
         sc_test = md.predict(pipe, test).select(F.lit(arm).alias("arm"), "label", F.col("probability").alias("score"))
         sc_val = md.predict(pipe, val).select(F.lit(arm).alias("arm"), "label", F.col("probability").alias("score"))
         m = ev.classification_metrics(sc_test, ["arm"]).first()
@@ -99,7 +103,6 @@ def train_enriched_model(
         (arm, n, m.auc_roc, m.precision, m.recall, m.f1, m.brier_score, thr, delta, top)
         for arm, (n, m, thr, top) in results.items()
     ]
-    counts = {r["split"]: r["count"] for r in data.groupBy("split").count().collect()}
     data.unpersist()
     em = results["enriched"][1]
     append_run_record(

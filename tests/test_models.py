@@ -192,3 +192,9 @@ def test_all_folds_are_fitted_at_the_same_time(spark, monkeypatch):
     meet(monkeypatch, 5, "fit_boosted")
     out = mm.cross_validated_auc(spark, "", params=md.BoostParams(n_trees=1)).toPandas()
     assert list(out.fold) == [0, 1, 2, 3, 4] and set(out.test_rows) == {40}
+
+
+def test_models_of_one_training_are_fitted_at_the_same_time(spark, sf001, monkeypatch):
+    meet(monkeypatch, 2, "fit_boosted", "fit_logistic")
+    assert {r.model for r in mm.train_primary_model(spark, sf001, n_trees=2).collect()} == {"logistic", "boosted_trees"}
+    assert [r.n_features for r in en.train_enriched_model(spark, sf001, n_trees=2).collect()] == [17, 49]
