@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import neighbours as nb
 from riskframe.operators import sampling as sm
-from riskframe.operators.cleaning import MODEL_FEATURES
+from riskframe.operators.cleaning import MODEL_FEATURES, CleaningStats
 from riskframe.plans import primary as pm
+from riskframe.sources.tables import borrowers
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +32,6 @@ def test_split_sizes_and_strata(splits):
 
 
 def test_split_independent_of_partitioning(spark, sf001):
-    from riskframe.sources.tables import borrowers
-
     raw = borrowers(spark, sf001)
     a = pm.assign_splits(raw).toPandas().sort_values("applicant_id").reset_index(drop=True)
     b = pm.assign_splits(raw.repartition(7, "age").orderBy(F.rand(3))).toPandas()
@@ -174,6 +173,12 @@ def test_points_are_not_sent_to_every_task(spark, sf001):
     assert broadcast_joins(pm.minority_neighbours(spark, sf001)) == []
 
 
+def test_applicants_are_split_without_sending_them_to_every_task(spark, sf001):
+    raw = borrowers(spark, sf001)
+    stats = CleaningStats(1.0, 1.0, 0.0)
+    assert broadcast_joins(pm.build_splits(raw, stats)) == []
+
+
 def test_pairs_grow_with_the_points_of_a_dense_cluster(spark):
     # Made-up points: nearly all lie in one small cluster, a few far away.
     pairs = []
