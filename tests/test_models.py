@@ -198,3 +198,12 @@ def test_models_of_one_training_are_fitted_at_the_same_time(spark, sf001, monkey
     meet(monkeypatch, 2, "fit_boosted", "fit_logistic")
     assert {r.model for r in mm.train_primary_model(spark, sf001, n_trees=2).collect()} == {"logistic", "boosted_trees"}
     assert [r.n_features for r in en.train_enriched_model(spark, sf001, n_trees=2).collect()] == [17, 49]
+
+
+def broadcast_joins(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+
+
+def test_folds_are_not_sent_to_every_task(spark, sf001):
+    assert broadcast_joins(mm.fold_table(spark, sf001, 5)) == []
