@@ -207,3 +207,7 @@ def broadcast_joins(df):
 
 def test_folds_are_not_sent_to_every_task(spark, sf001):
     assert broadcast_joins(mm.fold_table(spark, sf001, 5)) == []
+
+
+def test_explained_rows_are_not_sent_to_every_task(spark, sf001):
+    assert broadcast_joins(mm.shap_values(spark, sf001)) == []
