@@ -211,3 +211,7 @@ def test_folds_are_not_sent_to_every_task(spark, sf001):
 
 def test_explained_rows_are_not_sent_to_every_task(spark, sf001):
     assert broadcast_joins(mm.shap_values(spark, sf001)) == []
+
+
+def test_scores_are_not_sent_to_every_task(spark, sf001):
+    assert broadcast_joins(mm.model_roundtrip(spark, sf001)) == []
