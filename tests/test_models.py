@@ -215,3 +215,8 @@ def test_explained_rows_are_not_sent_to_every_task(spark, sf001):
 
 def test_scores_are_not_sent_to_every_task(spark, sf001):
     assert broadcast_joins(mm.model_roundtrip(spark, sf001)) == []
+
+
+def test_held_out_applicants_are_not_sent_to_every_task(spark, sf001):
+    # The cut-offs, a row per age band, may be.
+    assert [line for line in broadcast_joins(sc.what_if_grid(spark, sf001)) if "LeftSemi" in line] == []
