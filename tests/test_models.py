@@ -220,3 +220,15 @@ def test_scores_are_not_sent_to_every_task(spark, sf001):
 def test_held_out_applicants_are_not_sent_to_every_task(spark, sf001):
     # The cut-offs, a row per age band, may be.
     assert [line for line in broadcast_joins(sc.what_if_grid(spark, sf001)) if "LeftSemi" in line] == []
+
+
+def test_fits_start_from_stored_vectors(spark):
+    """The shuffles that prepared the rows aren't part of the jobs of a fit."""
+    rows = spark.range(300).select(F.col("id").cast("double").alias("x"), (F.col("id") % 2).alias("__label"), F.lit(1.0).alias("__w"))
+    steps = md._training_frame(rows.repartition(5, "x"), ["x"]).rdd.toDebugString().decode()
+    assert "Shuffle" not in steps and "Exchange" not in steps
+
+
+def test_training_partitions_grow_before_their_number_does():
+    assert [md.training_partitions(n) for n in (0, 1, 50_000, 50_001, 1_200_000)] == [1, 1, 1, 2, 24]
+    assert md.training_partitions(12_000_000) == 24 and md.training_partitions(120_000_000) == 240
