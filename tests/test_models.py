@@ -232,3 +232,20 @@ def test_fits_start_from_stored_vectors(spark):
 def test_training_partitions_grow_before_their_number_does():
     assert [md.training_partitions(n) for n in (0, 1, 50_000, 50_001, 1_200_000)] == [1, 1, 1, 2, 24]
     assert md.training_partitions(12_000_000) == 24 and md.training_partitions(120_000_000) == 240
+
+
+def test_split_assignment_is_stored_for_all_passes(spark, sf001, tmp_path, monkeypatch):
+    read, assign = spark.sparkContext.accumulator(0), pm.assign_splits
+
+    def counted(raw, seed):
+        def look(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        rows = assign(raw, seed)
+        return rows.mapInArrow(look, rows.schema)
+
+    monkeypatch.setattr(pm, "assign_splits", counted)
+    splits, _ = mm.primary_model_splits(spark, sf001, str(tmp_path / "splits"))
+    assert read.value == splits.count()
